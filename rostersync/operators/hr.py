@@ -37,7 +37,7 @@ def future_hires(employees: DataFrame, as_of: dt.date) -> DataFrame:
 def keep_listed(df: DataFrame, col: str, listed: DataFrame, listed_col: str = "id") -> DataFrame:
     """Rows whose ``col`` appears in ``listed`` (a code listed twice does not double rows)."""
     keys = listed.select(F.col(listed_col).alias(col)).where(F.col(col).isNotNull())
-    return df.join(keys, col, "left_semi")
+    return df.join(keys, col, "left_semi").select(*df.columns)
 
 
 def drop_listed(df: DataFrame, col: str, ids) -> DataFrame:
@@ -48,7 +48,7 @@ def drop_listed(df: DataFrame, col: str, ids) -> DataFrame:
 def unlinked(df: DataFrame, key: str, links: DataFrame, link_key: str) -> DataFrame:
     """Rows whose ``key`` has no link yet. NULL keys are never linked and are dropped."""
     linked = links.select(F.col(link_key).alias(key)).where(F.col(key).isNotNull())
-    return df.where(F.col(key).isNotNull()).join(linked, key, "left_anti")
+    return df.where(F.col(key).isNotNull()).join(linked, key, "left_anti").select(*df.columns)
 
 
 def entitled_employments(employees: DataFrame, allowed_posts: DataFrame, as_of: dt.date) -> DataFrame:

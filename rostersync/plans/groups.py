@@ -158,7 +158,7 @@ def missing_link_groups(inp: Inputs, cfg: SyncConfig, groups: DataFrame) -> Data
     for spec in unit_specs(cfg):
         links = getattr(inp, spec.links).select(F.lit(spec.kind).alias("kind"), "san",
                                                 F.col(spec.link_key).alias("unit_id"))
-        parts.append(links.join(sans, "san", "left_anti"))
+        parts.append(links.join(sans, "san", "left_anti").select("kind", "san", "unit_id"))
     return parts[0].unionByName(parts[1])
 
 
