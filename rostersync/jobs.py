@@ -21,7 +21,7 @@ from rostersync.plans import users as up
 from rostersync.plans.context import RunContext
 from rostersync.session import new_folder
 from rostersync.sources import sinks
-from rostersync.sources.tables import Inputs
+from rostersync.sources.tables import Inputs, table_path
 from rostersync.sources.tables import load_directory_export as _load_directory
 from rostersync.sources.tables import load_hr_export as _load_hr
 
@@ -372,6 +372,24 @@ def reconcile_groups(spark: SparkSession, source: str) -> DataFrame:
     return c.changes.unionByName(adds)
 
 
+# ---------------------------------------------------------------- streams
+def stream_eligible_persons(spark: SparkSession, source: str) -> DataFrame:
+    """Eligible persons maintained while employment rows arrive as a file stream."""
+    from rostersync.streaming.jobs import run_eligible_stream
+    c = _ctx(spark, source)
+    i = c.inputs
+    return run_eligible_stream(spark, table_path(source, "employees"), i.persons, i.allowed_posts,
+                               i.person_san, c.cfg, new_folder(spark, "stream-eligible"))
+
+
+def stream_snapshot_users(spark: SparkSession, source: str) -> DataFrame:
+    """The user snapshot maintained while directory rows arrive as a file stream."""
+    from rostersync.streaming.jobs import run_snapshot_stream
+    c = _ctx(spark, source)
+    return run_snapshot_stream(spark, table_path(source, "dir_entries"), c.cfg,
+                               new_folder(spark, "stream-snapshot"))
+
+
 # ---------------------------------------------------------------- whole runs
 def run_rejects(spark: SparkSession, source: str) -> DataFrame:
     c, admitted = _compat_admitted(spark, source)

@@ -294,3 +294,27 @@ PRINCIPAL_MISMATCHES = with_entries("""
 SELECT distinguished_name, san, upn, san || '@example.org' AS expected_upn
 FROM ad_users WHERE san <> '' AND upn <> san || '@example.org'
 """)
+
+REFRESH_SNAPSHOTS = with_entries("""
+SELECT 'ad_users' AS "table", (SELECT count(*) FROM ad_users) AS rows
+UNION ALL SELECT 'ad_groups', (SELECT count(*) FROM ad_groups)
+""")
+
+ORPHAN_PERSON_LINKS = with_entries("""
+SELECT san, person_id,
+       CASE WHEN person_id NOT IN (SELECT id FROM persons) THEN 'no_person' ELSE 'no_account' END AS reason
+FROM (SELECT DISTINCT san, person_id FROM person_san)
+WHERE person_id NOT IN (SELECT id FROM persons) OR san NOT IN (SELECT san FROM ad_users)
+""")
+
+UNLINKED_SYNC_ACCOUNTS = with_entries("""
+SELECT distinguished_name, san FROM ad_users
+WHERE ends_with(lower(distinguished_name), ',ou=syncusers,dc=example,dc=org')
+  AND san NOT IN (SELECT san FROM person_san)
+""")
+
+LEAVERS_WITH_ACCOUNTS = with_entries(f"""
+SELECT DISTINCT ps.person_id, u.san, u.distinguished_name
+FROM person_san ps JOIN ad_users u ON u.san = ps.san
+WHERE ps.person_id NOT IN (SELECT person_id FROM employees WHERE {ACTIVE})
+""")
