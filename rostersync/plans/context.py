@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,32 @@ from rostersync.config import SyncConfig, config_from_spark
 from rostersync.operators import directory
 from rostersync.plans import groups as gp
 from rostersync.plans import users as up
+from rostersync.session import cut_lineage
 from rostersync.sources.tables import Inputs
 
+Keep = Callable[[str, DataFrame], DataFrame]
+
+
+def checkpoint_keep(name: str, df: DataFrame) -> DataFrame:
+    """Materialise a shared view in the session's checkpoint folder."""
+    return cut_lineage(df)
+
 
 class RunContext:
     """Inputs, settings and the opening directory views of one synchronisation run.
 
-    Every view is a lazy DataFrame; the run decides what to materialise.
+    Views read by several plans (the per-entry table, the user and group
+    snapshots, the planned and admitted users, desired memberships, changes)
+    are materialised once through ``keep`` and read back, instead of being
+    recomputed by every plan that uses them. By default ``keep`` checkpoints
+    into the session's shared folder; a whole run passes a ``keep`` that writes
+    into its run folder, so a resumed run reads the very same opening state.
     """
 
-    def __init__(self, inputs: Inputs, cfg: SyncConfig):
+    def __init__(self, inputs: Inputs, cfg: SyncConfig, keep: Keep | None = None):
         self.inputs = inputs
         self.cfg = cfg
+        self.keep = keep or checkpoint_keep
 
     @classmethod
     def open(cls, spark: SparkSession, source: str, cfg: SyncConfig | None = None) -> "RunContext":
@@ -33,15 +48,15 @@ class RunContext:
 
     @cached_property
     def entries(self) -> DataFrame:
-        return directory.entry_table(self.inputs.dir_entries)
+        return self.keep("entries", directory.entry_table(self.inputs.dir_entries))
 
     @cached_property
     def users(self) -> DataFrame:
-        return directory.snapshot_users(self.entries, self.cfg)
+        return self.keep("ad_users", directory.snapshot_users(self.entries, self.cfg))
 
     @cached_property
     def groups(self) -> DataFrame:
-        return directory.snapshot_groups(self.entries, self.cfg)
+        return self.keep("ad_groups", directory.snapshot_groups(self.entries, self.cfg))
 
     # users
     @cached_property
@@ -50,11 +65,12 @@ class RunContext:
 
     @cached_property
     def plan(self) -> DataFrame:
-        return up.plan_users(self.inputs, self.cfg, self.users, self.entries)
+        return self.keep("plan", up.plan_users(self.inputs, self.cfg, self.users, self.entries))
 
     @cached_property
     def admitted(self) -> DataFrame:
-        return up.admit_new_users(self.plan, self.inputs.dir_entries, self.cfg)
+        return self.keep("admitted", up.admit_new_users(self.plan, self.inputs.dir_entries, self.cfg,
+                                                        keep=self.keep))
 
     # groups
     @cached_property
@@ -79,7 +95,7 @@ class RunContext:
 
     @cached_property
     def desired(self) -> DataFrame:
-        return self.membership("dept").unionByName(self.membership("post"))
+        return self.keep("desired", self.membership("dept").unionByName(self.membership("post")))
 
     @cached_property
     def membership_changes(self) -> DataFrame:
@@ -87,4 +103,4 @@ class RunContext:
 
     @cached_property
     def changes(self) -> DataFrame:
-        return self.relabel_changes.unionByName(self.membership_changes).distinct()
+        return self.keep("changes", self.relabel_changes.unionByName(self.membership_changes).distinct())

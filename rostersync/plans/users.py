@@ -19,6 +19,7 @@ from rostersync.functions.flags import combine_flags
 from rostersync.operators import hr
 from rostersync.operators.directory import has_class
 from rostersync.operators.ranking import global_positions, positions_within
+from rostersync.session import cut_lineage
 from rostersync.sources.tables import Inputs
 
 
@@ -99,13 +100,16 @@ def plan_new_users_unique(named: DataFrame, dir_entries: DataFrame, entries: Dat
     return with_cn.select("id", "display_name", "sn", "given_name", "cn", "san")
 
 
-def admit_new_users(plan: DataFrame, dir_entries: DataFrame, cfg: SyncConfig) -> DataFrame:
+def admit_new_users(plan: DataFrame, dir_entries: DataFrame, cfg: SyncConfig,
+                    keep=None) -> DataFrame:
     """Decide per planned user: accepted, or the first of null_name, dn_exists,
     login_exists, duplicate_in_batch.
 
     A duplicate is a row that passed the first three checks while another
     passing row with a smaller id has the same login or DN, ignoring case. The
     result keeps the planned columns for the steps that create the account.
+    The checked candidates are read three times (rows and two minimums), so
+    they are materialised once through ``keep`` (default: a checkpoint).
     """
     known_dn = (dir_entries.where(F.col("dn").isNotNull())
                 .select(F.lower("dn").alias("__dk")).distinct().withColumn("__dn_hit", F.lit(True)))
@@ -118,6 +122,7 @@ def admit_new_users(plan: DataFrame, dir_entries: DataFrame, cfg: SyncConfig) ->
                     .when(F.col("__dn_hit"), F.lit("dn_exists"))
                     .when(F.col("__login_hit"), F.lit("login_exists")))
     x = x.withColumn("__pre", first_checks)
+    x = keep("candidates", x) if keep else cut_lineage(x)
     passing = x.where(F.col("__pre").isNull())
     min_by_login = passing.groupBy("__sk").agg(F.min("id").alias("__first_sk"))
     min_by_dn = passing.groupBy("__dk").agg(F.min("id").alias("__first_dk"))

@@ -35,12 +35,23 @@ def check_schema(found: T.StructType, expected: T.StructType, name: str) -> None
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Files already checked in this process, by path and expected schema.
+_checked: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, source: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read one table with its fixed schema, failing on a mismatch."""
+    """Read one table with its fixed schema, failing on a mismatch.
+
+    The footer check runs once per path and schema in a process; a job that
+    opens the same export many times pays for it once.
+    """
     expected = schema or schemas.TABLES[name]
     path = table_path(source, name)
-    check_schema(spark.read.parquet(path).schema, expected, name)
+    key = (path, expected.json())
+    if key not in _checked:
+        check_schema(spark.read.parquet(path).schema, expected, name)
+        _checked.add(key)
     return spark.read.schema(expected).parquet(path)
 
 
