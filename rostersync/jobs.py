@@ -234,6 +234,12 @@ def unlinked_sync_accounts(spark: SparkSession, source: str) -> DataFrame:
     return users.join(linked, "san", "left_anti").select("distinguished_name", "san")
 
 
+def pending_renames(spark: SparkSession, source: str) -> DataFrame:
+    """Linked accounts whose display name no longer matches the HR name."""
+    c = _ctx(spark, source)
+    return up.pending_renames(c.inputs.person_san, c.inputs.persons, c.users)
+
+
 # ---------------------------------------------------------------- users
 def collision_counts(spark: SparkSession, source: str) -> DataFrame:
     c = _ctx(spark, source)

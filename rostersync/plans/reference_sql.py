@@ -299,3 +299,13 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT dn, attr, val FROM user_rows
   UNION ALL SELECT dn, attr, val FROM group_rows)
 """
+
+PENDING_RENAMES = f"""
+WITH {ENTRY_CTES.strip()}
+SELECT DISTINCT l.person_id, l.san, u.distinguished_name, u.display_name,
+       {trimmed('p.description')} AS hr_display_name
+FROM (SELECT DISTINCT san, person_id FROM person_san) l
+JOIN ad_users u ON u.san = l.san
+JOIN persons p ON p.id = l.person_id
+WHERE {trimmed('p.description')} <> '' AND u.display_name <> {trimmed('p.description')}
+"""

@@ -191,3 +191,20 @@ def plan_users(inp: Inputs, cfg: SyncConfig, users: DataFrame, entries: DataFram
     if cfg.naming != "compat":
         raise ValueError(f"unknown naming policy {cfg.naming!r}")
     return plan_new_users(named, users)
+
+
+def pending_renames(person_san: DataFrame, persons: DataFrame, users: DataFrame) -> DataFrame:
+    """Linked accounts whose display name differs from the person's current HR name.
+
+    Runs create accounts but never rename them, so a changed surname stays on
+    the account until someone acts on this list. Blank or missing HR names are
+    left out; names compare exactly, case included.
+    """
+    links = person_san.select("san", "person_id").distinct()
+    hr_names = (persons.select(F.col("id").alias("person_id"),
+                               names.display_name("description").alias("hr_display_name"))
+                .where(F.col("hr_display_name") != "").distinct())
+    accounts = users.select("san", "distinguished_name", "display_name")
+    return (links.join(accounts, "san").join(hr_names, "person_id")
+            .where(F.col("display_name") != F.col("hr_display_name"))
+            .select("person_id", "san", "distinguished_name", "display_name", "hr_display_name"))
