@@ -25,8 +25,12 @@ def is_active(as_of: dt.date) -> Column:
 
 
 def active_employments(employees: DataFrame, as_of: dt.date) -> DataFrame:
-    """Employment rows active on ``as_of``; repeats stay repeated."""
-    return employees.where(F.coalesce(is_active(as_of), F.lit(False)))
+    """Employment rows active on ``as_of``; repeats stay repeated.
+
+    The test is a plain disjunction of comparisons, so Parquet can skip row
+    groups whose dates cannot match.
+    """
+    return employees.where(is_active(as_of))
 
 
 def future_hires(employees: DataFrame, as_of: dt.date) -> DataFrame:

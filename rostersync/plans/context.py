@@ -91,7 +91,7 @@ class RunContext:
 
     def membership(self, kind: str) -> DataFrame:
         spec = {s.kind: s for s in gp.unit_specs(self.cfg)}[kind]
-        return gp.unit_membership(self.inputs, self.cfg, spec, self.groups, self.users)
+        return gp.unit_membership(self.inputs, self.cfg, spec, self.groups, self.users, keep=self.keep)
 
     @cached_property
     def desired(self) -> DataFrame:

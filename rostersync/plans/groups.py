@@ -19,6 +19,7 @@ from rostersync.functions import dn as dnf
 from rostersync.operators import hr
 from rostersync.operators.directory import entry_values, member_rows
 from rostersync.operators.ranking import global_positions
+from rostersync.session import cut_lineage
 from rostersync.sources.tables import Inputs
 
 
@@ -185,29 +186,31 @@ def staff_accounts(inp: Inputs, cfg: SyncConfig, users: DataFrame) -> DataFrame:
 
 
 def unit_membership(inp: Inputs, cfg: SyncConfig, spec: UnitSpec, groups: DataFrame,
-                    users: DataFrame) -> DataFrame:
+                    users: DataFrame, keep=None) -> DataFrame:
     """Desired ``(dn, member)`` of every group under the unit's OU.
 
     A group with no staff (unlinked, hand-made, or linked to an empty unit) gets
     one row with a NULL member, which is what empties it. Entitlement and the
     excluded departments do not apply here.
+
+    The staff edges are read twice (to fill staffed groups and to find empty
+    ones), so they are materialised once through ``keep`` (default: a
+    checkpoint). Empty groups come from an anti join against the distinct
+    staffed group logins, not from an outer join whose non-preserved side would
+    carry the largest group in one task. Each snapshot group is one DN, so the
+    result has no repeated pairs.
     """
     managed = groups.where(F.lower("dn").endswith(spec.ou.lower())).select("dn", "san")
     accounts = users.select(F.col("san").alias("login"), F.col("distinguished_name").alias("member"))
     members = (_staff_logins(inp, spec, cfg.as_of).select("group_san", "login").distinct()
                .join(accounts, "login").select("group_san", "member").distinct())
+    members = keep(f"members_{spec.kind}", members) if keep else cut_lineage(members)
     staffed = (managed.join(members, managed["san"] == members["group_san"])
                .select("dn", "member"))
     with_staff = members.select(F.col("group_san").alias("san")).distinct()
     empty = (managed.join(with_staff, "san", "left_anti")
              .select("dn", F.lit(None).cast("string").alias("member")))
-    return staffed.unionByName(empty).distinct()
-
-
-def desired_membership(inp: Inputs, cfg: SyncConfig, groups: DataFrame, users: DataFrame) -> DataFrame:
-    dept, post = unit_specs(cfg)
-    return (unit_membership(inp, cfg, dept, groups, users)
-            .unionByName(unit_membership(inp, cfg, post, groups, users)))
+    return staffed.unionByName(empty)
 
 
 def membership_changes(dir_entries: DataFrame, desired: DataFrame) -> DataFrame:
