@@ -76,14 +76,16 @@ def plan_group_relabels(linked: DataFrame) -> DataFrame:
             .select("dn", "kind", F.col("unit_label").alias("label")))
 
 
-def attribute_changes(dir_entries: DataFrame, targets: DataFrame) -> DataFrame:
+def attribute_changes(dir_entries: DataFrame, targets: DataFrame, attrs: tuple[str, ...]) -> DataFrame:
     """Edits that give each targeted ``(dn, attr)`` the value ``label``.
 
     Current values that differ are deleted; the label is added unless already
-    present. Values compare exactly; equal values give no edit.
+    present. Values compare exactly; equal values give no edit. ``attrs`` lists
+    the attributes the targets name, so only their rows are read.
     """
-    current = (entry_values(dir_entries).select("dn", "attr", "val").distinct()
-               .join(targets.select("dn", "attr").distinct(), ["dn", "attr"], "left_semi"))
+    current = (entry_values(dir_entries).where(F.col("attr").isin(list(attrs)))
+               .join(targets.select("dn", "attr").distinct(), ["dn", "attr"], "left_semi")
+               .select("dn", "attr", "val").distinct())
     deletes = (targets.join(current, ["dn", "attr"]).where(F.col("val") != F.col("label"))
                .select("dn", "attr", F.lit("delete").alias("op"), "val"))
     present = current.select("dn", "attr", F.col("val").alias("label"))
@@ -94,9 +96,9 @@ def attribute_changes(dir_entries: DataFrame, targets: DataFrame) -> DataFrame:
 
 def relabel_changes(dir_entries: DataFrame, relabels: DataFrame) -> DataFrame:
     """Set both displayName and description of relabelled groups; the DN never changes."""
-    targets = relabels.select("dn", "label",
-                              F.explode(F.array(F.lit("displayname"), F.lit("description"))).alias("attr"))
-    return attribute_changes(dir_entries, targets)
+    attrs = ("displayname", "description")
+    targets = relabels.select("dn", "label", F.explode(F.array(*[F.lit(a) for a in attrs])).alias("attr"))
+    return attribute_changes(dir_entries, targets, attrs)
 
 
 def _known_keys(dir_entries: DataFrame) -> tuple[DataFrame, DataFrame]:
