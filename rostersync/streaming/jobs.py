@@ -17,6 +17,8 @@ result as their batch counterpart over the whole table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,26 +83,24 @@ def entry_updates(dir_entries: DataFrame) -> DataFrame:
 class EntryTableMerger:
     """Merges each micro-batch's updated entries into a versioned entry table.
 
-    Version ``v<batch>`` is written completely and marked before it becomes
-    the current one; a replayed batch rewrites its own version, so a restart
-    after a failure gives the same table.
+    Every attempt at a batch writes a version folder of its own and only then
+    records ``(batch_id, path)`` in the version log, so a version named there
+    is always whole. A replayed batch writes another folder for the same batch
+    id with the same rows; nothing is overwritten or deleted.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.folder}/entries/v{batch_id:012d}"
-
     def latest(self, spark: SparkSession, before: int | None = None) -> str | None:
         log = f"{self.folder}/versions"
         if not _exists(spark, log):
             return None
-        done = spark.read.schema("batch_id long").parquet(log)
+        done = spark.read.schema("batch_id long, path string").parquet(log)
         if before is not None:
             done = done.where(F.col("batch_id") < before)
-        row = done.agg(F.max("batch_id")).first()
-        return None if row[0] is None else self.version_path(row[0])
+        row = done.agg(F.max_by("path", "batch_id")).first()
+        return row[0]
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
@@ -109,10 +109,10 @@ class EntryTableMerger:
         if previous is not None:
             old = spark.read.parquet(previous)
             merged = old.join(updates.select("dn"), "dn", "left_anti").unionByName(updates)
-        path = self.version_path(batch_id)
-        merged.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
-            f"{self.folder}/versions")
+        path = f"{self.folder}/entries/v{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("errorifexists").parquet(path)
+        spark.createDataFrame([(batch_id, path)], "batch_id long, path string").write.mode(
+            "append").parquet(f"{self.folder}/versions")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
