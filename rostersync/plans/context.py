@@ -26,7 +26,7 @@ class RunContext:
     """Inputs, settings and the opening directory views of one synchronisation run.
 
     Views read by several plans (the per-entry table, the user and group
-    snapshots, the planned and admitted users, desired memberships, changes)
+    snapshots, the planned and admitted users, staff edges, changes)
     are materialised once through ``keep`` and read back, instead of being
     recomputed by every plan that uses them. By default ``keep`` checkpoints
     into the session's shared folder; a whole run passes a ``keep`` that writes
@@ -95,7 +95,8 @@ class RunContext:
 
     @cached_property
     def desired(self) -> DataFrame:
-        return self.keep("desired", self.membership("dept").unionByName(self.membership("post")))
+        # Cheap to rebuild: the staff edges beneath it are already kept.
+        return self.membership("dept").unionByName(self.membership("post"))
 
     @cached_property
     def membership_changes(self) -> DataFrame:
