@@ -240,6 +240,18 @@ def pending_renames(spark: SparkSession, source: str) -> DataFrame:
     return up.pending_renames(c.inputs.person_san, c.inputs.persons, c.users)
 
 
+def second_logins(spark: SparkSession, source: str) -> DataFrame:
+    """Persons with two or more live linked accounts."""
+    c = _ctx(spark, source)
+    return up.second_logins(c.inputs.person_san, c.users)
+
+
+def group_label_clashes(spark: SparkSession, source: str) -> DataFrame:
+    """Departments or posts whose labels coincide ignoring case and spaces."""
+    c = _ctx(spark, source)
+    return gp.group_label_clashes(c.inputs, c.cfg)
+
+
 # ---------------------------------------------------------------- users
 def collision_counts(spark: SparkSession, source: str) -> DataFrame:
     c = _ctx(spark, source)

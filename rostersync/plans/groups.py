@@ -254,3 +254,20 @@ def member_count_report(dir_entries: DataFrame, desired: DataFrame, changes: Dat
     out = want.join(current, "dn", "left").join(edits, "dn", "left")
     return out.select("dn", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                               for c in ("current", "desired", "adds", "deletes")])
+
+
+def group_label_clashes(inp: Inputs, cfg: SyncConfig) -> DataFrame:
+    """Departments or posts whose labels coincide once case and spaces are ignored.
+
+    Their groups would carry display names that relabelling treats as equal,
+    so users cannot tell the groups apart. One row per kind and label key with
+    the number of units sharing it.
+    """
+    parts = []
+    for spec in unit_specs(cfg):
+        units = getattr(inp, spec.units).where(F.col("description").isNotNull())
+        keyed = units.select(F.lit(spec.kind).alias("kind"), "id",
+                             _squeezed("description").alias("label_key")).distinct()
+        parts.append(keyed.groupBy("kind", "label_key").agg(F.count(F.lit(1)).alias("units"))
+                     .where(F.col("units") >= 2))
+    return parts[0].unionByName(parts[1])

@@ -309,3 +309,19 @@ JOIN ad_users u ON u.san = l.san
 JOIN persons p ON p.id = l.person_id
 WHERE {trimmed('p.description')} <> '' AND u.display_name <> {trimmed('p.description')}
 """
+
+SECOND_LOGINS = f"""
+WITH {ENTRY_CTES.strip()}
+SELECT person_id, count(*) AS accounts, min(san) AS first_login, max(san) AS last_login
+FROM (SELECT DISTINCT person_id, san FROM person_san WHERE san IN (SELECT san FROM ad_users))
+GROUP BY person_id HAVING count(*) >= 2
+"""
+
+GROUP_LABEL_CLASHES = """
+SELECT kind, label_key, count(*) AS units FROM (
+  SELECT DISTINCT 'dept' AS kind, id, lower(replace(description, ' ', '')) AS label_key
+  FROM departments WHERE description IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'post', id, lower(replace(description, ' ', '')) FROM posts WHERE description IS NOT NULL)
+GROUP BY kind, label_key HAVING count(*) >= 2
+"""

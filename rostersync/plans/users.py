@@ -208,3 +208,17 @@ def pending_renames(person_san: DataFrame, persons: DataFrame, users: DataFrame)
     return (links.join(accounts, "san").join(hr_names, "person_id")
             .where(F.col("display_name") != F.col("hr_display_name"))
             .select("person_id", "san", "distinguished_name", "display_name", "hr_display_name"))
+
+
+def second_logins(person_san: DataFrame, users: DataFrame) -> DataFrame:
+    """Persons linked to two or more logins that are all live accounts in the user snapshot.
+
+    Every live account of a person receives the person's group memberships, so
+    a forgotten older account keeps its access; this lists them for review.
+    """
+    live = (person_san.select("person_id", "san").distinct()
+            .join(users.select("san").distinct(), "san", "left_semi"))
+    return (live.groupBy("person_id")
+            .agg(F.count(F.lit(1)).alias("accounts"), F.min("san").alias("first_login"),
+                 F.max("san").alias("last_login"))
+            .where(F.col("accounts") >= 2))
