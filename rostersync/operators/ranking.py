@@ -9,8 +9,10 @@ partitioned by a hot key sends that key's rows to one task. Instead:
   inside its partition.
 * :func:`positions_within` derives a 1-based rank inside each group from the
   global position and the group's first position (a partial aggregate).
-* :func:`first_by_key` finds the smallest value per key with a partial aggregate
-  and joins it back, which adaptive execution splits when a key is hot.
+
+"First wins" rules that need no full order (such as the lowest id per login
+in admission) use a per-key minimum joined back instead, which adaptive
+execution splits when a key is hot.
 """
 
 from __future__ import annotations
@@ -59,11 +61,3 @@ def positions_within(df: DataFrame, keys: list[str], order: list[Column],
     joined = ranked.join(firsts, [F.col(k).eqNullSafe(F.col(g)) for k, g in zip(keys, renamed)])
     return joined.select(*df.columns,
                          (F.col("__pos") - F.col("__first") + 1).cast("bigint").alias(name))
-
-
-def first_by_key(df: DataFrame, key: Column, value: str, name: str) -> DataFrame:
-    """Add the smallest ``value`` among rows sharing ``key`` (NULL key: NULL)."""
-    keyed = df.withColumn("__key", key)
-    firsts = (keyed.where(F.col("__key").isNotNull()).groupBy("__key")
-              .agg(F.min(value).alias(name)))
-    return keyed.join(firsts, "__key", "left").drop("__key")
