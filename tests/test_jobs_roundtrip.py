@@ -52,3 +52,11 @@ def test_repeated_runs_reach_a_quiet_run(spark):
     last = {r.output: r.rows for r in summary.where(F.col("run") == runs).collect()}
     assert runs < 10
     assert last["admitted_users"] == 0 and last["new_groups"] == 0 and last["changes"] == 0
+
+
+def test_command_line_writes_the_job_result(spark, tmp_folder):
+    from rostersync.__main__ import main
+    out = f"{tmp_folder}/headcount"
+    assert main(["headcount_by_department", folder(), "--output", out]) == 0
+    written = Counter(map(tuple, spark.read.parquet(out).collect()))
+    assert written == Counter(map(tuple, jobs.headcount_by_department(spark, folder()).collect()))
