@@ -99,3 +99,8 @@ def at_or_below(dn, base: str) -> Column:
     d = F.lower(_col(dn))
     b = base.lower()
     return (d == F.lit(b)) | d.endswith("," + b)
+
+
+def principal_name(login, suffix: str) -> Column:
+    """``<login>@<suffix>``, the user principal name of an account."""
+    return F.concat(_col(login), F.lit("@" + suffix))

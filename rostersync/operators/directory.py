@@ -53,19 +53,29 @@ def _blank(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(""))
 
 
+def child_entries(entries: DataFrame, base: str, object_class: str | None = None) -> DataFrame:
+    """Entries one level below ``base`` (their parent DN equals it, ignoring case).
+
+    Parents are found by separator, so an escaped comma inside the leaf
+    component does not make an entry look deeper than it is.
+    """
+    out = entries.where((F.lower(dnf.parent_dn("dn")) == base.lower()) & (dnf.rdn("dn") != ""))
+    return out.where(has_class(object_class)) if object_class else out
+
+
 def top_level_ous(entries: DataFrame, cfg: SyncConfig) -> DataFrame:
     """Organizational units one component below the domain root, DN as spelled."""
-    tail = "," + cfg.domain_dn.lower()
-    d = F.col("dn")
-    prefix = d.substr(F.lit(1), F.length(d) - len(tail))
-    return (entries
-            .where(has_class("organizationalUnit") & F.lower(d).endswith(tail)
-                   & (F.length(d) > len(tail)) & (F.instr(dnf.separator_mask(prefix), ",") == 0))
-            .select("dn"))
+    return child_entries(entries, cfg.domain_dn, "organizationalUnit").select("dn")
+
 
+def subtree_entries(entries: DataFrame, bases: DataFrame, object_class: str | None = None) -> DataFrame:
+    """Entries at or below any DN in ``bases`` (column ``dn``), ignoring case; one row per entry.
 
-def _under_any(entries: DataFrame, bases: DataFrame) -> DataFrame:
-    """Entries at or below any of the base DNs, ignoring case (one row per entry)."""
+    Each entry's DN is exploded into itself and its comma suffixes, so the test
+    against many bases is an equality join rather than a nested loop.
+    """
+    if object_class:
+        entries = entries.where(has_class(object_class))
     keys = bases.select(F.lower("dn").alias("base_key")).distinct()
     matched = (entries.select("dn", F.explode(dnf.under_key("dn")).alias("base_key"))
                .join(keys, "base_key", "left_semi")
@@ -73,10 +83,20 @@ def _under_any(entries: DataFrame, bases: DataFrame) -> DataFrame:
     return entries.join(matched, "dn", "left_semi")
 
 
+def lookup_entries(dir_entries: DataFrame, targets: DataFrame, attrs: tuple[str, ...]) -> DataFrame:
+    """Distinct ``(dn, attr, val)`` of the targeted ``(dn, attr)`` pairs, DNs matched exactly.
+
+    ``attrs`` lists the attributes the targets name, so only their rows are read.
+    """
+    return (entry_values(dir_entries).where(F.col("attr").isin(list(attrs)))
+            .join(targets.select("dn", "attr").distinct(), ["dn", "attr"], "left_semi")
+            .select("dn", "attr", "val").distinct())
+
+
 def snapshot_users(entries: DataFrame, cfg: SyncConfig) -> DataFrame:
     """Users under a top-level OU as the nine-column user snapshot; '' for missing values."""
     users = entries.where(has_class("user"))
-    under = _under_any(users, top_level_ous(entries, cfg))
+    under = subtree_entries(users, top_level_ous(entries, cfg))
     return under.select(
         _blank("name").alias("uname"),
         _blank("samaccountname").alias("san"),
@@ -93,7 +113,7 @@ def snapshot_users(entries: DataFrame, cfg: SyncConfig) -> DataFrame:
 def users_outside_ous(entries: DataFrame, cfg: SyncConfig) -> DataFrame:
     """Users that no top-level OU contains, so the user snapshot cannot see them."""
     users = entries.where(has_class("user"))
-    under = _under_any(users, top_level_ous(entries, cfg)).select("dn")
+    under = subtree_entries(users, top_level_ous(entries, cfg)).select("dn")
     return users.join(under, "dn", "left_anti").select("dn", _blank("samaccountname").alias("san"))
 
 
@@ -193,7 +213,7 @@ def group_attribute_gaps(entries: DataFrame) -> DataFrame:
 
 def principal_mismatches(users: DataFrame, cfg: SyncConfig) -> DataFrame:
     """Snapshot users whose principal name is not ``<login>@<suffix>``."""
-    expected = F.concat(F.col("san"), F.lit("@" + cfg.principal_suffix))
+    expected = dnf.principal_name("san", cfg.principal_suffix)
     return (users.where((F.col("san") != "") & (F.col("upn") != expected))
             .select("distinguished_name", "san", "upn", expected.alias("expected_upn")))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rostersync.config import GROUP_CLASSES, SyncConfig
 from rostersync.functions import dn as dnf
 from rostersync.operators import hr
-from rostersync.operators.directory import entry_values, member_rows
+from rostersync.operators.directory import entry_values, lookup_entries, member_rows
 from rostersync.operators.ranking import global_positions
 from rostersync.session import cut_lineage
 from rostersync.sources.tables import Inputs
@@ -70,9 +70,19 @@ def _squeezed(c) -> F.Column:
     return F.lower(F.replace(F.col(c), F.lit(" "), F.lit("")))
 
 
+def labels_differ(left: str, right: str) -> F.Column:
+    """The two labels differ once lower-cased with spaces removed; NULL (drop) when either is NULL."""
+    return _squeezed(left) != _squeezed(right)
+
+
+def groups_under(groups: DataFrame, ou: str) -> DataFrame:
+    """Groups whose DN ends with ``ou``, ignoring case, at any depth below it."""
+    return groups.where(F.lower("dn").endswith(ou.lower()))
+
+
 def plan_group_relabels(linked: DataFrame) -> DataFrame:
     """Linked groups whose display name differs from the HR label, ignoring case and spaces."""
-    return (linked.where(_squeezed("gname") != _squeezed("unit_label"))
+    return (linked.where(labels_differ("gname", "unit_label"))
             .select("dn", "kind", F.col("unit_label").alias("label")))
 
 
@@ -83,9 +93,7 @@ def attribute_changes(dir_entries: DataFrame, targets: DataFrame, attrs: tuple[s
     present. Values compare exactly; equal values give no edit. ``attrs`` lists
     the attributes the targets name, so only their rows are read.
     """
-    current = (entry_values(dir_entries).where(F.col("attr").isin(list(attrs)))
-               .join(targets.select("dn", "attr").distinct(), ["dn", "attr"], "left_semi")
-               .select("dn", "attr", "val").distinct())
+    current = lookup_entries(dir_entries, targets, attrs)
     deletes = (targets.join(current, ["dn", "attr"]).where(F.col("val") != F.col("label"))
                .select("dn", "attr", F.lit("delete").alias("op"), "val"))
     present = current.select("dn", "attr", F.col("val").alias("label"))
@@ -202,7 +210,7 @@ def unit_membership(inp: Inputs, cfg: SyncConfig, spec: UnitSpec, groups: DataFr
     carry the largest group in one task. Each snapshot group is one DN, so the
     result has no repeated pairs.
     """
-    managed = groups.where(F.lower("dn").endswith(spec.ou.lower())).select("dn", "san")
+    managed = groups_under(groups, spec.ou).select("dn", "san")
     accounts = users.select(F.col("san").alias("login"), F.col("distinguished_name").alias("member"))
     members = (_staff_logins(inp, spec, cfg.as_of).select("group_san", "login").distinct()
                .join(accounts, "login").select("group_san", "member").distinct())

@@ -149,7 +149,7 @@ def user_entries(admitted: DataFrame, cfg: SyncConfig) -> DataFrame:
         row("displayname", 0, F.col("display_name")),
         row("sn", 0, F.col("sn")),
         row("givenname", 0, F.col("given_name")),
-        row("userprincipalname", 0, F.concat(F.col("san"), F.lit("@" + cfg.principal_suffix))),
+        row("userprincipalname", 0, dnf.principal_name("san", cfg.principal_suffix)),
         row("useraccountcontrol", 0, combine_flags(cfg.new_user_flags)),
     ]
     return (accepted(admitted).select("dn", F.explode(F.array(*rows)).alias("r"))
@@ -164,7 +164,7 @@ def audit_lines(admitted: DataFrame, cfg: SyncConfig) -> DataFrame:
     """One audit line per admitted user, fields in a fixed order, quoted and ';'-joined."""
     fields = [F.col("dn"), F.col("display_name"), F.col("sn"), F.col("given_name"), F.col("cn"),
               F.col("san"), F.lit(",".join(USER_CLASSES)),
-              F.concat(F.col("san"), F.lit("@" + cfg.principal_suffix)),
+              dnf.principal_name("san", cfg.principal_suffix),
               combine_flags(cfg.new_user_flags)]
     return accepted(admitted).select(
         "dn", F.lit(cfg.audit_month).alias("month"),
