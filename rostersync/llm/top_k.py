@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Rows of one block of queries and of candidates.
 QUERY_ROWS, CANDIDATE_ROWS = 2_000, 20_000
+# Queries whose bounds are held at once.
+AT_ONCE = 32
 # Segments for each level of bounds.
 LEVELS = (4, 16)
 
@@ -38,16 +40,17 @@ def best_of_block(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, own
                   ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(query, ids, scores) of each query's ``k`` best rows, ties to the smaller id; ``own`` ids are left out."""
     coarse, *finer = [(described(queries, n), described(vectors, n)) for n in LEVELS]
-    bounds = coarse[0] @ coarse[1].T
     for q in range(len(queries)):
-        slack = 1e-6 * (1 + np.abs(bounds[q]).max())  # for rounding
-        bounds[q][ids == own[q]] = -np.inf
-        left = np.flatnonzero(bounds[q] > -np.inf)
+        if q % AT_ONCE == 0:
+            bounds = coarse[0][q:q + AT_ONCE] @ coarse[1].T
+        bound = bounds[q % AT_ONCE]
+        slack = 1e-6 * (1 + np.abs(bound).max())  # for rounding
+        bound[ids == own[q]] = -np.inf
+        left = np.flatnonzero(bound > -np.inf)
         if len(left) > k:
-            likely = np.argpartition(-bounds[q], k)[:2 * k]
-            likely = likely[ids[likely] != own[q]]
-            limit = np.sort(vectors[likely] @ queries[q])[-k] if len(likely) >= k else -np.inf
-            left = left[bounds[q][left] >= limit - slack]
+            likely = np.argpartition(bound, len(bound) - k)[-k:]
+            limit = (vectors[likely] @ queries[q]).min()
+            left = left[bound[left] >= limit - slack]
             for mine, theirs in finer:
                 left = left[theirs[left] @ mine[q] >= limit - slack]
         scores = vectors[left] @ queries[q]
