@@ -100,7 +100,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     trust = spread(hosts.where("allowed > 0.5").select("host", F.col("allowed").alias("weight")), links)
     reversed_links = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
     distrust = spread(hosts.where("blocked > 0.5").select("host", F.col("blocked").alias("weight")), reversed_links)
-    scores = (hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
+    # Kept, so that the join below may split a host with very many pages.
+    scores = cut_lineage(hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
               .join(distrust.withColumnRenamed("score", "distrust"), "host", "left")
               .select("host", F.coalesce("trust", F.lit(0.0)).alias("trust"),
                       F.coalesce("distrust", F.lit(0.0)).alias("distrust")))
