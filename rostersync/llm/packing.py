@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.llm.bpe import in_batches, shared_vocabulary, vocabulary
+from rostersync.session import new_folder
 
 # Documents whose short pieces are packed together.
 GROUP_DOCUMENTS = 50_000
@@ -90,6 +91,10 @@ def pack_documents(docs: DataFrame, path: str, size: int = 2048, end_id: int = 0
         "doc_id", "piece", "start", "length", *[c.alias(n) for n, c in kept.items()],
         F.monotonically_increasing_id().alias("row"))
     groups = max(1, -(-docs.count() // GROUP_DOCUMENTS))
+    # Written once, for both the full and the short pieces are taken from it.
+    folder = new_folder(docs.sparkSession, "pieces")
+    pieces.write.parquet(folder)
+    pieces = docs.sparkSession.read.schema(pieces.schema).parquet(folder)
     # A full piece is a sequence of its own and needs no place.
     dealt = pieces.withColumn("part", F.when(F.col("length") == size, -1 - F.col("row"))
                               .otherwise(F.pmod("row", F.lit(groups))))
