@@ -39,8 +39,8 @@ LEAST_GAIN = 1e-7
 DISCOUNT = 0.6
 # A word's number in the tree fits in so many bits, since FREQUENT bounds the words.
 BITS = 20
-# Distinct words counted, tokens scored and rows gathered at once.
-COUNTED, TOKENS, ROWS = 400_000, 1 << 20, 100_000
+# Distinct words counted, tokens counted in context and tokens scored at once.
+COUNTED, TOKENS, SCORED = 400_000, 1 << 20, 1 << 17
 
 END = b""  # the end of a text, among the words
 
@@ -152,8 +152,8 @@ def _find(among: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, among[found] == keys
 
 
-def _runs(batches: Iterator[pa.RecordBatch], column: int, names: list[bytes]) -> Iterator[tuple]:
-    """Texts as places in ``names``, an end before the first and after each, about ``TOKENS`` at a time.
+def _runs(batches: Iterator[pa.RecordBatch], column: int, names: list[bytes], tokens: int) -> Iterator[tuple]:
+    """Texts as places in ``names``, an end before the first and after each, about ``tokens`` at a time.
 
     Yields the places, and for each text (batch, row in it, words, where they begin).
     """
@@ -166,7 +166,7 @@ def _runs(batches: Iterator[pa.RecordBatch], column: int, names: list[bytes]) ->
             parts.append(np.fromiter(map(number.get, words, repeat(len(names))), np.int64, len(words)))
             texts.append((batch, i, words, size))
             size += len(words)
-            if size > TOKENS:
+            if size > tokens:
                 yield np.concatenate(parts), texts
                 parts, texts, size = [end], [], 1
     if texts:
@@ -188,7 +188,7 @@ def fit(training: DataFrame, names: list[bytes], counts: np.ndarray, tokens: int
 
         def pairs(batches: Iterator[pa.RecordBatch], length: int = length, shared=shared) -> Iterator[pa.RecordBatch]:
             names, contexts, tree = shared.value
-            for run, _ in _runs(batches, 0, names):
+            for run, _ in _runs(batches, 0, names, TOKENS):
                 found, hit = _find(contexts, tree.keys(run, length))
                 keys, n = np.unique(found[hit] << BITS | run[hit], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["pair", "n"])
@@ -244,24 +244,25 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         names, train, lm, tree = shared.value
         # The last entry stands for all words that aren't frequent.
         known, base, lm = np.r_[train > 0, 0], np.r_[np.log10(train + 1), 0], np.r_[lm, 0]
-        out: list[tuple] = []
-        for run, texts in _runs(batches, 3, names):
+        for run, texts in _runs(batches, 3, names, SCORED):
             symbol = np.minimum(run, own)
             chance = tree.chance(tree.states(symbol), symbol) + lm[run]
             first = [t[3] for t in texts]
-            sums = [np.add.reduceat(x, first).tolist() for x in (known[run], base[run], chance)]
-            for (batch, i, words, at), *three in zip(texts, *sums):
-                row = batch.column(0)[i].as_py()
-                # A name that no word has, so that these rows spread evenly in the join.
-                out.append((row, b" %d" % row, 0, batch.column(1)[i].as_py(), batch.column(2)[i].as_py(),
-                            len(words), *three))
-                rare = Counter(words[k] for k in np.flatnonzero(run[at:at + len(words)] == len(names)).tolist())
-                out += [(row, w, k, None, None, 0, 0, 0.0, 0.0) for w, k in rare.items()]
-                if len(out) > ROWS:
-                    yield _table(out)
-                    out = []
-        if out:
-            yield _table(out)
+            sums = [np.add.reduceat(x, first) for x in (known[run], base[run], chance)]
+            row, doc, held = ([batch.column(c)[i].as_py() for batch, i, _, _ in texts] for c in range(3))
+            # Names that no word has, so that these rows spread evenly in the join.
+            yield _table([row, [b" %d" % r for r in row], np.zeros(len(row), np.int64), doc, held,
+                          np.diff([*first, len(run)]), *sums])
+            rare = run == len(names)
+            rare[0] = False
+            n = int(rare.sum())
+            if n:
+                at = np.flatnonzero(rare)
+                of = np.searchsorted(first, at, side="right") - 1
+                words = [texts[t][2][k] for t, k in zip(of.tolist(), (at - np.array(first)[of]).tolist())]
+                none, zero = pa.nulls(n), np.zeros(n)
+                yield _table([np.array(row)[of], words, np.ones(n, np.int64), none, none, zero.astype(np.int64),
+                              zero.astype(np.int64), zero, zero])
 
     parts = rows.mapInArrow(summed, ", ".join(f"{k} {v}" for k, v in _PARTS.items()))
     each = parts.join(words.where(~frequent).select("word", "train"), "word", "left")
@@ -281,6 +282,6 @@ _PARTS = {"row": "bigint", "word": "binary", "times": "bigint", "doc_id": "bigin
 _ARROW = {"bigint": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_(), "double": pa.float64()}
 
 
-def _table(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, _ARROW[t]) for c, t in zip(zip(*rows), _PARTS.values())], list(_PARTS))
+def _table(columns: list) -> pa.RecordBatch:
+    arrays = [c.cast(_ARROW[t]) if isinstance(c, pa.Array) else pa.array(c, _ARROW[t]) for c, t in zip(columns, _PARTS.values())]
+    return pa.RecordBatch.from_arrays(arrays, list(_PARTS))
