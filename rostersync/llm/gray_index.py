@@ -10,7 +10,7 @@ The top of the hierarchy is spread over tasks by masked patterns too. Two
 fingerprints at most ``d`` bits apart agree on at least one of ``d + 1`` parts
 of their bits, so each goes to ``d + 1`` groups, one per part, named by the part's
 mask and pattern. A group of more than ``GROUP_ROWS`` fingerprints is split in the
-same way on its remaining bits, as often as needed. Distinct fingerprints
+same way on the bits on which it differs, as often as needed. Distinct fingerprints
 that share all settled bits are at most two to the power of the free bits, so
 every group gets small in the end, however alike the fingerprints are.
 """
@@ -39,36 +39,41 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def _parts(mask: int, parts: int) -> list[int]:
-    """The masks reached from ``mask`` by settling one of ``parts`` shares of its free bits."""
-    free = [b for b in range(BITS - 1, -1, -1) if not mask >> b & 1]
-    return [mask | sum(1 << int(b) for b in share) for share in np.array_split(free, parts) if len(share)]
+def _parts(settled: int, parts: int) -> list[int]:
+    """The masks reached from ``settled`` by adding one of ``parts`` shares of the other bits."""
+    free = [b for b in range(BITS - 1, -1, -1) if not settled >> b & 1]
+    return [settled | sum(1 << int(b) for b in share) for share in np.array_split(free, parts) if len(share)]
+
+
+def _finer(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """(mask, pattern, finer) from (mask, pattern, every, some): bits on which a group agrees are settled already."""
+    for batch in batches:
+        rows = [(m, p, _signed(f)) for m, p, every, some in zip(*(c.to_pylist() for c in batch.columns))
+                for f in _parts(~(every ^ some) % (1 << BITS), parts)]
+        columns = zip(*rows) if rows else ([], [], [])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["mask", "pattern", "finer"])
 
 
 def deal(fingerprints: DataFrame, max_bits: int, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """(fp, mask, pattern): every fingerprint in each group it may share with a neighbour."""
-    masks = [0]
-    small: list[DataFrame] = []
-    rows = fingerprints.select("fp", F.lit(0).cast("bigint").alias("mask"))
+    """(fp, mask, pattern): every fingerprint in each group it may share with a neighbour.
+
+    A large group is split on the bits on which its members differ. ``group_rows`` is at
+    least two to the power of ``max_bits + 1``, so that enough of them are left.
+    """
+    first = F.array(*[F.lit(_signed(m)) for m in _parts(0, max_bits + 1)])
+    rows = fingerprints.select("fp", F.explode(first).alias("mask"))
+    out = None
     while True:
-        # At most (max_bits + 1) ** depth masks exist, whatever the input.
-        finer = fingerprints.sparkSession.createDataFrame(
-            [(_signed(m), _signed(c)) for m in masks for c in _parts(m, max_bits + 1)],
-            "mask bigint, finer bigint")
-        rows = cut_lineage(rows.join(F.broadcast(finer), "mask").select(
-            "fp", F.col("finer").alias("mask"), F.col("fp").bitwiseAND(F.col("finer")).alias("pattern")))
-        large = rows.groupBy("mask", "pattern").count().where(F.col("count") > group_rows)
-        large = cut_lineage(large.select("mask", "pattern"))
-        masks = [r[0] % (1 << BITS) for r in large.select("mask").distinct().collect()]
-        if not masks:
-            small.append(rows)
-            break
-        small.append(rows.join(large, ["mask", "pattern"], "left_anti").select("fp", "mask", "pattern"))
-        rows = rows.join(large, ["mask", "pattern"], "left_semi").select("fp", "mask")
-    out = small[0]
-    for more in small[1:]:
-        out = out.unionAll(more)
-    return out
+        rows = cut_lineage(rows.select("fp", "mask", F.col("fp").bitwiseAND(F.col("mask")).alias("pattern")))
+        large = cut_lineage(rows.groupBy("mask", "pattern").agg(
+            F.count(F.lit(1)).alias("n"), F.bit_and("fp").alias("every"), F.bit_or("fp").alias("some"))
+            .where(F.col("n") > group_rows).drop("n"))
+        small = rows.join(large, ["mask", "pattern"], "left_anti").select("fp", "mask", "pattern")
+        out = small if out is None else out.unionAll(small)
+        if large.isEmpty():
+            return out
+        finer = large.mapInArrow(lambda b: _finer(b, max_bits + 1), "mask bigint, pattern bigint, finer bigint")
+        rows = rows.join(finer, ["mask", "pattern"]).select("fp", F.col("finer").alias("mask"))
 
 
 def gray_rank(fp: np.ndarray) -> np.ndarray:
