@@ -115,14 +115,14 @@ def headcount_by_department(departments: DataFrame, employees: DataFrame, as_of:
                             approximate: bool = False) -> DataFrame:
     """Distinct persons actively employed in each department (0 when none).
 
-    The approximate form uses a HyperLogLog++ sketch with 1% relative standard
-    error: partial sketches merge map-side, so no department is ever collected.
+    The approximate form uses a HyperLogLog sketch of 2**14 registers, which counts
+    small departments exactly: partial sketches merge map-side, so no department is ever collected.
     """
     active = active_employments(employees, as_of).select(
         F.col("current_department_id").alias("department_id"), "person_id")
     if approximate:
         counts = active.groupBy("department_id").agg(
-            F.approx_count_distinct("person_id", 0.01).alias("n"))
+            F.hll_sketch_estimate(F.hll_sketch_agg("person_id", 14)).alias("n"))
     else:
         counts = (active.distinct().groupBy("department_id")
                   .agg(F.count("person_id").alias("n")))

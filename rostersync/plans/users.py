@@ -67,13 +67,18 @@ def plan_new_users(named: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _numbered(people: DataFrame, base: str, taken: DataFrame, out: str) -> DataFrame:
-    """Number ``base`` per lower-cased value after the highest ordinal already taken."""
-    key = F.lower(F.col(base))
-    ranked = positions_within(people.withColumn("__k", key), ["__k"], [F.col("id").asc()], "__r")
+    """Number ``base``, without its trailing digits, after the highest ordinal already taken.
+
+    Digits at the end would be read as a number given earlier, so ``Lee2`` counts as a ``Lee``. A
+    name of digits alone gets an underscore to number after.
+    """
+    bare = names.strip_trailing_digits(base)
+    people = people.withColumn("__b", F.when(bare == "", F.concat(F.col(base), F.lit("_"))).otherwise(bare))
+    ranked = positions_within(people.withColumn("__k", F.lower("__b")), ["__k"], [F.col("id").asc()], "__r")
     maxes = taken.groupBy("__k").agg(F.max("__ord").alias("__max"))
     joined = ranked.join(maxes, "__k", "left")
     ordinal = F.coalesce(F.col("__max"), F.lit(0)) + F.col("__r")
-    return joined.withColumn(out, names.numbered(base, ordinal)).drop("__k", "__r", "__max")
+    return joined.withColumn(out, names.numbered("__b", ordinal)).drop("__k", "__r", "__max", "__b")
 
 
 def _taken(values: DataFrame) -> DataFrame:
@@ -132,6 +137,18 @@ def admit_new_users(plan: DataFrame, dir_entries: DataFrame, cfg: SyncConfig,
     return x.select(*plan.columns, "dn", outcome.alias("outcome"))
 
 
+def one_account_per_person(admitted: DataFrame) -> DataFrame:
+    """Admissions in which a person code listed with several names gets one account.
+
+    The name with the smallest DN stays accepted; the others become ``duplicate_person``.
+    """
+    first = accepted(admitted).groupBy("id").agg(F.min("dn").alias("__first"))
+    again = (F.col("outcome") == "accepted") & (F.col("dn") != F.col("__first"))
+    return admitted.join(first, "id", "left").select(
+        *[F.when(again, F.lit("duplicate_person")).otherwise(F.col(c)).alias(c) if c == "outcome" else F.col(c)
+          for c in admitted.columns])
+
+
 def accepted(admitted: DataFrame) -> DataFrame:
     return admitted.where(F.col("outcome") == "accepted")
 

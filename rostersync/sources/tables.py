@@ -31,27 +31,21 @@ def check_schema(found: T.StructType, expected: T.StructType, name: str) -> None
         elif got[f.name] != f.dataType:
             problems.append(f"column {f.name} is {got[f.name].simpleString()}, "
                             f"expected {f.dataType.simpleString()}")
+    known = {f.name for f in expected.fields}
+    problems += [f"unexpected column {name}" for name in got if name not in known]
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-# Files already checked in this process, by path and expected schema.
-_checked: set[tuple[str, str]] = set()
-
-
 def read_table(spark: SparkSession, source: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one table with its fixed schema, failing on a mismatch.
 
-    The footer check runs once per path and schema in a process; a job that
-    opens the same export many times pays for it once.
+    The footer is checked on every open, since a file may have been rewritten.
     """
     expected = schema or schemas.TABLES[name]
     path = table_path(source, name)
-    key = (path, expected.json())
-    if key not in _checked:
-        check_schema(spark.read.parquet(path).schema, expected, name)
-        _checked.add(key)
+    check_schema(spark.read.parquet(path).schema, expected, name)
     return spark.read.schema(expected).parquet(path)
 
 
