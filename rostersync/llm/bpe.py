@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 # How byte-level vocabularies split a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words (twice as many at most) and chunks whose ids a task remembers.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 KEPT_CHUNKS = 50_000
 # One place in so many bytes ends a chunk, on average.
 CHUNK_BYTES = 256

@@ -30,7 +30,7 @@ STEPS, RIDGE = 120, 0.02
 # Tokens judged or learnt from at once, and the length of the columns they are cut into.
 TOKENS, COLUMN = 1 << 17, 64
 # Words whose weight a task remembers.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 
 _NOISE = re.compile(rb"[^a-z0-9\x80-\xff]+")
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
