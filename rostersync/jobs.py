@@ -19,7 +19,7 @@ from rostersync.plans import groups as gp
 from rostersync.plans import sync as sp
 from rostersync.plans import users as up
 from rostersync.plans.context import RunContext
-from rostersync.session import new_folder
+from rostersync.session import cut_lineage, new_folder
 from rostersync.sources import sinks
 from rostersync.sources.tables import Inputs, table_path
 from rostersync.sources.tables import load_directory_export as _load_directory
@@ -30,6 +30,12 @@ def _ctx(spark: SparkSession, source: str) -> RunContext:
     return RunContext.open(spark, source)
 
 
+def _view(spark: SparkSession, source: str, *attrs: str) -> tuple[RunContext, DataFrame]:
+    """The context, and every entry's classes and ``attrs``; not stored, for jobs that read it once."""
+    c = _ctx(spark, source)
+    return c, directory.entry_table(c.inputs.dir_entries, attrs)
+
+
 # ---------------------------------------------------------------- sources
 def load_hr_export(spark: SparkSession, source: str) -> DataFrame:
     """Rows read and distinct rows per HR table; a schema mismatch fails the job."""
@@ -125,27 +131,29 @@ def name_keys(spark: SparkSession, source: str) -> DataFrame:
 
 # ---------------------------------------------------------------- directory
 def flatten_entries(spark: SparkSession, source: str) -> DataFrame:
-    c = _ctx(spark, source)
-    return directory.flatten_entries(c.inputs.dir_entries, c.entries)
+    c, entries = _view(spark, source, "cn", "name", "samaccountname", "displayname", "description")
+    return directory.flatten_entries(c.inputs.dir_entries, entries)
 
 
 def snapshot_users(spark: SparkSession, source: str) -> DataFrame:
-    return _ctx(spark, source).users
+    c = _ctx(spark, source)
+    return directory.snapshot_users(c.entries, c.cfg)
 
 
 def snapshot_groups(spark: SparkSession, source: str) -> DataFrame:
-    return _ctx(spark, source).groups
+    c, entries = _view(spark, source, "cn", "samaccountname", "displayname")
+    return directory.snapshot_groups(entries, c.cfg)
 
 
 def top_level_ous(spark: SparkSession, source: str) -> DataFrame:
-    c = _ctx(spark, source)
-    return directory.top_level_ous(c.entries, c.cfg)
+    c, entries = _view(spark, source)
+    return directory.top_level_ous(entries, c.cfg)
 
 
 def subtree_users(spark: SparkSession, source: str, base: str | None = None) -> DataFrame:
     """Users at or below ``base`` (default: the ``Staff`` OU under the domain)."""
-    c = _ctx(spark, source)
-    return directory.subtree_users(c.entries, base or f"OU=Staff,{c.cfg.domain_dn}")
+    c, entries = _view(spark, source)
+    return directory.subtree_users(entries, base or f"OU=Staff,{c.cfg.domain_dn}")
 
 
 def users_outside_ous(spark: SparkSession, source: str) -> DataFrame:
@@ -154,8 +162,8 @@ def users_outside_ous(spark: SparkSession, source: str) -> DataFrame:
 
 
 def current_group_members(spark: SparkSession, source: str) -> DataFrame:
-    c = _ctx(spark, source)
-    return directory.current_group_members(c.inputs.dir_entries, c.entries, c.cfg)
+    c, entries = _view(spark, source)
+    return directory.current_group_members(c.inputs.dir_entries, entries, c.cfg)
 
 
 def dangling_members(spark: SparkSession, source: str) -> DataFrame:
@@ -171,7 +179,7 @@ def entry_ancestors(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_logins(spark: SparkSession, source: str) -> DataFrame:
-    return directory.duplicate_logins(_ctx(spark, source).entries)
+    return directory.duplicate_logins(_view(spark, source, "samaccountname")[1])
 
 
 def existing_login_ordinals(spark: SparkSession, source: str) -> DataFrame:
@@ -179,11 +187,12 @@ def existing_login_ordinals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def account_flag_report(spark: SparkSession, source: str) -> DataFrame:
-    return directory.account_flag_report(_ctx(spark, source).entries)
+    return directory.account_flag_report(_view(spark, source, "useraccountcontrol")[1])
 
 
 def group_attribute_gaps(spark: SparkSession, source: str) -> DataFrame:
-    return directory.group_attribute_gaps(_ctx(spark, source).entries)
+    _, entries = _view(spark, source, "cn", "samaccountname", "displayname", "description")
+    return directory.group_attribute_gaps(entries)
 
 
 def principal_mismatches(spark: SparkSession, source: str) -> DataFrame:
@@ -192,10 +201,10 @@ def principal_mismatches(spark: SparkSession, source: str) -> DataFrame:
 
 
 def refresh_snapshots(spark: SparkSession, source: str) -> DataFrame:
-    """Write both snapshots to a new folder, marked complete last; report their sizes."""
+    """Replace the current user and group snapshots, both at once; report their sizes."""
     c = _ctx(spark, source)
-    tables = sinks.write_tables(spark, new_folder(spark, "snapshots"),
-                                {"ad_users": c.users, "ad_groups": c.groups})
+    tables = {"ad_users": c.users, "ad_groups": c.groups}
+    sinks.replace_tables(spark, sinks.snapshot_folder(spark), tables)
     parts = [df.agg(F.lit(name).alias("table"), F.count(F.lit(1)).cast("bigint").alias("rows"))
              for name, df in tables.items()]
     return parts[0].unionByName(parts[1])
@@ -268,14 +277,14 @@ def plan_new_users_unique(spark: SparkSession, source: str) -> DataFrame:
     return up.plan_new_users_unique(c.named, c.inputs.dir_entries, c.entries)
 
 
-def _compat_admitted(spark, source) -> tuple[RunContext, DataFrame]:
+def _admitted(spark, source) -> tuple[RunContext, DataFrame]:
     c = _ctx(spark, source)
-    plan = up.plan_new_users(c.named, c.users)
+    plan = up.plan_users(c.inputs, c.cfg, c.users, c.entries)
     return c, up.admit_new_users(plan, c.inputs.dir_entries, c.cfg)
 
 
 def admit_new_users(spark: SparkSession, source: str) -> DataFrame:
-    _, admitted = _compat_admitted(spark, source)
+    _, admitted = _admitted(spark, source)
     return admitted.select("id", "san", "dn", "outcome")
 
 
@@ -285,31 +294,36 @@ def order_accounts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def user_entries(spark: SparkSession, source: str) -> DataFrame:
-    c, admitted = _compat_admitted(spark, source)
+    c, admitted = _admitted(spark, source)
     return up.user_entries(admitted, c.cfg)
 
 
 def audit_lines(spark: SparkSession, source: str) -> DataFrame:
-    c, admitted = _compat_admitted(spark, source)
-    return up.audit_lines(admitted, c.cfg)
+    """The audit line of each new account, appended to its month's file."""
+    c, admitted = _admitted(spark, source)
+    lines = cut_lineage(up.audit_lines(admitted, c.cfg))
+    written = sinks.append_audit_lines(lines, sinks.audit_folder(spark))
+    return lines.join(written, ["month", "line"], "left_semi").select("dn", "month", "line")
 
 
 def write_audit_csv(spark: SparkSession, source: str) -> DataFrame:
-    """Write the audit lines of the as_of month and return them as read back."""
-    c, admitted = _compat_admitted(spark, source)
-    return sinks.write_audit_lines(up.audit_lines(admitted, c.cfg), new_folder(spark, "audit"))
+    """Append the audit lines of new accounts to the as_of month's file and return them as read back."""
+    c, admitted = _admitted(spark, source)
+    return sinks.append_audit_lines(cut_lineage(up.audit_lines(admitted, c.cfg)), sinks.audit_folder(spark))
 
 
 def person_links_to_append(spark: SparkSession, source: str) -> DataFrame:
-    c, admitted = _compat_admitted(spark, source)
-    return up.person_links_to_append(admitted, c.inputs.person_san)
+    """Links of new accounts, written as parts to add to ``person_san``."""
+    c, admitted = _admitted(spark, source)
+    return sinks.write_step(up.person_links_to_append(admitted, c.inputs.person_san), new_folder(spark, "person-links"))
 
 
 def provision_users(spark: SparkSession, source: str) -> DataFrame:
-    """Create accounts for eligible employees: the run's user decisions, links and audit."""
+    """Create accounts for eligible employees, link and audit them; each planned account and its outcome."""
     c = _ctx(spark, source)
-    result = sp.sync_run(c, new_folder(spark, "provision"), stop_after="audit")
-    return result.summary()
+    users = sp.provision_users(c, new_folder(spark, "provision")).tables["users"]
+    sinks.append_audit_lines(up.audit_lines(users, c.cfg), sinks.audit_folder(spark))
+    return users.select("id", "san", "dn", "outcome")
 
 
 # ---------------------------------------------------------------- groups
@@ -340,7 +354,9 @@ def new_group_entries(spark: SparkSession, source: str) -> DataFrame:
 
 
 def group_links_to_append(spark: SparkSession, source: str) -> DataFrame:
-    return gp.group_links_to_append(_ctx(spark, source).planned_groups)
+    """Links of new groups, written by kind as parts to add to ``department_san`` and ``post_san``."""
+    links = gp.group_links_to_append(_ctx(spark, source).planned_groups)
+    return sinks.write_step(links, new_folder(spark, "group-links"), ["kind"]).select("kind", "san", "unit_id")
 
 
 def missing_link_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -379,15 +395,8 @@ def member_count_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def reconcile_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Relabels, new groups and member replacements of one run, as one change set.
-
-    Edits to existing entries and the rows of new groups, each tagged with its kind.
-    """
-    c = _ctx(spark, source)
-    p = c.planned_groups
-    adds = gp.new_group_entries(p["dept"].unionByName(p["post"])).select(
-        "dn", "attr", F.lit("create").alias("op"), "val")
-    return c.changes.unionByName(adds)
+    """Relabels, new groups, member replacements and rejected groups, as one change set."""
+    return sp.reconcile_groups(_ctx(spark, source))
 
 
 # ---------------------------------------------------------------- streams
@@ -410,8 +419,9 @@ def stream_snapshot_users(spark: SparkSession, source: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole runs
 def run_rejects(spark: SparkSession, source: str) -> DataFrame:
-    c, admitted = _compat_admitted(spark, source)
-    return sp.run_rejects(admitted, c.planned_groups)
+    """Users and groups that cannot be created, written and read back."""
+    c, admitted = _admitted(spark, source)
+    return sinks.write_step(sp.run_rejects(admitted, c.planned_groups), new_folder(spark, "rejects"))
 
 
 def run_changes(spark: SparkSession, source: str) -> DataFrame:
@@ -419,7 +429,7 @@ def run_changes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def directory_after_adds(spark: SparkSession, source: str) -> DataFrame:
-    c, admitted = _compat_admitted(spark, source)
+    c, admitted = _admitted(spark, source)
     p = c.planned_groups
     new_rows = up.user_entries(admitted, c.cfg).unionByName(
         gp.new_group_entries(p["dept"].unionByName(p["post"])))
@@ -434,7 +444,9 @@ def directory_after_changes(spark: SparkSession, source: str) -> DataFrame:
 def sync_run(spark: SparkSession, source: str) -> DataFrame:
     """One full run written to a new folder; returns the row count of each output."""
     c = _ctx(spark, source)
-    return sp.sync_run(c, new_folder(spark, "run")).summary()
+    result = sp.sync_run(c, new_folder(spark, "run"))
+    sinks.append_audit_lines(result.tables["audit"], sinks.audit_folder(spark))
+    return result.summary()
 
 
 def resume_after_stop(spark: SparkSession, source: str) -> DataFrame:

@@ -175,10 +175,10 @@ def entry_ancestors(dir_entries: DataFrame) -> DataFrame:
 
 def duplicate_logins(entries: DataFrame) -> DataFrame:
     """Logins that several entries hold when case is ignored."""
-    return (entries.where(F.col("samaccountname").isNotNull())
-            .groupBy(F.lower("samaccountname").alias("key"))
-            .agg(F.count(F.lit(1)).alias("entries"), F.array_sort(F.collect_list("dn")).alias("dns"))
-            .where(F.col("entries") >= 2))
+    logins = entries.where(F.col("samaccountname").isNotNull()).select(F.lower("samaccountname").alias("key"), "dn")
+    repeated = logins.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("key")
+    return (logins.join(repeated, "key", "left_semi").groupBy("key")
+            .agg(F.count(F.lit(1)).alias("entries"), F.array_sort(F.collect_list("dn")).alias("dns")))
 
 
 def existing_login_ordinals(dir_entries: DataFrame) -> DataFrame:

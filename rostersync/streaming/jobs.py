@@ -10,16 +10,13 @@ result as their batch counterpart over the whole table.
 * The user snapshot needs every value of an entry, which may be split across
   batches, and the OUs that decide who is in the snapshot may arrive after the
   users. The stream therefore maintains the per-entry table (classes and first
-  values) with a stateful aggregation in update mode, merges each batch's
-  updated entries into a versioned table, and the snapshot is read from the
-  latest version with the batch operator.
+  values) with a stateful aggregation in update mode and appends each batch's
+  updated entries; the batch operator reads the snapshot from the latest row
+  of each entry.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,63 +77,36 @@ def entry_updates(dir_entries: DataFrame) -> DataFrame:
     return directory.entry_table(dir_entries, SNAPSHOT_ATTRS)
 
 
-class EntryTableMerger:
-    """Merges each micro-batch's updated entries into a versioned entry table.
+def append_updates(folder: str):
+    """Writer of a micro-batch: appends its updated entries, with the batch's id, to ``folder``.
 
-    Every attempt at a batch writes a version folder of its own and only then
-    records ``(batch_id, path)`` in the version log, so a version named there
-    is always whole. A replayed batch writes another folder for the same batch
-    id with the same rows; nothing is overwritten or deleted.
+    A replayed batch appends the same rows under the same id again, which changes no latest row.
     """
+    def write(updates: DataFrame, batch_id: int) -> None:
+        updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(folder)
+    return write
+
 
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def latest(self, spark: SparkSession, before: int | None = None) -> str | None:
-        log = f"{self.folder}/versions"
-        if not _exists(spark, log):
-            return None
-        done = spark.read.schema("batch_id long, path string").parquet(log)
-        if before is not None:
-            done = done.where(F.col("batch_id") < before)
-        row = done.agg(F.max_by("path", "batch_id")).first()
-        return row[0]
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        previous = self.latest(spark, before=batch_id)
-        merged = updates
-        if previous is not None:
-            old = spark.read.parquet(previous)
-            merged = old.join(updates.select("dn"), "dn", "left_anti").unionByName(updates)
-        path = f"{self.folder}/entries/v{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").parquet(path)
-        spark.createDataFrame([(batch_id, path)], "batch_id long, path string").write.mode(
-            "append").parquet(f"{self.folder}/versions")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+def latest_entries(updates: DataFrame) -> DataFrame:
+    """Each entry as its last batch left it."""
+    columns = [c for c in updates.columns if c not in ("dn", "batch_id")]
+    return (updates.groupBy("dn").agg(F.max_by(F.struct(*columns), "batch_id").alias("last"))
+            .select("dn", "last.*"))
 
 
 def run_snapshot_stream(spark: SparkSession, dir_entries_path: str, cfg: SyncConfig, folder: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every directory export file available now; return the user snapshot."""
     stream = file_stream(spark, dir_entries_path, schemas.DIR_ENTRIES, max_files_per_trigger)
-    merger = EntryTableMerger(folder)
-    query = (entry_updates(stream).writeStream.outputMode("update")
+    updates = entry_updates(stream)
+    query = (updates.writeStream.outputMode("update")
              .option("checkpointLocation", f"{folder}/checkpoint")
-             .foreachBatch(merger)
+             .foreachBatch(append_updates(f"{folder}/entries"))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    latest = merger.latest(spark)
-    if latest is None:
-        entries = entry_updates(spark.createDataFrame([], schemas.DIR_ENTRIES))
-    else:
-        entries = spark.read.parquet(latest)
+    # An empty first part, so that a stream without any file has a result too.
+    none = spark.createDataFrame([], T.StructType([*updates.schema.fields, T.StructField("batch_id", T.LongType())]))
+    none.write.mode("append").parquet(f"{folder}/entries")
+    entries = latest_entries(spark.read.schema(none.schema).parquet(f"{folder}/entries"))
     return directory.snapshot_users(entries, cfg)

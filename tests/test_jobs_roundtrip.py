@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from rostersync import jobs
+from rostersync.plans.context import RunContext
+from rostersync.plans.sync import provision_users
+from rostersync.sources import sinks
 
 
 def folder():
@@ -19,21 +22,32 @@ def test_audit_file_reads_back_as_computed(spark):
     assert written == computed and sum(written.values()) > 0
 
 
-def test_provision_users_counts_agree_with_admission(spark):
-    summary = {r.output: r.rows for r in jobs.provision_users(spark, folder()).collect()}
-    admitted = jobs.admit_new_users(spark, folder())
-    accepted = admitted.where(F.col("outcome") == "accepted").count()
-    links = jobs.person_links_to_append(spark, folder()).count()
-    before = spark.read.parquet(f"{folder()}/person_san.parquet").count()
-    assert summary["admitted_users"] == accepted
-    assert summary["audit"] == accepted
-    assert summary["person_san"] == before + links
+def test_repeated_audit_adds_nothing(spark):
+    jobs.write_audit_csv(spark, folder())
+    lines = sinks.read_audit_lines(spark, sinks.audit_folder(spark))
+    before = lines.count()
+    jobs.write_audit_csv(spark, folder())
+    assert sinks.read_audit_lines(spark, sinks.audit_folder(spark)).count() == before > 0
+
+
+def test_provision_users_leaves_groups_alone(spark, tmp_folder):
+    c = RunContext.open(spark, folder())
+    tables = provision_users(c, tmp_folder).tables
+    new = tables["users"].where("outcome = 'accepted'")
+    assert new.count() == new.select("id").distinct().count() > 0
+    assert tables["person_san"].count() == c.inputs.person_san.count() + new.count()
+    old = c.inputs.dir_entries.where("dn is not null").select("dn", "attr", "pos", "val")
+    assert old.exceptAll(tables["dir_entries"]).isEmpty()
+    added = tables["dir_entries"].exceptAll(old).select("dn").distinct()
+    assert added.join(new, "dn", "left_anti").isEmpty() and added.count() == new.count()
 
 
 def test_reconcile_groups_is_changes_plus_new_groups(spark):
     out = jobs.reconcile_groups(spark, folder())
     created = out.where(F.col("op") == "create").select("dn", "attr", "val")
-    edits = out.where(F.col("op") != "create")
+    edits = out.where(F.col("op").isin("add", "delete"))
+    refused = jobs.run_rejects(spark, folder()).where("kind != 'user'")
+    assert out.where("op = 'reject'").count() == refused.count()
     new_rows = jobs.new_group_entries(spark, folder()).select("dn", "attr", "val")
     changes = jobs.run_changes(spark, folder())
     assert Counter(map(tuple, created.collect())) == Counter(map(tuple, new_rows.collect()))
@@ -44,6 +58,8 @@ def test_refresh_counts_match_snapshots(spark):
     got = {r.table: r.rows for r in jobs.refresh_snapshots(spark, folder()).collect()}
     assert got == {"ad_users": jobs.snapshot_users(spark, folder()).count(),
                    "ad_groups": jobs.snapshot_groups(spark, folder()).count()}
+    current = sinks.current_table(spark, sinks.snapshot_folder(spark), "ad_users")
+    assert current.count() == got["ad_users"]
 
 
 def test_repeated_runs_reach_a_quiet_run(spark):

@@ -1,7 +1,6 @@
 """Laws that hold whatever the data: brute-force rankings, unique logins, the
 membership edit law, the headcount estimate bound, and streaming equals batch."""
 
-import glob
 import os
 import random
 
@@ -13,7 +12,11 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from rostersync import jobs, schemas
 from rostersync.config import SyncConfig
+from rostersync.operators.directory import entry_table
+from rostersync.operators.hr import headcount_by_department
 from rostersync.operators.ranking import global_positions, positions_within
+from rostersync.plans.sync import apply_changes
+from rostersync.plans.users import plan_new_users_unique
 from rostersync.streaming.jobs import run_eligible_stream, run_snapshot_stream
 from rostersync.sources.tables import Inputs
 
@@ -58,6 +61,34 @@ def test_unique_logins_never_clash(spark):
     assert not set(sans) & existing
 
 
+def test_numbered_names_get_free_logins(spark):
+    # Made-up people whose names end in digits; the directory has a Kim2.
+    people = spark.createDataFrame([("1", "Kim2"), ("2", "Lee"), ("3", "Lee"), ("4", "Lee2"), ("5", "77")], "id string, description string")
+    rows = [("CN=Kim2,DC=x", a, 0, v) for a, v in (("objectclass", "user"), ("cn", "Kim2"), ("samaccountname", "Kim2"))]
+    entries = spark.createDataFrame(rows, schemas.DIR_ENTRIES)
+    plan = plan_new_users_unique(people, entries, entry_table(entries)).collect()
+    logins = {r.san.lower() for r in plan}
+    assert len(logins) == 5 and not logins & {"kim2", ""}
+
+
+def test_edits_keep_and_number_values(spark):
+    # A value stored at two positions keeps both; two new members get positions of their own.
+    rows = [("CN=g", "member", 0, "a"), ("CN=g", "member", 1, "b"), ("CN=g", "member", 2, "a")]
+    edits = [("CN=g", "member", "add", "c"), ("CN=g", "member", "add", "d"), ("CN=g", "member", "delete", "b"), ("CN=none", "member", "add", "x")]
+    after = apply_changes(spark.createDataFrame(rows, schemas.DIR_ENTRIES),
+                          spark.createDataFrame(edits, "dn string, attr string, op string, val string"))
+    assert sorted((r.pos, r.val) for r in after.collect()) == [(0, "a"), (2, "a"), (3, "c"), (4, "d")]
+
+
+def test_small_departments_are_estimated_within_five_percent(spark):
+    staff = spark.range(50_000).select(
+        F.col("id").cast("string").alias("person_id"), (F.col("id") % 5000).cast("string").alias("current_department_id"),
+        F.lit("p").alias("current_post_id"), F.lit("2020-01-01").cast("date").alias("recept_date"), F.lit(None).cast("date").alias("leave_date"))
+    units = spark.range(5000).select(F.col("id").cast("string").alias("id"), F.lit("x").alias("description"))
+    found = headcount_by_department(units, staff, SyncConfig().as_of, approximate=True)
+    assert found.count() == found.where("estimate = 10").count() == 5000
+
+
 def test_member_counts_obey_the_edit_law(spark):
     report = jobs.member_count_report(spark, f"{data_root()}/odd")
     bad = report.where(F.col("current") + F.col("adds") - F.col("deletes") != F.col("desired"))
@@ -103,7 +134,7 @@ def test_streams_equal_batch(spark, tmp_folder):
 
     entries = _split(f"{folder}/dir_entries.parquet", f"{tmp_folder}/dir", 4, 11)
     snap = run_snapshot_stream(spark, entries, cfg, f"{tmp_folder}/s2", max_files_per_trigger=1)
-    assert len(glob.glob(f"{tmp_folder}/s2/entries/v*")) >= 4
+    assert spark.read.parquet(f"{tmp_folder}/s2/entries").select("batch_id").distinct().count() >= 4
     want = jobs.snapshot_users(spark, folder)
     assert sorted(map(tuple, snap.collect())) == sorted(map(tuple, want.collect()))
 
