@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from rostersync.llm.bpe import in_batches, shared_vocabulary, vocabulary
 from rostersync.session import new_folder
 
-# Documents whose short pieces are packed together.
-GROUP_DOCUMENTS = 50_000
+# Documents whose short pieces are packed together; with their ids they take 64 MB at most.
+GROUP_DOCUMENTS = 8_000
 
 
 def sequences(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
