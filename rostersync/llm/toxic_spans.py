@@ -177,11 +177,22 @@ def train(texts: list[bytes], toxic: np.ndarray, share: float) -> Tagger:
             pairs = np.bincount(2 * truth[:-1][follow] + truth[1:][follow], minlength=4).reshape(2, 2)
             parts.append((token, truth, first, pairs))
             held, size = [], 0
-    listed = [features(w) for w in types]
-    count = Counter(f for fs in listed for f in fs)
+    number: dict[bytes, int] = {}
+    sizes: list[int] = []
+
+    def numbered() -> Iterator[int]:
+        for word in types:
+            found = features(word)
+            sizes.append(len(found))
+            for feature in found:
+                yield number.setdefault(feature, len(number))
+
+    which = np.fromiter(numbered(), np.int64)
+    of = np.repeat(np.arange(len(types)), sizes)
     # A feature of a single word says no more than the word.
-    names = {f: i for i, f in enumerate(f for f, n in count.items() if n > 1 or f[:1] == b"=")}
-    of, which = map(np.array, zip(*((i, names[f]) for i, fs in enumerate(listed) for f in fs if f in names)))
+    useful = (np.bincount(which) > 1) | np.fromiter((f[:1] == b"=" for f in number), bool, len(number))
+    names = [f for f, use in zip(number, useful) if use]
+    of, which = of[useful[which]], (np.cumsum(useful) - 1)[which[useful[which]]]
     turns = cycle(parts)
 
     def gradient(x: np.ndarray) -> np.ndarray:
@@ -193,7 +204,7 @@ def train(texts: list[bytes], toxic: np.ndarray, share: float) -> Tagger:
         return np.r_[(expected - pairs).ravel(), error.sum(), by_feature] + RIDGE * x
 
     x = _adam(gradient, np.r_[np.zeros(4), -4.0, np.zeros(len(names))], STEPS, 0.2)
-    tagger = Tagger({f: float(x[5 + i]) for f, i in names.items() if abs(x[5 + i]) > 1e-3}, float(x[4]), x[:4].reshape(2, 2))
+    tagger = Tagger({f: float(w) for f, w in zip(names, x[5:]) if abs(w) > 1e-3}, float(x[4]), x[:4].reshape(2, 2))
     rest = [t for t, mine in zip(texts, own) if not mine]
     truth = toxic[~own]
     if len(rest) and 0 < truth.sum() < len(truth):
