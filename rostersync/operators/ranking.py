@@ -8,7 +8,8 @@ partitioned by a hot key sends that key's rows to one task. Instead:
   partition, and adds the count of all earlier partitions to a row's index
   inside its partition.
 * :func:`positions_within` derives a 1-based rank inside each group from the
-  global position and the group's first position (a partial aggregate).
+  global position and the group's first position. Rows meet that position by
+  key and sorted partition, so a hot key stays spread over its partitions.
 
 "First wins" rules that need no full order (such as the lowest id per login
 in admission) use a per-key minimum joined back instead, which adaptive
@@ -26,8 +27,8 @@ _PART = "__part"
 _LOCAL = "__local"
 
 
-def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position in the total order ``order`` (ties in arbitrary order).
+def _positioned(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with each row's position in ``order`` and its partition of the sorted frame.
 
     The sorted frame is checkpointed so that its partition counts and its rows
     come from one evaluation, even when executors are lost and recomputed.
@@ -46,18 +47,26 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
         .alias("__offset"))
     out = sorted_df.join(F.broadcast(offsets), _PART, "left")
     return out.select(
-        *[c for c in df.columns],
+        *df.columns, _PART,
         (F.coalesce(F.col("__offset"), F.lit(0)) + local + 1).cast("bigint").alias(name))
 
 
+def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add a 1-based position in the total order ``order`` (ties in arbitrary order)."""
+    return _positioned(df, order, name).drop(_PART)
+
+
 def positions_within(df: DataFrame, keys: list[str], order: list[Column],
                      name: str = "rank") -> DataFrame:
     """Add a 1-based rank inside each group of ``keys``, in the order ``order``."""
     full = [F.col(k).asc_nulls_last() for k in keys] + list(order)
-    ranked = global_positions(df, full, "__pos")
+    ranked = _positioned(df, full, "__pos")
     renamed = [f"__g{i}" for i in range(len(keys))]
-    firsts = ranked.groupBy(*[F.col(k).alias(g) for k, g in zip(keys, renamed)]).agg(
-        F.min("__pos").alias("__first"))
-    joined = ranked.join(firsts, [F.col(k).eqNullSafe(F.col(g)) for k, g in zip(keys, renamed)])
+    # A key has at most one row here for each sorted partition, so the window stays small.
+    firsts = (ranked.groupBy(F.col(_PART).alias("__of"), *[F.col(k).alias(g) for k, g in zip(keys, renamed)])
+              .agg(F.min("__pos").alias("__low"))
+              .withColumn("__first", F.min("__low").over(Window.partitionBy(*renamed))))
+    same = [F.col(k).eqNullSafe(F.col(g)) for k, g in zip(keys, renamed)]
+    joined = ranked.join(firsts, [F.col(_PART) == F.col("__of"), *same])
     return joined.select(*df.columns,
                          (F.col("__pos") - F.col("__first") + 1).cast("bigint").alias(name))

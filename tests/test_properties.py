@@ -3,6 +3,7 @@ membership edit law, the headcount estimate bound, and streaming equals batch.""
 
 import os
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 from hypothesis import given, settings
@@ -41,14 +42,24 @@ def test_positions_match_a_sort(spark, rows):
 
 
 def test_hot_key_is_split_over_partitions(spark):
-    # One key holds most rows: ranks stay exact and no partition holds them all.
+    # One key holds most rows: ranks stay exact and no partition holds them all, not even without broadcasts.
     rows = [("hot", i) for i in range(3000)] + [(f"k{i}", i) for i in range(300)]
     random.Random(1).shuffle(rows)
-    df = spark.createDataFrame(rows, "k string, v int").repartition(8)
-    ranked = positions_within(df, ["k"], [F.col("v").asc()], "r")
-    hot = ranked.where(F.col("k") == "hot")
-    assert sorted(r.r for r in hot.collect()) == list(range(1, 3001))
-    assert all(r.r == 1 for r in ranked.where(F.col("k") != "hot").collect())
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = spark.createDataFrame(rows, "k string, v int").repartition(8)
+        ranked = positions_within(df, ["k"], [F.col("v").asc()], "r").withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    hot = [r for r in ranked if r.k == "hot"]
+    assert sorted((r.r, r.v) for r in hot) == [(i + 1, i) for i in range(3000)]
+    assert all(r.r == 1 for r in ranked if r.k != "hot")
+    assert max(Counter(r.part for r in hot).values()) < 1000
 
 
 def test_unique_logins_never_clash(spark):
