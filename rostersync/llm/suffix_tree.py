@@ -1,25 +1,22 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-A text is a sequence of words and an end. A state of the tree is a run of up to
-``DEPTH`` words just read. A context becomes a state if it makes up at least a share of
-``LEAST_SHARE`` of all tokens and its next-word distribution diverges from that of
-the longest shorter state. Each distribution gives a part of its mass to that of
-the shorter state, and each word is scored by the longest state that fits.
-
-Words below a share of ``FREQUENT`` are one symbol to the tree. Their own counts
-in the training texts tell them apart, and words that training texts lack share the
-mass that words seen once have there.
-
-Everything is counted over all training texts. The shares also bound the tree,
-at most one over the share for each length whatever the corpus, so it is safe to
-broadcast. The rarer words of each text are joined with the table of word counts.
+A text is a sequence of words and an end. A state of the tree is a run of up to ``DEPTH``
+words just read. A context keeps each next word that follows it at least ``LEAST_PAIR``
+times, and is a state if its next-word distribution diverges from that of the longest
+shorter state by ``LEAST_GAIN``. Each distribution gives a part of its mass to that of the
+shorter state, and each word is scored by the longest state that fits. Words that training
+texts lack share the mass that words seen once have there.
+
+The thresholds are plain counts, so the tree grows with the training texts. It is held as
+tables of word runs, each known by a 64-bit hash. The log probability of a text is a sum over
+its runs of 1 to ``DEPTH`` + 1 words: a run adds what its last word gains after the words
+before it, and what is given to shorter states after it. One join thus scores all texts.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
-from itertools import repeat
+from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +26,16 @@ from pyspark.sql import functions as F
 from rostersync.session import cut_lineage
 
 DEPTH = 3
-LEAST_SHARE = 5e-5
-# A next word is kept with a context if the two make up at least this share.
-LEAST_PAIR = 1e-6
-FREQUENT = 1e-6
-# Least divergence from the shorter state, in nats for each token of the corpus.
-LEAST_GAIN = 1e-7
+# A next word is kept with a context if it follows it at least so often.
+LEAST_PAIR = 2
+# Least divergence of a state from the shorter one, in nats over all its occurrences.
+LEAST_GAIN = 2.0
 # Taken off each count of a next word and given to the shorter state.
 DISCOUNT = 0.6
-# A word's number in the tree fits in so many bits, since FREQUENT bounds the words.
-BITS = 20
-# Distinct words counted, tokens counted in context and tokens scored at once.
-COUNTED, TOKENS, SCORED = 400_000, 1 << 20, 1 << 17
+# Words whose hashes a task remembers, and tokens read at once.
+REMEMBERED, TOKENS = 400_000, 1 << 20
 
-END = b""  # the end of a text, among the words
+END = b""  # the end of a text, among the words; also what stands before its first word
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -50,159 +43,116 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(seen: tuple[Counter, Counter]) -> pa.RecordBatch:
-        words = list(seen[0].keys() | seen[1].keys())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.binary()), pa.array([seen[1][w] for w in words], pa.int64()),
-             pa.array([seen[0][w] + seen[1][w] for w in words], pa.int64())], ["word", "train", "total"])
+class _Hashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        return number
 
-    seen = Counter(), Counter()
-    for batch in batches:
-        for train, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            seen[train].update(words_of(text.as_py()))
-            seen[train][END] += 1
-            if len(seen[0]) + len(seen[1]) > COUNTED:
-                yield counted(seen)
-                seen = Counter(), Counter()
-    yield counted(seen)
-
-
-class SuffixTree:
-    """States and next-word distributions; words are numbers, the last of them for all rarer words."""
-
-    def __init__(self, counts: np.ndarray, end: int):
-        """``counts`` by word; the distribution without context has one half added to each."""
-        self.end = end
-        self.tokens = counts.sum()
-        self.contexts: list[tuple[np.ndarray, np.ndarray]] = []
-        self.parent = np.zeros(1, np.int64)
-        self.back_off = np.zeros(1)
-        self.root = np.log10((counts + 0.5) / (self.tokens + len(counts) / 2))
-        self.pairs, self.chances = np.zeros(0, np.int64), np.zeros(0)
-
-    def chance(self, state: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """log10 probability of each word in its state."""
-        out, state, left = np.zeros(len(word)), state.copy(), np.arange(len(word))
-        while len(left):
-            top = state[left] == 0
-            out[left[top]] += self.root[word[left[top]]]
-            left = left[~top]
-            if not len(self.pairs) or not len(left):
-                break
-            found, hit = _find(self.pairs, state[left] << BITS | word[left])
-            out[left[hit]] += self.chances[found[hit]]
-            left = left[~hit]
-            out[left] += self.back_off[state[left]]
-            state[left] = self.parent[state[left]]
-        return out
-
-    def keys(self, words: np.ndarray, length: int) -> np.ndarray:
-        """The ``length`` words before each place as one number; -1 where a text began since."""
-        key = np.full(len(words), -1, np.int64)
-        if len(words) > length:
-            key[length:] = 0
-            for back in range(length, 0, -1):
-                word = words[length - back:len(words) - back]
-                key[length:] = key[length:] << BITS | word
-                if back < length:
-                    key[length:][word == self.end] = -1 << 62
-        key[key < 0] = -1
-        return key
-
-    def states(self, words: np.ndarray) -> np.ndarray:
-        """The longest state before each place."""
-        state = np.zeros(len(words), np.int64)
-        for length, (keys, numbers) in enumerate(self.contexts, 1):
-            if len(keys):
-                found, hit = _find(keys, self.keys(words, length))
-                state[hit] = numbers[found[hit]]
-        return state
-
-    def grow(self, contexts: np.ndarray, totals: np.ndarray, place: np.ndarray, word: np.ndarray, n: np.ndarray) -> None:
-        """Add the contexts, one word longer than the last ones, that diverge from their parents.
-
-        ``place`` (in ``contexts``), ``word`` and ``n`` are counts of next words.
-        """
-        parent = np.zeros(len(contexts), np.int64)
-        for shorter, (keys, numbers) in enumerate(self.contexts, 1):
-            if len(keys):
-                found, hit = _find(keys, contexts & (1 << BITS * shorter) - 1)
-                parent[hit] = numbers[found[hit]]
-        taken = np.bincount(place, n - DISCOUNT, len(contexts))
-        rest = 1 - taken / totals
-        lower = 10 ** self.chance(parent[place], word)
-        chance = (n - DISCOUNT) / totals[place] + rest[place] * lower
-        gain = np.bincount(place, n * np.log(chance / lower), len(contexts))
-        gain += (totals - np.bincount(place, n, len(contexts))) * np.log(np.maximum(rest, 1e-12))
-        keep = gain >= LEAST_GAIN * self.tokens
-        number = len(self.parent) + np.cumsum(keep) - 1
-        self.contexts.append((contexts[keep], number[keep]))
-        self.parent = np.r_[self.parent, parent[keep]]
-        self.back_off = np.r_[self.back_off, np.log10(np.maximum(rest[keep], 1e-12))]
-        kept = keep[place]
-        pairs = np.r_[self.pairs, number[place[kept]] << BITS | word[kept]]
-        order = np.argsort(pairs)
-        self.pairs, self.chances = pairs[order], np.r_[self.chances, np.log10(chance[kept])][order]
-
-
-def _find(among: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each key in a sorted array that isn't empty, and whether it is there."""
-    found = np.minimum(np.searchsorted(among, keys), len(among) - 1)
-    return found, among[found] == keys
-
-
-def _runs(batches: Iterator[pa.RecordBatch], column: int, names: list[bytes], tokens: int) -> Iterator[tuple]:
-    """Texts as places in ``names``, an end before the first and after each, about ``tokens`` at a time.
-
-    Yields the places, and for each text (batch, row in it, words, where they begin).
-    """
-    number = {w: i for i, w in enumerate(names)}
-    end = np.array([number.get(END, len(names))])
-    parts, texts, size = [end], [], 1
+
+END_HASH = _Hashes()[END]
+
+
+def _joined(run: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of runs with one more word."""
+    x = (run.view(np.uint64) ^ run.view(np.uint64) >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)
+    x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (x ^ x >> np.uint64(32)).view(np.int64)
+
+
+def _tokens(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[np.ndarray, list]]:
+    """Word hashes of texts, an end before the first and after each, and (batch, row in it, words) of each text."""
+    hashes = _Hashes()
+    parts, texts, size = [np.array([END_HASH])], [], 0
     for batch in batches:
         for i, text in enumerate(batch.column(column)):
             words = [*words_of(text.as_py()), END]
-            parts.append(np.fromiter(map(number.get, words, repeat(len(names))), np.int64, len(words)))
-            texts.append((batch, i, words, size))
+            parts.append(np.fromiter(map(hashes.__getitem__, words), np.int64, len(words)))
+            texts.append((batch, i, len(words)))
             size += len(words)
-            if size > tokens:
+            if len(hashes) > REMEMBERED:
+                hashes.clear()
+            if size > TOKENS:
                 yield np.concatenate(parts), texts
-                parts, texts, size = [end], [], 1
+                parts, texts, size = [np.array([END_HASH])], [], 0
     if texts:
         yield np.concatenate(parts), texts
 
 
-def fit(training: DataFrame, names: list[bytes], counts: np.ndarray, tokens: int) -> SuffixTree:
-    """The tree of ``training`` (text, binary); ``counts`` of ``names`` there, and of all tokens."""
-    tree = SuffixTree(np.r_[counts, tokens - counts.sum()].astype(np.float64),
-                      names.index(END) if END in names else len(names))
-    least = max(2, LEAST_SHARE * tokens)
-    # Contexts of one word to begin with; a word is followed as often as it occurs.
-    contexts = np.flatnonzero(counts >= least)
-    totals = counts[contexts].astype(np.float64)
-    for length in range(1, DEPTH + 1):
-        if not len(contexts):
-            break
-        shared = training.sparkSession.sparkContext.broadcast((names, contexts, tree))
-
-        def pairs(batches: Iterator[pa.RecordBatch], length: int = length, shared=shared) -> Iterator[pa.RecordBatch]:
-            names, contexts, tree = shared.value
-            for run, _ in _runs(batches, 0, names, TOKENS):
-                found, hit = _find(contexts, tree.keys(run, length))
-                keys, n = np.unique(found[hit] << BITS | run[hit], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["pair", "n"])
-
-        found = (training.mapInArrow(pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-                 .where(F.col("n") >= max(1, LEAST_PAIR * tree.tokens)).toArrow())
-        pair, n = found["pair"].to_numpy(), found["n"].to_numpy().astype(np.float64)
-        place, word = pair >> BITS, pair & (1 << BITS) - 1
-        tree.grow(contexts, totals, place, word, n)
-        longer = (n >= least) & (word != tree.end) & (word < len(names))
-        contexts, totals = contexts[place[longer]] << BITS | word[longer], n[longer]
-        order = np.argsort(contexts)
-        contexts, totals = contexts[order], totals[order]
-    return tree
+def _runs(words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length: the places where a run of one text ends, its hash, and those without its last and first word."""
+    place = np.arange(len(words))
+    last_end = np.maximum.accumulate(np.where(words == END_HASH, place, 0))
+    run = words
+    yield 1, place[1:], run[1:], run[1:], run[1:]
+    for length in range(2, DEPTH + 2):
+        longer = np.zeros_like(words)
+        longer[1:] = _joined(run[:-1], words[1:])
+        at = place[length - 1:]
+        # An end may only stand first or last.
+        at = at[(last_end[at - 1] <= at - length + 1)]
+        yield length, at, longer[at], run[at - 1], run[at]
+        run = longer
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for words, _ in _tokens(batches, 0):
+        for length, _, run, before, shorter in _runs(words):
+            run, first, n = np.unique(run, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (run, before[first], shorter[first], np.full(len(run), length), n)],
+                ["run", "before", "shorter", "length", "n"])
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64())])
+    for words, texts in _tokens(batches, 3):
+        row, doc, held = ([batch.column(c)[i].as_py() for batch, i, _ in texts] for c in range(3))
+        sizes = [n for _, _, n in texts]
+        of = np.r_[0, np.repeat(np.array(row, np.int64), sizes)]
+        for length, at, run, _, _ in _runs(words):
+            about = pa.nulls(len(at), kind)
+            if length == 1:
+                # Each text has one end, which carries what is known of the text.
+                ends = np.cumsum(sizes) - 1
+                index = np.zeros(len(at), np.int64)
+                index[ends] = np.arange(len(ends))
+                missing = np.ones(len(at), bool)
+                missing[ends] = False
+                each = pa.StructArray.from_arrays([pa.array(x, f.type) for x, f in zip((doc, held, sizes), kind)], fields=list(kind))
+                about = each.take(pa.array(index, mask=missing))
+            yield pa.RecordBatch.from_arrays([pa.array(of[at]), pa.array(run), about], ["row", "run", "about"])
+
+
+def grow(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """(run, value): what each run of words adds to the log10 probability of a text, beside its last word's own.
+
+    ``counts`` has the runs of two words and more that occur ``LEAST_PAIR`` times: run, before (without the
+    last word), shorter (without the first), length and n. ``words`` has run, n and chance of single words.
+    """
+    known, values = words, []
+    for length in range(2, DEPTH + 2):
+        # A run is no more frequent than its parts, so both are known.
+        pairs = counts.where(F.col("length") == length).join(
+            known.select(F.col("run").alias("shorter"), F.col("chance").alias("lower")), "shorter")
+        pairs = cut_lineage(pairs.select("run", "before", "n", "lower"))
+        followed = pairs.groupBy("before").agg(F.sum("n").alias("kept"), F.count(F.lit(1)).alias("words"))
+        contexts = followed.join(known.select(F.col("run").alias("before"), F.col("n").alias("total")), "before").select(
+            "before", "total", "kept", (1 - (F.col("kept") - DISCOUNT * F.col("words")) / F.col("total")).alias("rest"))
+        chances = pairs.join(contexts, "before").withColumn(
+            "own", (F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.col("lower"))
+        gain = F.sum(F.col("n") * F.log(F.col("own") / F.col("lower"))) + F.max((F.col("total") - F.col("kept")) * F.log("rest"))
+        states = cut_lineage(chances.groupBy("before").agg(gain.alias("gain"), F.max("total").alias("total"), F.max("rest").alias("rest"))
+                             .where(F.col("gain") >= LEAST_GAIN).select("before", "total", "rest"))
+        own = (F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.col("lower")
+        known = cut_lineage(pairs.join(states, "before", "left").select(
+            "run", "n", F.coalesce(own, "lower").alias("chance"),
+            F.log10(own / F.col("rest") / F.col("lower")).alias("value")))
+        values += [known.where("value is not null").select("run", "value"),
+                   states.select(F.col("before").alias("run"), F.log10("rest").alias("value"))]
+    out = values[0]
+    for more in values[1:]:
+        out = out.unionAll(more)
+    return out
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -216,72 +166,30 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     A null text counts as empty: only its end is scored. Repeated rows are
     counted and scored each; other columns are ignored.
     """
-    context = docs.sparkSession.sparkContext
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
-    counted = rows.select(~F.col("held_out"), "text").mapInArrow(_count, "word binary, train bigint, total bigint")
-    words = cut_lineage(counted.groupBy("word").agg(F.sum("train").alias("train"), F.sum("total").alias("total")))
-    tokens, distinct, every = (x or 0 for x in words.agg(
-        F.sum("train"), F.count(F.when(F.col("train") > 0, 1)), F.sum("total")).first())
-    frequent = (F.col("total") >= FREQUENT * every) | (F.length("word") == 0)
-    # Words that the tree knows come first; one seen once says little about the words after it.
-    often = words.where(frequent).orderBy(F.col("train") < 2, "word").toArrow()
-    names, train = often["word"].to_pylist(), often["train"].to_numpy()
-    own = int((train >= 2).sum())
-    tree = fit(rows.where("not held_out").select("text"), names[:own], train[:own], tokens)
-    once = words.where("train = 1").count()
-    other = int(tokens - train[:own].sum())
-    unknown = (once + 1) / (other + 2)
-
-    def share(n):
-        """log10 share of a word among all that the tree doesn't know, by its count."""
-        return np.where(n > 0, np.log10((1 - unknown) * np.maximum(n, 1) / max(other, 1)), np.log10(unknown))
-
-    lm = np.r_[np.zeros(own), share(train[own:])]
-    shared = context.broadcast((names, train, lm, tree))
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, train, lm, tree = shared.value
-        # The last entry stands for all words that aren't frequent.
-        known, base, lm = np.r_[train > 0, 0], np.r_[np.log10(train + 1), 0], np.r_[lm, 0]
-        for run, texts in _runs(batches, 3, names, SCORED):
-            symbol = np.minimum(run, own)
-            chance = tree.chance(tree.states(symbol), symbol) + lm[run]
-            first = [t[3] for t in texts]
-            sums = [np.add.reduceat(x, first) for x in (known[run], base[run], chance)]
-            row, doc, held = ([batch.column(c)[i].as_py() for batch, i, _, _ in texts] for c in range(3))
-            # Names that no word has, so that these rows spread evenly in the join.
-            yield _table([row, [b" %d" % r for r in row], np.zeros(len(row), np.int64), doc, held,
-                          np.diff([*first, len(run)]), *sums])
-            rare = run == len(names)
-            rare[0] = False
-            n = int(rare.sum())
-            if n:
-                at = np.flatnonzero(rare)
-                of = np.searchsorted(first, at, side="right") - 1
-                words = [texts[t][2][k] for t, k in zip(of.tolist(), (at - np.array(first)[of]).tolist())]
-                none, zero = pa.nulls(n), np.zeros(n)
-                yield _table([np.array(row)[of], words, np.ones(n, np.int64), none, none, zero.astype(np.int64),
-                              zero.astype(np.int64), zero, zero])
-
-    parts = rows.mapInArrow(summed, ", ".join(f"{k} {v}" for k, v in _PARTS.items()))
-    each = parts.join(words.where(~frequent).select("word", "train"), "word", "left")
-    seen, times = F.coalesce("train", F.lit(0)), F.col("times")
-    chance = F.when(seen > 0, F.log10(seen) + float(share(np.int64(1)))).otherwise(float(share(np.int64(0))))
-    return each.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(seen > 0, times).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + times * F.log10(seen + 1)).alias("base"),
-        F.sum(F.col("lm") + times * chance).alias("score"),
-    ).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
-             (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"), "score")
-
-
-_PARTS = {"row": "bigint", "word": "binary", "times": "bigint", "doc_id": "bigint", "held_out": "boolean",
-          "n_tokens": "bigint", "n_known": "bigint", "base": "double", "lm": "double"}
-_ARROW = {"bigint": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_(), "double": pa.float64()}
-
-
-def _table(columns: list) -> pa.RecordBatch:
-    arrays = [c.cast(_ARROW[t]) if isinstance(c, pa.Array) else pa.array(c, _ARROW[t]) for c, t in zip(columns, _PARTS.values())]
-    return pa.RecordBatch.from_arrays(arrays, list(_PARTS))
+    counted = rows.where("not held_out").select("text").mapInArrow(
+        _count, "run bigint, before bigint, shorter bigint, length bigint, n bigint")
+    counts = cut_lineage(counted.groupBy("run").agg(
+        F.max("before").alias("before"), F.max("shorter").alias("shorter"), F.max("length").alias("length"), F.sum("n").alias("n"))
+        .where((F.col("length") == 1) | (F.col("n") >= LEAST_PAIR)))
+    words = counts.where("length = 1").select("run", "n")
+    tokens, distinct, once = (x or 0 for x in words.agg(
+        F.sum("n"), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1))).first())
+    unknown = (once + 1) / (tokens + 2)
+    words = words.withColumn("chance", F.col("n") * ((1 - unknown) / max(tokens, 1)))
+
+    # The end is always there, so that no text is lost in the join.
+    end = docs.sparkSession.range(1).select(F.lit(END_HASH).alias("run"), F.lit(0.0).alias("value"), F.lit(0).cast("bigint").alias("n"))
+    values = cut_lineage(
+        grow(counts, words).withColumn("n", F.lit(0).cast("bigint"))
+        .unionAll(words.select("run", F.log10("chance").alias("value"), "n")).unionAll(end)
+        .groupBy("run").agg(F.sum("value").alias("value"), F.sum("n").alias("n")))
+    looked_up = rows.mapInArrow(_look_up, "row bigint, run bigint, about struct<doc_id:bigint,held_out:boolean,n_tokens:bigint>")
+    each = looked_up.join(values, "run").groupBy("row").agg(
+        F.max("about").alias("about"), F.count(F.when(F.col("n") > 0, 1)).alias("n_known"),
+        F.sum(F.log10(F.col("n") + 1)).alias("base"), F.sum("value").alias("value"))
+    return each.select("about.*", "n_known", "base", "value").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
+        (F.col("value") + (F.col("n_tokens") - F.col("n_known")) * float(np.log10(unknown))).alias("score"))

@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -85,6 +86,43 @@ def test_base_score_and_counts(docs):
     assert {r.train_tokens for r in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
 
 
+def test_rare_contexts_count_in_large_corpora(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(2000)) + " salt pepper") for i in range(6)]
+    rows += [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(2000))) for i in range(6, 100)]
+    rows += [(100, "salt pepper"), (101, "pepper salt")]
+    found = {r.doc_id: r for r in suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") >= 100).collect()}
+    assert found[100].base_score == pytest.approx(found[101].base_score)
+    assert found[100].score > found[101].score + 2
+
+
+def test_scores_match_the_longest_state(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choices(WORDS[:5], [8, 4, 2, 1, 1], k=20)) + " beta alpha gamma") for i in range(40)]
+    rows += [(100, "beta alpha gamma"), (101, "alpha unseen beta alpha"), (102, ""), (103, "delta beta alpha beta gamma")]
+    split = {i: ["", *t.split(), ""] for i, t in rows}
+    n = Counter(tuple(w[i - k:i + 1]) for d, w in split.items() if d < 100 for k in range(4) for i in range(max(k, 1), len(w)))
+    tokens = sum(c for run, c in n.items() if len(run) == 1)
+    unknown = (sum(c == 1 for run, c in n.items() if len(run) == 1) + 1) / (tokens + 2)
+
+    def chance(before, word):
+        if not before:
+            return n[word,] * (1 - unknown) / tokens or unknown
+        after = {run[-1]: c for run, c in n.items() if run[:-1] == before and c >= suffix_tree.LEAST_PAIR}
+        if not after:
+            return chance(before[1:], word)
+        total = n[before]
+        rest = 1 - sum(c - suffix_tree.DISCOUNT for c in after.values()) / total
+        own = {w: (c - suffix_tree.DISCOUNT) / total + rest * chance(before[1:], w) for w, c in after.items()}
+        gain = sum(c * np.log(own[w] / chance(before[1:], w)) for w, c in after.items()) + (total - sum(after.values())) * np.log(rest)
+        return chance(before[1:], word) if gain < suffix_tree.LEAST_GAIN else own.get(word, rest * chance(before[1:], word))
+
+    for r in suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") >= 100).collect():
+        if r.held_out:
+            words = split[r.doc_id]
+            assert r.score == pytest.approx(sum(np.log10(chance(tuple(words[max(0, i - 3):i]), words[i])) for i in range(1, len(words))))
+
+
 def test_edited_copy_takes_the_next_text(docs):
     rows = {r.doc_id: r for r in fingerprints.compare_edited(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), F.col("doc_id") % 10 == 0).collect()}
     all_texts = [t or "" for t in texts()]
