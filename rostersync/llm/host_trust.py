@@ -1,10 +1,11 @@
 """URL verdicts from path rules, and from trust and distrust spread over host links.
 
-A rule names a host and the start of a path, and decides the URLs it fits. Hosts most
-of whose pages a rule allows are trusted seeds, those most of whose pages one blocks are
-blocked seeds. Trust follows the links from host to host, as a random surfer who starts
+A rule names a host and the start of a path, and decides the URLs it fits. Every host is a
+trusted seed by the share of its pages that a rule allows, and a blocked seed by the share
+that one blocks. Trust follows the links from host to host, as a random surfer who starts
 over at trusted seeds; distrust follows them backwards from blocked seeds, since a
-host answers for what it links to. A host whose distrust outweighs its trust is blocked.
+host answers for what it links to. A host is blocked if distrust makes up more of its scores
+than a limit, the one that best repeats what the rules decided.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com
 DAMPING = 0.85
 # Scores are done when they change by less than this in total; each round shrinks the change by DAMPING.
 SETTLED = 1e-3
+# Limits tried for the part that distrust makes up.
+STEPS = 1000
 
 
 def url_host(url: Column) -> Column:
@@ -82,11 +85,26 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     return scores
 
 
+def best_limit(hosts: DataFrame) -> int:
+    """The limit that misjudges the fewest decided pages, of equals the one nearest to half.
+
+    ``hosts`` has ``part`` (of distrust, in ``STEPS``) and how many pages rules ``allowed`` and ``blocked``.
+    """
+    pages = {r.part: (r.allowed, r.blocked) for r in hosts.groupBy("part").agg(
+        F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")).collect()}
+    wrong, best = sum(allowed for allowed, _ in pages.values()), []
+    for limit in range(STEPS):
+        allowed, blocked = pages.get(limit, (0, 0))
+        wrong += blocked - allowed
+        best.append((wrong, abs(limit - STEPS // 2), limit))
+    return min(best)[2]
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """Every row of ``pages`` (page_id, url, html): host, path, rule, verdict, and the host's trust and distrust.
 
-    A rule's verdict counts where one fits. Otherwise a host is blocked if its distrust is
-    above its trust, and allowed if not. A null URL or one without ``://`` has an empty host
+    A rule's verdict counts where one fits. Otherwise a host is blocked if the part of distrust in
+    its scores is above :func:`best_limit`, and allowed if not. A null URL or one without ``://`` has an empty host
     and path and is allowed; a null html has no links. Repeated rows stay; other columns are ignored.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
@@ -94,18 +112,21 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     rule, decided = fitting_rule(F.col("host"), F.col("path"), rules)
     ruled = read.withColumns({"rule": rule, "decided": decided})
     hosts = cut_lineage(ruled.where("host != ''").groupBy("host").agg(
-        F.avg(F.when(F.col("decided") == "allow", 1.0).otherwise(0.0)).alias("allowed"),
-        F.avg(F.when(F.col("decided") == "block", 1.0).otherwise(0.0)).alias("blocked")))
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("decided") == "allow", 1)).alias("allowed"),
+        F.count(F.when(F.col("decided") == "block", 1)).alias("blocked")))
     links = cut_lineage(host_links(pages.select(host.alias("host"), "html")))
-    trust = spread(hosts.where("allowed > 0.5").select("host", F.col("allowed").alias("weight")), links)
+    trust = spread(hosts.where("allowed > 0").select("host", (F.col("allowed") / F.col("n")).alias("weight")), links)
     reversed_links = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
-    distrust = spread(hosts.where("blocked > 0.5").select("host", F.col("blocked").alias("weight")), reversed_links)
+    distrust = spread(hosts.where("blocked > 0").select("host", (F.col("blocked") / F.col("n")).alias("weight")), reversed_links)
     # Kept, so that the join below may split a host with very many pages.
-    scores = cut_lineage(hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
+    scores = cut_lineage(hosts.join(trust.withColumnRenamed("score", "trust"), "host", "left")
               .join(distrust.withColumnRenamed("score", "distrust"), "host", "left")
-              .select("host", F.coalesce("trust", F.lit(0.0)).alias("trust"),
-                      F.coalesce("distrust", F.lit(0.0)).alias("distrust")))
+              .select("host", "allowed", "blocked", F.coalesce("trust", F.lit(0.0)).alias("trust"),
+                      F.coalesce("distrust", F.lit(0.0)).alias("distrust"))
+              .withColumn("part", F.when(F.col("distrust") > 0, F.ceil(
+                  STEPS * F.col("distrust") / (F.col("trust") + F.col("distrust")))).otherwise(0)))
+    limit = best_limit(scores)
     return ruled.join(scores, "host", "left").select(
         "page_id", "host", "path", "rule",
-        F.coalesce("decided", F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("decided", F.when(F.col("part") > limit, "block").otherwise("allow")).alias("verdict"),
         "trust", "distrust")

@@ -158,6 +158,14 @@ def test_rules_and_links_judge_urls(spark):
         ("net", None, "allow"), ("links.example", None, "block"), ("calm.example", None, "allow")]
 
 
+def test_few_decided_pages_judge_a_host(spark):
+    paths = {"bad.example.com": ["de/1", "en/1", "en/2", "en/3"], "good.example.org": ["fr/1", "en/1", "en/2", "en/3"],
+             "mixed.example.net": ["en/1", "en/2", "en/3", "de/1"]}
+    pages = [(f"http://{host}/{path}", "") for host, each in paths.items() for path in each]
+    rows = host_trust.judge_urls(spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id bigint, url string, html string")).collect()
+    assert {(r.host, r.verdict) for r in rows if r.rule is None} == {("bad.example.com", "block"), ("good.example.org", "allow")}
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     weight, move = rng.normal(0, 2, 8), rng.normal(0, 1, (2, 2))
