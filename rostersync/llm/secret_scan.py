@@ -20,7 +20,7 @@ from rostersync.session import cut_lineage
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
 # Names that credentials are commonly assigned to.
 NAMES = r"(?i)(token|secret|passw(or)?d|pwd|api_?key|access_?key|auth|credential|private_?key)[\w\-]*$"
-# A dictionary word occurs at least this often in the texts.
+# A dictionary word stands in at least so many different texts.
 WORD_COUNT = 5
 # Labelled findings of each class that the forest is fitted on, chosen by a hash.
 SAMPLE = 5_000
@@ -46,8 +46,10 @@ def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def dictionary(docs: DataFrame) -> DataFrame:
-    """(word): lower-case runs of letters that the texts have at least ``WORD_COUNT`` times."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+    """(word): lower-case runs of letters outside candidates that at least ``WORD_COUNT`` different texts have."""
+    rest = F.regexp_replace("text", CANDIDATE, " ")
+    words = docs.select("text").distinct().select(
+        F.explode(F.array_distinct(F.split(F.lower(rest), r"[^\p{L}]+"))).alias("word"))
     return words.groupBy("word").count().where((F.col("count") >= WORD_COUNT) & (F.length("word") > 2)).select("word")
 
 

@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import os
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -184,6 +185,16 @@ def test_secrets_are_masked(spark):
     assert len(out) == 31 and all('token = "[secret]" beta 1234567812345678' in r.text for r in out if r.text)
 
 
+def test_copied_and_reused_secrets_are_no_words(spark):
+    rng = random.Random(6)
+    # Made-up credentials: one in ten copies of a text, one in ten different texts.
+    copied, reused = ("".join(rng.choices(string.ascii_letters + string.digits, k=40)) for _ in range(2))
+    rows = [f'alpha token = "{rng.getrandbits(160):040x}" beta 1234567812345678 gamma' for _ in range(30)]
+    rows += [f'alpha token = "{copied}" beta'] * 10 + [f'alpha {i} token = "{reused}" beta' for i in range(10)]
+    found = secret_scan.scan_secrets(spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")).collect()
+    assert [(r.covered, r.is_secret) for r in found if r.value in (copied, reused)] == [(0.0, True)] * 20
+
+
 def test_highest_products_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(0, 0.3, (120, 20))
