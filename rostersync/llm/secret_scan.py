@@ -1,6 +1,7 @@
 """Credentials in texts, with a random forest that removes false alarms.
 
-Any long run of letters, digits and ``+ / _ -`` is a candidate. A forest judges it by its
+Any long run of letters, digits and ``+ / _ -`` is a candidate, and so is any value assigned to a
+credential's name, however short and with its punctuation. A forest judges it by its
 length, how often the kind of character changes, how much of it dictionary words cover, the
 path of its document and the words beside it. The forest learns from labelled findings.
 :func:`plain_cases` labels those that need no judgement, as a start where nobody has labelled
@@ -19,7 +20,14 @@ from rostersync.session import cut_lineage
 
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
 # Names that credentials are commonly assigned to.
-NAMES = r"(?i)(token|secret|passw(or)?d|pwd|api_?key|access_?key|auth|credential|private_?key)[\w\-]*$"
+NAME = r"(?i:token|secret|passw(?:or)?d|pwd|api_?key|access_?key|auth|credential|private_?key)[\w\-]*"
+NAMES = NAME + "$"
+# What assigns a value to such a name, and the value: up to the closing quote, or else to white space.
+ASSIGNS = rf"""(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]*{NAME}["']?[ \t]*[=:][ \t]*["']?"""
+VALUE = r"""(?<=")[^"\r\n]+(?=")|(?<=')[^'\r\n]+(?=')|[^\s"']+(?<![,;.)\]}])"""
+FOUND = f"({ASSIGNS})({VALUE})|({CANDIDATE})"
+# Shorter credentials are masked only where they are assigned, for other words may contain them.
+SHORT = 8
 # A dictionary word stands in at least so many different texts.
 WORD_COUNT = 5
 # Labelled findings of each class that the forest is fitted on, chosen by a hash.
@@ -35,7 +43,7 @@ def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """
     place = F.col(path).cast("string") if path else F.lit(None).cast("string")
     # Two control characters mark where a candidate begins and ends.
-    marked = F.regexp_replace(F.translate(F.coalesce("text", F.lit("")), "\x01\x02", "  "), f"({CANDIDATE})", "\x01$1\x02")
+    marked = F.regexp_replace(F.translate(F.coalesce("text", F.lit("")), "\x01\x02", "  "), FOUND, "$1\x01$2$3\x02")
     parts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce(place, F.lit("")).alias("path"),
                         F.split(marked, "\x01").alias("parts")).where(F.size("parts") > 1)
     each = F.transform(F.sequence(F.lit(1), F.size("parts") - 1), lambda i: F.struct(
@@ -47,7 +55,7 @@ def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 def dictionary(docs: DataFrame) -> DataFrame:
     """(word): lower-case runs of letters outside candidates that at least ``WORD_COUNT`` different texts have."""
-    rest = F.regexp_replace("text", CANDIDATE, " ")
+    rest = F.regexp_replace("text", FOUND, "$1 ")
     words = docs.select("text").distinct().select(
         F.explode(F.array_distinct(F.split(F.lower(rest), r"[^\p{L}]+"))).alias("word"))
     return words.groupBy("word").count().where((F.col("count") >= WORD_COUNT) & (F.length("word") > 2)).select("word")
@@ -81,13 +89,14 @@ def described(found: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def plain_cases(found: DataFrame) -> DataFrame:
-    """``found`` with ``label``: 1 for random values assigned to a credential's name, 0 for numbers and for words.
+    """``found`` with ``label``: 1 for random values assigned to a credential's name, 0 for words, and for numbers and letters elsewhere.
 
     All others are left out.
     """
     random = (F.col("covered") < 0.3) & (F.col("digits") > 0) & (F.col("digits") < 1) & (F.col("variety") >= 8)
-    label = (F.when(random & (F.col("named") > 0) & (F.col("assigned") > 0), 1.0)
-             .when((F.col("digits") == 1) | (F.col("digits") == 0) | (F.col("covered") >= 0.6), 0.0))
+    given = (F.col("named") > 0) & (F.col("assigned") > 0)
+    label = (F.when(random & given, 1.0)
+             .when((F.col("covered") >= 0.6) | ~given & F.col("digits").isin(0.0, 1.0), 0.0))
     return found.withColumn("label", label).where("label is not null")
 
 
@@ -127,13 +136,15 @@ def scan_secrets(docs: DataFrame, path: str | None = None, labelled: DataFrame |
 
 def redact_secrets(docs: DataFrame, path: str | None = None, mark: str = "[secret]") -> DataFrame:
     """All rows of ``docs`` with credentials in ``text`` replaced by ``mark``; ``n_chars``, if there, follows the text."""
-    secrets = scan_secrets(docs, path).where("is_secret").select("text_key", "value").distinct()
+    sign = F.when(F.length("value") < SHORT, F.regexp_extract("before", r"""([\w\-]*["']?[ \t]*[=:][ \t]*["']?)$""", 1)).otherwise("")
+    secrets = scan_secrets(docs, path).where("is_secret").select("text_key", "value", sign.alias("sign")).distinct()
     # Longer values first, for one may contain another.
     by_text = secrets.groupBy(F.col("text_key").alias("__key")).agg(
-        F.array_sort(F.collect_list("value"), lambda a, b: F.length(b) - F.length(a)).alias("__values"))
+        F.array_sort(F.collect_list(F.struct("sign", "value")), lambda a, b: F.length(b["value"]) - F.length(a["value"])).alias("__values"))
     joined = docs.withColumn("__key", F.xxhash64("text")).join(by_text, "__key", "left")
     clean = F.when(F.col("__values").isNull(), F.col("text")).otherwise(
-        F.aggregate("__values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark))))
+        F.aggregate("__values", F.col("text"), lambda text, v: F.replace(
+            text, F.concat(v["sign"], v["value"]), F.concat(v["sign"], F.lit(mark)))))
     out = joined.withColumn("text", clean)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType

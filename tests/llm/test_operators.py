@@ -195,6 +195,17 @@ def test_copied_and_reused_secrets_are_no_words(spark):
     assert [(r.covered, r.is_secret) for r in found if r.value in (copied, reused)] == [(0.0, True)] * 20
 
 
+def test_short_passwords_are_judged_and_masked(spark):
+    rng = random.Random(7)
+    # Made-up credentials, most of them shorter than 16 characters.
+    rows = [f'alpha token = "{rng.getrandbits(160):040x}" beta 1234567812345678 gamma' for _ in range(30)]
+    rows += ['alpha password = "k7$Vq.9z!Xw2" beta', "alpha DB_PWD=t4@Lm!8x$Rz, beta", "alpha app/config/password: 'w3#K z9!pQ5v' beta"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    out = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()}
+    assert [out[i] for i in (30, 31, 32)] == [
+        'alpha password = "[secret]" beta', "alpha DB_PWD=[secret], beta", "alpha app/config/password: '[secret]' beta"]
+
+
 def test_highest_products_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(0, 0.3, (120, 20))
