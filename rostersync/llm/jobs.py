@@ -1,6 +1,6 @@
 """Ready-to-run jobs over a folder of tables: each takes ``(spark, folder)`` and returns its full result.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<table>.parquet``. The
+The folder holds ``documents``, ``labels``, ``pages``, ``conversations`` and ``embeddings`` as ``<table>.parquet``. The
 vocabulary is ``byte_bpe_50k.json`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.llm import bpe, fingerprints, host_trust, packing, secret_scan, shards, simhash_groups, suffix_tree, top_k, toxic_spans
+from rostersync.llm import (bpe, chat_format, collocations, fingerprints, host_trust, packing, rotated_centroids, secret_scan, shards,
+                            simhash_groups, suffix_tree, top_k, toxic_spans)
 from rostersync.session import new_folder
 from rostersync.sources.tables import table_path
 
@@ -90,3 +91,26 @@ def toxicity(spark: SparkSession, source: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others."""
     return top_k.top_k(_table(spark, source, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_clusters(spark: SparkSession, source: str) -> DataFrame:
+    """The cluster of every vector after ten rounds of k-means with eight centroids."""
+    return rotated_centroids.cluster_vectors(_table(spark, source, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, source, "documents"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of what can be read back from formatted conversations: all turns, and the text to learn from."""
+    formatted = chat_format.format_conversations(turns).select(
+        "conv_id", "breach", chat_format.joined(F.col("segments")).alias("formatted"),
+        chat_format.learned_text(F.col("segments")).alias("learned"))
+    said = chat_format.read_turns(F.col("formatted"))
+    line = F.array_join(F.transform(said, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return formatted.select(
+        "conv_id", F.size(said).cast("bigint").alias("n_turns"), F.sha2(line.cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"), F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"), "breach")
