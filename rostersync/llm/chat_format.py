@@ -50,16 +50,20 @@ def _any_of(marks) -> str:
     return "|".join(re.escape(m) for m in marks)
 
 
+def _inside(template: Template, found: str) -> str:
+    """Pattern for ``found`` between a mark's first character and, after any backslashes, its rest."""
+    firsts = "".join(sorted({re.escape(m[0]) for m in template.controls}))
+    return f"(?<=[{firsts}]){found}(?=\\\\*(?:{_any_of(m[1:] for m in template.controls)}))"
+
+
 def escape(text: Column, template: Template) -> Column:
     """The text with one more backslash inside everything that is a mark, or a mark with backslashes inside."""
-    ends = "|".join(f"(?<={re.escape(m[0])})(?=\\\\*{re.escape(m[1:])})" for m in template.controls)
-    return F.regexp_replace(text, ends, r"\\")
+    return F.regexp_replace(text, _inside(template, ""), r"\\")
 
 
 def unescape(text: Column, template: Template) -> Column:
     """What :func:`escape` was given."""
-    ends = "|".join(f"(?<={re.escape(m[0])})\\\\(?=\\\\*{re.escape(m[1:])})" for m in template.controls)
-    return F.regexp_replace(text, ends, "")
+    return F.regexp_replace(text, _inside(template, r"\\"), "")
 
 
 def first_breach(roles: Column, template: Template) -> Column:
@@ -115,18 +119,21 @@ def learned_text(segments: Column, template: Template = Template()) -> Column:
 
 def read_turns(formatted: Column, template: Template = Template()) -> Column:
     """Role and text of each turn, read from the training text alone."""
-    named, says, end = (re.escape(m) for m in template.other)
-    openings = _any_of(opening for opening, _ in template.marks.values())
-    closings = _any_of(closing for _, closing in template.marks.values())
-    turn = f"(?s)({openings}|{named}.*?{says})(.*?)(?:{closings}|{end})"
-    heads = F.regexp_extract_all(formatted, F.lit(turn), F.lit(1))
-    texts = F.regexp_extract_all(formatted, F.lit(turn), F.lit(2))
-
-    def role(head: Column) -> Column:
-        inner = head.substr(F.lit(len(template.other[0]) + 1), F.length(head) - len(template.other[0]) - len(template.other[1]))
-        name = unescape(inner, template)
-        for known, (opening, _) in template.marks.items():
-            name = F.when(head == opening, F.lit(known)).otherwise(name)
-        return name
-
-    return F.zip_with(heads, texts, lambda h, t: F.struct(role(h).alias("role"), unescape(t, template).alias("text")))
+    named, says, end = template.other
+    openings = _any_of([named, *(opening for opening, _ in template.marks.values())])
+    closings = _any_of([end, *(closing for _, closing in template.marks.values())])
+    whole = F.regexp_extract_all(formatted, F.lit(f"(?s)(?:{openings}).*?(?:{closings})"), F.lit(0))
+
+    def between(turn: Column, opening: str, closing: str) -> Column:
+        return unescape(turn.substr(F.lit(len(opening) + 1), F.length(turn) - len(opening) - len(closing)), template)
+
+    def read(turn: Column) -> Column:
+        role = between(F.substring_index(turn, says, 1), named, "")
+        text = unescape(F.substring_index(F.substring_index(turn, says, -1), end, 1), template)
+        for name, (opening, closing) in template.marks.items():
+            known = turn.startswith(opening)
+            role = F.when(known, F.lit(name)).otherwise(role)
+            text = F.when(known, between(turn, opening, closing)).otherwise(text)
+        return F.struct(role.alias("role"), text.alias("text"))
+
+    return F.transform(whole, read)

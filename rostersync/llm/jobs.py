@@ -108,9 +108,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     formatted = chat_format.format_conversations(turns).select(
         "conv_id", "breach", chat_format.joined(F.col("segments")).alias("formatted"),
         chat_format.learned_text(F.col("segments")).alias("learned"))
-    said = chat_format.read_turns(F.col("formatted"))
-    line = F.array_join(F.transform(said, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
-    return formatted.select(
-        "conv_id", F.size(said).cast("bigint").alias("n_turns"), F.sha2(line.cast("binary"), 256).alias("turns_sha256"),
+    said = formatted.withColumn("said", chat_format.read_turns(F.col("formatted")))
+    line = F.array_join(F.transform("said", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return said.select(
+        "conv_id", F.size("said").cast("bigint").alias("n_turns"), F.sha2(line.cast("binary"), 256).alias("turns_sha256"),
         F.length("learned").cast("bigint").alias("loss_chars"), F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"), "breach")
