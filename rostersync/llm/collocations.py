@@ -2,8 +2,8 @@
 
 Each word starts one window of three words, padded where its piece of text ends. Only these longest windows are
 counted. ROLLUP then sums them over shorter and shorter prefixes, which gives the count of every pair, word and
-language: a phrase occurs as often as windows start with it. Texts are counted in passes, each over the windows
-whose first word falls to it, so that a pass needs its share of the disk only.
+language: a phrase occurs as often as windows start with it. Texts are split once and counted in passes, each over
+the windows whose first word falls to it, so that a pass needs its share of the disk only.
 """
 
 from __future__ import annotations
@@ -21,13 +21,20 @@ WORDS = ("w1", "w2", "w3")
 UNKNOWN = "und"
 
 
-def windows(docs: DataFrame) -> DataFrame:
-    """``(lang, w1, w2, w3)`` for each word of the texts; ``''`` where the piece has no further word."""
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    pieces = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.explode(F.split(lowered, BREAKS)).alias("piece"))
-    words = pieces.select("lang", F.filter(F.split("piece", r"[ \t]+"), lambda w: w != "").alias("w"))
-    later = [F.slice("w", k, F.size("w")) for k in (2, 3)]
-    return (words.select("lang", F.inline(F.arrays_zip("w", *later)).alias(*WORDS))
+def split_words(docs: DataFrame) -> DataFrame:
+    """``(lang, words)`` of each piece of text between breaks, A-Z in lower case."""
+    pieces = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.explode(F.split("text", BREAKS)).alias("piece"))
+    # In plain ASCII this is what lower() does, many times faster.
+    lowered = F.when(F.length("piece") == F.octet_length("piece"), F.lower("piece")).otherwise(
+        F.translate("piece", string.ascii_uppercase, string.ascii_lowercase))
+    words = F.filter(F.split(lowered, "[ \t]"), lambda w: w != "")
+    return pieces.select("lang", words.alias("words")).where(F.size("words") > 0)
+
+
+def windows(words: DataFrame) -> DataFrame:
+    """``(lang, w1, w2, w3)`` for each word; ``''`` where the piece has no further word."""
+    later = [F.slice("words", k, F.size("words")) for k in (2, 3)]
+    return (words.select("lang", F.inline(F.arrays_zip("words", *later)).alias(*WORDS))
             .select("lang", "w1", *[F.coalesce(w, F.lit("")).alias(w) for w in WORDS[1:]]))
 
 
@@ -49,8 +56,9 @@ def phrase_counts(docs: DataFrame, least: int = 10, passes: int = 4) -> DataFram
     ``lang``; there may be one for each pass.
     """
     spark = docs.sparkSession
-    folder = new_folder(spark, "phrase-counts")
-    found = windows(docs)
+    folder, split = new_folder(spark, "phrase-counts"), new_folder(spark, "words")
+    split_words(docs).write.parquet(split)
+    found = windows(spark.read.parquet(split))
     with shuffles_removed(spark):
         for k in range(passes):
             share = found.where(F.pmod(F.hash("w1"), F.lit(passes)) == k)
