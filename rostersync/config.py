@@ -29,6 +29,8 @@ GROUP_CLASSES = ("top", "group")
 # Spark conf keys that override the defaults of a job run.
 CONF_AS_OF = "spark.rostersync.asOf"
 CONF_NAMING = "spark.rostersync.naming"
+# Folder of the link store; when set, jobs also read the link tables from there.
+CONF_LINKS = "spark.rostersync.links"
 
 
 @dataclass(frozen=True)

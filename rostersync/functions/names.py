@@ -40,8 +40,8 @@ def login_stem(full_name) -> Column:
 
     Three or more words give word 1 and the first letters of words 2 and 3; two
     words give word 1 and the first and last letters of word 2 (or all of word 2
-    when it is one letter); one word, or fewer than three non-whitespace
-    characters, leaves the trimmed name as it is.
+    when it is one letter); one word gives that word. Text with fewer than two
+    non-whitespace characters stays as trimmed.
     """
     t = display_name(full_name)
     core = F.regexp_replace(t, f"^{_WS}+|{_WS}+$", "")
@@ -54,10 +54,10 @@ def login_stem(full_name) -> Column:
     two = F.when(F.length(w2) == 1, F.concat(w1, w2)).otherwise(
         F.concat(w1, F.substring(w2, 1, 1), F.substring(w2, -1, 1)))
     return (F.when(t.isNull(), F.lit(None).cast("string"))
-            .when(letters < 3, t)
+            .when(letters < 2, t)
             .when(n_words >= 3, F.concat(w1, F.substring(w2, 1, 1), F.substring(w3, 1, 1)))
             .when(n_words == 2, two)
-            .otherwise(t))
+            .otherwise(w1))
 
 
 def name_key(full_name) -> Column:
@@ -80,10 +80,10 @@ def strip_trailing_digits(value) -> Column:
     return F.regexp_replace(_col(value), r"[0-9]+\z", "")
 
 
-def trailing_ordinal(value) -> Column:
-    """The number ending a login (``IvanovIP3`` gives 3); 1 when there is none."""
+def trailing_ordinal(value, kind: str = "bigint") -> Column:
+    """The number ending a login (``IvanovIP3`` gives 3); 1 when there is none, NULL when ``kind`` can't hold it."""
     digits = F.regexp_extract(_col(value), r"([0-9]+)\z", 1)
-    return F.when(digits == "", F.lit(1).cast("bigint")).otherwise(digits.try_cast("bigint"))
+    return F.when(digits == "", F.lit(1).cast(kind)).otherwise(digits.try_cast(kind))
 
 
 def numbered(stem, ordinal) -> Column:

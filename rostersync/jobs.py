@@ -10,17 +10,24 @@ audit files, whole runs) write under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+import zlib
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.config import config_from_spark
+from rostersync.config import CONF_LINKS, config_from_spark
+from rostersync.functions import ldif as lf
 from rostersync.operators import directory, hr
+from rostersync.plans import accounts, forecast, history
 from rostersync.plans import groups as gp
 from rostersync.plans import sync as sp
 from rostersync.plans import users as up
 from rostersync.plans.context import RunContext
-from rostersync.session import cut_lineage, new_folder
-from rostersync.sources import sinks
+from rostersync.session import cut_lineage, new_folder, work_root
+from rostersync.sources import ldif, sinks
+from rostersync.sources.links import LinkStore, all_links, as_links
 from rostersync.sources.tables import Inputs, table_path
 from rostersync.sources.tables import load_directory_export as _load_directory
 from rostersync.sources.tables import load_hr_export as _load_hr
@@ -36,6 +43,22 @@ def _view(spark: SparkSession, source: str, *attrs: str) -> tuple[RunContext, Da
     return c, directory.entry_table(c.inputs.dir_entries, attrs)
 
 
+def link_store(spark: SparkSession, source: str) -> LinkStore:
+    """Where jobs append links: the folder that ``spark.rostersync.links`` names, else one for each export folder."""
+    folder = spark.conf.get(CONF_LINKS, None)
+    return LinkStore(spark, folder or f"{work_root(spark)}/links-{zlib.crc32(source.rstrip('/').encode()):08x}")
+
+
+def _append_links(c: RunContext, source: str, *links: DataFrame) -> None:
+    store = link_store(c.spark, source)
+    if not store.parts():
+        store.append(all_links(c.inputs))
+    fresh = links[0]
+    for more in links[1:]:
+        fresh = fresh.unionByName(more)
+    store.append(fresh)
+
+
 # ---------------------------------------------------------------- sources
 def load_hr_export(spark: SparkSession, source: str) -> DataFrame:
     """Rows read and distinct rows per HR table; a schema mismatch fails the job."""
@@ -303,7 +326,9 @@ def audit_lines(spark: SparkSession, source: str) -> DataFrame:
     c, admitted = _admitted(spark, source)
     lines = cut_lineage(up.audit_lines(admitted, c.cfg))
     written = sinks.append_audit_lines(lines, sinks.audit_folder(spark))
-    return lines.join(written, ["month", "line"], "left_semi").select("dn", "month", "line")
+    kept = written.select("month", F.col("line").alias("__kept"))
+    here = lines.withColumn("__kept", sinks.one_line("line"))
+    return here.join(kept, ["month", "__kept"], "left_semi").select("dn", "month", "line")
 
 
 def write_audit_csv(spark: SparkSession, source: str) -> DataFrame:
@@ -313,9 +338,11 @@ def write_audit_csv(spark: SparkSession, source: str) -> DataFrame:
 
 
 def person_links_to_append(spark: SparkSession, source: str) -> DataFrame:
-    """Links of new accounts, written as parts to add to ``person_san``."""
+    """Links of new accounts, appended to the link store; a link that is there already is not added again."""
     c, admitted = _admitted(spark, source)
-    return sinks.write_step(up.person_links_to_append(admitted, c.inputs.person_san), new_folder(spark, "person-links"))
+    links = cut_lineage(up.person_links_to_append(admitted, c.inputs.person_san))
+    _append_links(c, source, as_links(links, "person"))
+    return links
 
 
 def provision_users(spark: SparkSession, source: str) -> DataFrame:
@@ -354,9 +381,27 @@ def new_group_entries(spark: SparkSession, source: str) -> DataFrame:
 
 
 def group_links_to_append(spark: SparkSession, source: str) -> DataFrame:
-    """Links of new groups, written by kind as parts to add to ``department_san`` and ``post_san``."""
-    links = gp.group_links_to_append(_ctx(spark, source).planned_groups)
-    return sinks.write_step(links, new_folder(spark, "group-links"), ["kind"]).select("kind", "san", "unit_id")
+    """Links of new groups, appended to the link store; a link that is there already is not added again."""
+    c = _ctx(spark, source)
+    links = cut_lineage(gp.group_links_to_append(c.planned_groups))
+    _append_links(c, source, links.withColumnRenamed("unit_id", "source_id"))
+    return links
+
+
+def commit_links(spark: SparkSession, source: str) -> DataFrame:
+    """Append a run's links to the three link tables as one version, and read back what the next run sees.
+
+    The append is stopped once before it takes effect and repeated once when it is done; neither shows in the result.
+    """
+    c, admitted = _admitted(spark, source)
+    store = LinkStore(spark, new_folder(spark, "links"))
+    store.append(all_links(c.inputs))
+    fresh = cut_lineage(as_links(up.person_links_to_append(admitted, c.inputs.person_san), "person").unionByName(
+        gp.group_links_to_append(c.planned_groups).withColumnRenamed("unit_id", "source_id")))
+    store.stage(fresh)
+    store.append(fresh)
+    store.append(fresh)
+    return store.read()
 
 
 def missing_link_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -399,6 +444,47 @@ def reconcile_groups(spark: SparkSession, source: str) -> DataFrame:
     return sp.reconcile_groups(_ctx(spark, source))
 
 
+def membership_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Who enters or leaves which group on each of the next 90 days."""
+    c = _ctx(spark, source)
+    return forecast.membership_forecast(c.inputs, c.cfg, c.groups, c.users)
+
+
+def members_outside_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    """Members of managed groups that no run can add again once they are removed."""
+    c = _ctx(spark, source)
+    members = directory.current_group_members(c.inputs.dir_entries, c.entries, c.cfg)
+    return directory.members_outside_snapshot(c.inputs.dir_entries, members, c.entries, c.cfg)
+
+
+# ---------------------------------------------------------------- accounts
+def _staff(c: RunContext) -> DataFrame:
+    return accounts.current_staff_accounts(c.users, c.inputs.person_san, c.inputs.employees, c.cfg.as_of)
+
+
+def activate_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Disabled accounts of current staff and their flags once activated; the edits are written as changes."""
+    c = _ctx(spark, source)
+    planned = cut_lineage(accounts.activations(_staff(c), c.entries))
+    sinks.write_step(accounts.activation_changes(planned, c.entries), new_folder(spark, "activations"))
+    return planned
+
+
+def plan_mailboxes(spark: SparkSession, source: str) -> DataFrame:
+    """An unused address for every account of current staff that has none."""
+    c = _ctx(spark, source)
+    return accounts.planned_mailboxes(_staff(c), c.inputs.dir_entries, c.cfg.principal_suffix)
+
+
+def relink_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Whose the accounts without a person link are; links of those that are certain are appended."""
+    c = _ctx(spark, source)
+    lost = unlinked_sync_accounts(spark, source).join(c.users.select("distinguished_name", "display_name"), "distinguished_name")
+    found = cut_lineage(accounts.relinked_accounts(lost, c.inputs.persons, c.inputs.person_san))
+    _append_links(c, source, as_links(found.where(F.col("person_id").isNotNull()), "person"))
+    return found
+
+
 # ---------------------------------------------------------------- streams
 def stream_eligible_persons(spark: SparkSession, source: str) -> DataFrame:
     """Eligible persons maintained while employment rows arrive as a file stream."""
@@ -465,3 +551,28 @@ def sync_until_stable(spark: SparkSession, source: str) -> DataFrame:
     """Repeat runs until one creates and edits nothing; one row per run and output."""
     cfg = config_from_spark(spark)
     return sp.sync_until_stable(spark, Inputs(spark, source), cfg, new_folder(spark, "runs"))
+
+
+def directory_edit_log(spark: SparkSession, source: str, runs: int = 3) -> DataFrame:
+    """What each of several monthly runs changes in the directory, as ``(run, dn, attr, op, val)``.
+
+    Only edits are written. Each run starts from the directory and the links that the one before left.
+    """
+    c = _ctx(spark, source)
+    log = history.EditLog(spark, new_folder(spark, "edit-log"), c.inputs.dir_entries)
+    first = c.cfg.as_of
+    for month in range(runs):
+        years, months = divmod(first.month - 1 + month, 12)
+        cfg = replace(c.cfg, as_of=dt.date(first.year + years, months + 1, min(first.day, 28)) if month else first)
+        c = history.logged_run(RunContext(c.inputs, cfg), log)
+    return log.edits().select("run", "dn", "attr", "op", "val")
+
+
+def write_ldif_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Everything a run creates or edits as LDIF records, written to files in an order in which they can be applied."""
+    c, admitted = _admitted(spark, source)
+    p = c.planned_groups
+    new_rows = up.user_entries(admitted, c.cfg).unionByName(gp.new_group_entries(p["dept"].unionByName(p["post"])))
+    records = cut_lineage(lf.change_records(new_rows, c.changes))
+    ldif.write_records(records, [F.col("dn"), F.col("attr").asc_nulls_first(), F.col("op").desc(), F.col("val")], new_folder(spark, "ldif-changes"))
+    return records.select("dn", "changetype", "record")

@@ -228,3 +228,16 @@ def flatten_entries(dir_entries: DataFrame, entries: DataFrame) -> DataFrame:
         F.coalesce(F.col("classes"), F.array().cast("array<string>")).alias("classes"),
         *[_blank(a).alias(a) for a in ("cn", "name", "samaccountname", "displayname", "description")],
         "n_values")
+
+
+def members_outside_snapshot(dir_entries: DataFrame, members: DataFrame, entries: DataFrame, cfg: SyncConfig) -> DataFrame:
+    """Those ``(dn, member)`` whose member is an entry that no top-level OU contains.
+
+    The user snapshot doesn't cover them, so a run that removes such a member can't add it again.
+    """
+    known = distinct_dns(dir_entries).select(F.lower("dn").alias("key")).distinct()
+    real = members.withColumn("key", F.lower("member")).join(known, "key", "left_semi")
+    tops = top_level_ous(entries, cfg).select(F.lower("dn").alias("base")).distinct()
+    inside = (real.select("member").distinct().select("member", F.explode(dnf.under_key("member")).alias("base"))
+              .join(tops, "base", "left_semi").select("member").distinct())
+    return real.join(inside, "member", "left_anti").select("dn", "member")

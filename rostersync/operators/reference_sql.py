@@ -39,11 +39,11 @@ def stem_sql(e: str) -> str:
     core = f"regexp_replace({t}, '^{WS}+|{WS}+$', '', 'g')"
     words = f"(CASE WHEN {core} = '' THEN []::VARCHAR[] ELSE regexp_split_to_array({core}, '{WS}+') END)"
     letters = f"length(regexp_replace({t}, '{WS}', '', 'g'))"
-    return (f"CASE WHEN {t} IS NULL THEN NULL WHEN {letters} < 3 THEN {t} "
+    return (f"CASE WHEN {t} IS NULL THEN NULL WHEN {letters} < 2 THEN {t} "
             f"WHEN len({words}) >= 3 THEN {words}[1] || left({words}[2], 1) || left({words}[3], 1) "
             f"WHEN len({words}) = 2 THEN CASE WHEN length({words}[2]) = 1 THEN {words}[1] || {words}[2] "
             f"ELSE {words}[1] || left({words}[2], 1) || right({words}[2], 1) END "
-            f"ELSE {t} END")
+            f"ELSE {words}[1] END")
 
 
 def name_key_sql(e: str) -> str:
@@ -318,3 +318,35 @@ SELECT DISTINCT ps.person_id, u.san, u.distinguished_name
 FROM person_san ps JOIN ad_users u ON u.san = ps.san
 WHERE ps.person_id NOT IN (SELECT person_id FROM employees WHERE {ACTIVE})
 """)
+
+MEMBERS_OUTSIDE_SNAPSHOT = f"""
+WITH {ENTRY_CTES.strip()},
+cur AS ({CURRENT_GROUP_MEMBERS.split(ENTRY_CTES.strip(), 1)[1].strip()})
+SELECT dn, member FROM cur
+WHERE lower(member) IN (SELECT lower(dn) FROM de)
+  AND NOT EXISTS (SELECT 1 FROM top_ou o WHERE lower(cur.member) = lower(o.dn) OR ends_with(lower(cur.member), ',' || lower(o.dn)))
+"""
+
+ACTIVATE_ACCOUNTS = with_entries(f"""
+SELECT distinguished_name, san, flags AS flags_before, flags - 2 AS flags_after
+FROM (SELECT u.distinguished_name, u.san,
+             CASE WHEN regexp_matches(e.useraccountcontrol, '^[0-9]+$') THEN TRY_CAST(e.useraccountcontrol AS BIGINT) END AS flags
+      FROM ad_users u JOIN ent e ON e.dn = u.distinguished_name
+      WHERE u.san IN (SELECT san FROM person_san WHERE person_id IN (SELECT person_id FROM employees WHERE {ACTIVE})))
+WHERE flags & 2 = 2
+""")
+
+RELINK_ACCOUNTS = with_entries("""
+, lost AS (
+  SELECT distinguished_name, san, CASE WHEN san <> '' THEN lower(trim(display_name, ' ')) ELSE '' END AS k FROM ad_users
+  WHERE ends_with(lower(distinguished_name), ',ou=syncusers,dc=example,dc=org') AND san NOT IN (SELECT san FROM person_san)),
+pairs AS (
+  SELECT DISTINCT l.distinguished_name, p.id FROM lost l JOIN persons p ON lower(trim(p.description, ' ')) = l.k
+  WHERE l.k <> '' AND p.id NOT IN (SELECT person_id FROM person_san)),
+n AS (SELECT distinguished_name, count(*) AS candidates, min(id) AS id FROM pairs GROUP BY 1),
+m AS (SELECT id, count(*) AS accounts FROM pairs GROUP BY 1)
+SELECT distinguished_name, san, coalesce(candidates, 0) AS candidates,
+       CASE WHEN candidates IS NULL THEN 'no_person' WHEN candidates = 1 AND accounts = 1 THEN 'linked' ELSE 'ambiguous' END AS outcome,
+       CASE WHEN candidates = 1 AND accounts = 1 THEN id END AS person_id
+FROM lost LEFT JOIN n USING (distinguished_name) LEFT JOIN m USING (id)
+""").replace("\n\n, lost", ",\nlost")

@@ -7,11 +7,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostersync.config import SyncConfig, config_from_spark
+from rostersync.config import CONF_LINKS, SyncConfig, config_from_spark
 from rostersync.operators import directory
 from rostersync.plans import groups as gp
 from rostersync.plans import users as up
 from rostersync.session import cut_lineage
+from rostersync.sources.links import TABLES, LinkStore
 from rostersync.sources.tables import Inputs
 
 Keep = Callable[[str, DataFrame], DataFrame]
@@ -40,7 +41,12 @@ class RunContext:
 
     @classmethod
     def open(cls, spark: SparkSession, source: str, cfg: SyncConfig | None = None) -> "RunContext":
-        return cls(Inputs(spark, source), cfg or config_from_spark(spark))
+        inputs = Inputs(spark, source)
+        folder = spark.conf.get(CONF_LINKS, None)
+        store = LinkStore(spark, folder) if folder else None
+        if store and store.parts():
+            inputs = inputs.replace(**{table: store.table(kind) for kind, (table, _) in TABLES.items()})
+        return cls(inputs, cfg or config_from_spark(spark))
 
     @property
     def spark(self) -> SparkSession:

@@ -47,7 +47,7 @@ def unit_specs(cfg: SyncConfig) -> tuple[UnitSpec, UnitSpec]:
     return dept, post
 
 
-def _unit_links(inp: Inputs, spec: UnitSpec) -> DataFrame:
+def unit_links(inp: Inputs, spec: UnitSpec) -> DataFrame:
     """``(group_san, unit_id, unit_label)`` of links that name an existing unit."""
     links = getattr(inp, spec.links).select(F.col("san").alias("group_san"),
                                             F.col(spec.link_key).alias("unit_id"))
@@ -60,7 +60,7 @@ def linked_groups(inp: Inputs, cfg: SyncConfig, groups: DataFrame) -> DataFrame:
     """Each snapshot group joined by exact login to its linked unit and the unit's label."""
     parts = []
     for spec in unit_specs(cfg):
-        joined = groups.join(_unit_links(inp, spec), groups["san"] == F.col("group_san"))
+        joined = groups.join(unit_links(inp, spec), groups["san"] == F.col("group_san"))
         parts.append(joined.select("dn", F.lit(spec.kind).alias("kind"), "unit_id", "gname",
                                    "unit_label"))
     return parts[0].unionByName(parts[1])
@@ -175,7 +175,7 @@ def missing_link_groups(inp: Inputs, cfg: SyncConfig, groups: DataFrame) -> Data
 
 def _staff_logins(inp: Inputs, spec: UnitSpec, as_of) -> DataFrame:
     """Distinct ``(group_san, unit_id, person_id, login)`` of active staff of linked units."""
-    links = _unit_links(inp, spec).select("group_san", "unit_id")
+    links = unit_links(inp, spec).select("group_san", "unit_id")
     active = hr.active_employments(inp.employees, as_of).select(
         F.col(spec.employee_col).alias("unit_id"), "person_id")
     # Reduce to distinct unit and person before the person-keyed shuffle: job

@@ -52,7 +52,7 @@ plan AS (
          {trimmed('description')} || {suffix_sql('name_count')} AS cn,
          {stem_sql('description')} || {suffix_sql('login_count')} AS san
   FROM counts),
-cand AS (SELECT *, 'CN=' || {escape_sql('cn')} || ',{USER_OU}' AS dn FROM plan),
+cand AS (SELECT DISTINCT *, 'CN=' || {escape_sql('cn')} || ',{USER_OU}' AS dn FROM plan),
 checked AS (
   SELECT *, CASE WHEN display_name IS NULL OR display_name = '' THEN 'null_name'
                  WHEN lower(dn) IN (SELECT lower(dn) FROM dir_entries WHERE dn IS NOT NULL) THEN 'dn_exists'
@@ -61,7 +61,7 @@ checked AS (
   FROM cand),
 admit AS (
   SELECT c.*, coalesce(c.pre, CASE WHEN EXISTS (
-             SELECT 1 FROM checked o WHERE o.pre IS NULL AND o.id < c.id
+             SELECT 1 FROM checked o WHERE o.pre IS NULL AND (o.id < c.id OR (o.id = c.id AND o.display_name < c.display_name))
                AND (lower(o.san) = lower(c.san) OR lower(o.dn) = lower(c.dn)))
            THEN 'duplicate_in_batch' ELSE 'accepted' END) AS outcome
   FROM checked c),
@@ -122,12 +122,12 @@ people AS (SELECT id, {trimmed('description')} AS display_name, {surname_sql('de
 taken_login AS (
   SELECT lower(regexp_replace(val, '[0-9]+$', '')) AS k,
          max(CASE WHEN regexp_matches(val, '[0-9]+$')
-                  THEN TRY_CAST(regexp_extract(val, '([0-9]+)$', 1) AS BIGINT) ELSE 1 END) AS mx
+                  THEN TRY_CAST(regexp_extract(val, '([0-9]+)$', 1) AS DECIMAL(37,0)) ELSE 1 END) AS mx
   FROM dir_entries WHERE attr = 'samaccountname' GROUP BY 1),
 taken_cn AS (
   SELECT lower(regexp_replace(d.val, '[0-9]+$', '')) AS k,
          max(CASE WHEN regexp_matches(d.val, '[0-9]+$')
-                  THEN TRY_CAST(regexp_extract(d.val, '([0-9]+)$', 1) AS BIGINT) ELSE 1 END) AS mx
+                  THEN TRY_CAST(regexp_extract(d.val, '([0-9]+)$', 1) AS DECIMAL(37,0)) ELSE 1 END) AS mx
   FROM dir_entries d WHERE d.attr = 'cn' AND d.dn IN (SELECT dn FROM ent WHERE is_user) GROUP BY 1),
 s AS (SELECT p.*, coalesce(t.mx, 0) + row_number() OVER (PARTITION BY lower(p.stem) ORDER BY p.id) AS ord
       FROM people p LEFT JOIN taken_login t ON t.k = lower(p.stem)),
@@ -307,7 +307,8 @@ SELECT DISTINCT l.person_id, l.san, u.distinguished_name, u.display_name,
 FROM (SELECT DISTINCT san, person_id FROM person_san) l
 JOIN ad_users u ON u.san = l.san
 JOIN persons p ON p.id = l.person_id
-WHERE {trimmed('p.description')} <> '' AND u.display_name <> {trimmed('p.description')}
+WHERE {trimmed('p.description')} <> ''
+  AND u.display_name NOT IN (SELECT {trimmed('q.description')} FROM persons q WHERE q.id = l.person_id AND {trimmed('q.description')} <> '')
 """
 
 SECOND_LOGINS = f"""
@@ -325,3 +326,41 @@ SELECT kind, label_key, count(*) AS units FROM (
   SELECT DISTINCT 'post', id, lower(replace(description, ' ', '')) FROM posts WHERE description IS NOT NULL)
 GROUP BY kind, label_key HAVING count(*) >= 2
 """
+
+
+def staffed_pairs_sql(employees: str) -> str:
+    """Group DN, member, and the dates of each employment in ``employees`` that puts the member into the group."""
+    one = """
+SELECT g.dn, u.distinguished_name AS member, e.recept_date, e.leave_date
+FROM {links} l JOIN {units} x ON x.id = l.{key} JOIN {employees} e ON e.{col} = x.id
+JOIN ad_groups g ON g.san = l.san AND ends_with(lower(g.dn), lower('{ou}'))
+JOIN person_san ps ON ps.person_id = e.person_id JOIN ad_users u ON u.san = ps.san"""
+    return (one.format(links="department_san", units="departments", key="department_id", col="current_department_id", ou=DEPT_OU, employees=employees)
+            + "\nUNION\n" + one.format(links="post_san", units="posts", key="post_id", col="current_post_id", ou=POST_OU, employees=employees))
+
+
+MEMBERSHIP_FORECAST = f"""
+WITH {ENTRY_CTES.strip()},
+terms AS ({staffed_pairs_sql('employees')}),
+days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2025-09-01', DATE '2025-11-30', INTERVAL 1 DAY) t(d)),
+held AS (SELECT DISTINCT dn, member, day FROM terms JOIN days ON leave_date IS NULL OR (recept_date <= day AND day <= leave_date))
+SELECT coalesce(a.dn, b.dn) AS dn, coalesce(a.member, b.member) AS member, coalesce(a.day, b.day) AS day,
+       CASE WHEN b.dn IS NULL THEN 'add' ELSE 'delete' END AS op
+FROM (SELECT * FROM held WHERE day > DATE '2025-09-01') a
+FULL JOIN (SELECT dn, member, CAST(day + 1 AS DATE) AS day FROM held WHERE day < DATE '2025-11-30') b
+  ON a.dn = b.dn AND a.member = b.member AND a.day = b.day
+WHERE a.dn IS NULL OR b.dn IS NULL
+"""
+
+COMMIT_LINKS = f"""
+WITH {RUN_CTES.strip()},
+old AS (
+  SELECT 'person' AS kind, san, person_id AS source_id FROM person_san
+  UNION SELECT 'dept', san, department_id FROM department_san UNION SELECT 'post', san, post_id FROM post_san),
+new AS (
+  SELECT 'person' AS kind, san, id AS source_id FROM acc WHERE id NOT IN (SELECT person_id FROM person_san)
+  UNION SELECT 'dept', san, id FROM dept_groups WHERE outcome = 'accepted'
+  UNION SELECT 'post', san, id FROM post_groups WHERE outcome = 'accepted')
+SELECT *, CAST(0 AS INTEGER) AS version FROM old
+UNION ALL SELECT *, 1 FROM (SELECT * FROM new EXCEPT SELECT * FROM old)
+"""

@@ -66,7 +66,11 @@ def plan_new_users(named: DataFrame, users: DataFrame) -> DataFrame:
         F.concat(names.login_stem("description"), names.collision_suffix("login_count")).alias("san"))
 
 
-def _numbered(people: DataFrame, base: str, taken: DataFrame, out: str) -> DataFrame:
+# Holds any number a login may end in, and the next ones. Longer numbers can't clash with those given here.
+ORDINAL = "decimal(37,0)"
+
+
+def numbered(people: DataFrame, base: str, taken: DataFrame, out: str, order: str = "id") -> DataFrame:
     """Number ``base``, without its trailing digits, after the highest ordinal already taken.
 
     Digits at the end would be read as a number given earlier, so ``Lee2`` counts as a ``Lee``. A
@@ -74,17 +78,17 @@ def _numbered(people: DataFrame, base: str, taken: DataFrame, out: str) -> DataF
     """
     bare = names.strip_trailing_digits(base)
     people = people.withColumn("__b", F.when(bare == "", F.concat(F.col(base), F.lit("_"))).otherwise(bare))
-    ranked = positions_within(people.withColumn("__k", F.lower("__b")), ["__k"], [F.col("id").asc()], "__r")
+    ranked = positions_within(people.withColumn("__k", F.lower("__b")), ["__k"], [F.col(order).asc()], "__r")
     maxes = taken.groupBy("__k").agg(F.max("__ord").alias("__max"))
     joined = ranked.join(maxes, "__k", "left")
     ordinal = F.coalesce(F.col("__max"), F.lit(0)) + F.col("__r")
     return joined.withColumn(out, names.numbered("__b", ordinal)).drop("__k", "__r", "__max", "__b")
 
 
-def _taken(values: DataFrame) -> DataFrame:
+def taken_ordinals(values: DataFrame) -> DataFrame:
     """Existing values as (lower-cased value without trailing digits, ordinal)."""
     return values.select(F.lower(names.strip_trailing_digits("v")).alias("__k"),
-                         names.trailing_ordinal("v").alias("__ord"))
+                         names.trailing_ordinal("v", ORDINAL).alias("__ord"))
 
 
 def plan_new_users_unique(named: DataFrame, dir_entries: DataFrame, entries: DataFrame) -> DataFrame:
@@ -96,12 +100,12 @@ def plan_new_users_unique(named: DataFrame, dir_entries: DataFrame, entries: Dat
     first = (named.where(names.display_name("description") != "")
              .groupBy("id").agg(F.min("description").alias("description")))
     people = first.select("id", *name_columns(), names.login_stem("description").alias("stem"))
-    logins = _taken(dir_entries.where(F.col("attr") == "samaccountname").select(F.col("val").alias("v")))
+    logins = taken_ordinals(dir_entries.where(F.col("attr") == "samaccountname").select(F.col("val").alias("v")))
     user_dns = entries.where(has_class("user")).select("dn")
-    cns = _taken(dir_entries.where(F.col("attr") == "cn").join(user_dns, "dn", "left_semi")
+    cns = taken_ordinals(dir_entries.where(F.col("attr") == "cn").join(user_dns, "dn", "left_semi")
                  .select(F.col("val").alias("v")))
-    with_san = _numbered(people, "stem", logins, "san")
-    with_cn = _numbered(with_san, "display_name", cns, "cn")
+    with_san = numbered(people, "stem", logins, "san")
+    with_cn = numbered(with_san, "display_name", cns, "cn")
     return with_cn.select("id", "display_name", "sn", "given_name", "cn", "san")
 
 
@@ -111,7 +115,8 @@ def admit_new_users(plan: DataFrame, dir_entries: DataFrame, cfg: SyncConfig,
     login_exists, duplicate_in_batch.
 
     A duplicate is a row that passed the first three checks while another
-    passing row with a smaller id has the same login or DN, ignoring case. The
+    passing row with a smaller id, or the same id and a smaller name, has the
+    same login or DN, ignoring case. Repeated planned rows count once. The
     result keeps the planned columns for the steps that create the account.
     The checked candidates are read three times (rows and two minimums), so
     they are materialised once through ``keep`` (default: a checkpoint).
@@ -120,7 +125,7 @@ def admit_new_users(plan: DataFrame, dir_entries: DataFrame, cfg: SyncConfig,
                 .select(F.lower("dn").alias("__dk")).distinct().withColumn("__dn_hit", F.lit(True)))
     known_login = (dir_entries.where(F.col("attr") == "samaccountname")
                    .select(F.lower("val").alias("__sk")).distinct().withColumn("__login_hit", F.lit(True)))
-    x = (plan.withColumn("dn", dnf.make_dn("cn", cfg.user_ou))
+    x = (plan.distinct().withColumn("dn", dnf.make_dn("cn", cfg.user_ou))
          .withColumn("__dk", F.lower("dn")).withColumn("__sk", F.lower("san"))
          .join(known_dn, "__dk", "left").join(known_login, "__sk", "left"))
     first_checks = (F.when(F.col("display_name").isNull() | (F.col("display_name") == ""), F.lit("null_name"))
@@ -129,10 +134,11 @@ def admit_new_users(plan: DataFrame, dir_entries: DataFrame, cfg: SyncConfig,
     x = x.withColumn("__pre", first_checks)
     x = keep("candidates", x) if keep else cut_lineage(x)
     passing = x.where(F.col("__pre").isNull())
-    min_by_login = passing.groupBy("__sk").agg(F.min("id").alias("__first_sk"))
-    min_by_dn = passing.groupBy("__dk").agg(F.min("id").alias("__first_dk"))
+    row = F.struct("id", "display_name")
+    min_by_login = passing.groupBy("__sk").agg(F.min(row).alias("__first_sk"))
+    min_by_dn = passing.groupBy("__dk").agg(F.min(row).alias("__first_dk"))
     x = x.join(min_by_login, "__sk", "left").join(min_by_dn, "__dk", "left")
-    dup = (F.col("id") > F.col("__first_sk")) | (F.col("id") > F.col("__first_dk"))
+    dup = (row > F.col("__first_sk")) | (row > F.col("__first_dk"))
     outcome = F.coalesce(F.col("__pre"), F.when(dup, F.lit("duplicate_in_batch")), F.lit("accepted"))
     return x.select(*plan.columns, "dn", outcome.alias("outcome"))
 
@@ -215,15 +221,16 @@ def pending_renames(person_san: DataFrame, persons: DataFrame, users: DataFrame)
 
     Runs create accounts but never rename them, so a changed surname stays on
     the account until someone acts on this list. Blank or missing HR names are
-    left out; names compare exactly, case included.
+    left out; names compare exactly, case included. A person listed with
+    several names is reported only if the account has none of them.
     """
     links = person_san.select("san", "person_id").distinct()
     hr_names = (persons.select(F.col("id").alias("person_id"),
                                names.display_name("description").alias("hr_display_name"))
                 .where(F.col("hr_display_name") != "").distinct())
     accounts = users.select("san", "distinguished_name", "display_name")
-    return (links.join(accounts, "san").join(hr_names, "person_id")
-            .where(F.col("display_name") != F.col("hr_display_name"))
+    fits = hr_names.withColumnRenamed("hr_display_name", "display_name")
+    return (links.join(accounts, "san").join(fits, ["person_id", "display_name"], "left_anti").join(hr_names, "person_id")
             .select("person_id", "san", "distinguished_name", "display_name", "hr_display_name"))
 
 

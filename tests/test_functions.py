@@ -23,7 +23,9 @@ NAME_CASES = [
     ("", "", "", ""),
     (None, None, None, None),
     ("Orlova\tAnna", "Orlova\tAnna", "Orlova\tAnna", "OrlovaAa"),
-    ("A B", "A", "B", "A B"),
+    ("A B", "A", "B", "AB"),
+    ("Kim\t", "Kim\t", "Kim\t", "Kim"),
+    ("A\t", "A\t", "A\t", "A\t"),
 ]
 
 
