@@ -11,19 +11,26 @@ The thresholds are plain counts, so the tree grows with the training texts. It i
 tables of word runs, each known by a 64-bit hash. The log probability of a text is a sum over
 its runs of 1 to ``DEPTH`` + 1 words: a run adds what its last word gains after the words
 before it, and what is given to shorter states after it. One join thus scores all texts.
+
+Most runs occur once and tell nothing. Runs are counted length by length, and only those whose two parts of one
+word less occur again go on. A bit filter of fixed size knows these parts; once it fills up, more runs go on than
+need to, but no result changes. Likewise, the values of the most frequent runs go to the tasks that read the texts,
+as many as fit a fixed size, and only rarer runs are looked up by the join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from hashlib import blake2b
+from collections.abc import Callable, Iterator
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostersync.session import cut_lineage
+from rostersync.llm.disk import Scratch, shuffles_removed
 
 DEPTH = 3
 # A next word is kept with a context if it follows it at least so often.
@@ -32,50 +39,81 @@ LEAST_PAIR = 2
 LEAST_GAIN = 2.0
 # Taken off each count of a next word and given to the shorter state.
 DISCOUNT = 0.6
-# Words whose hashes a task remembers, and tokens read at once.
-REMEMBERED, TOKENS = 400_000, 1 << 20
-
-END = b""  # the end of a text, among the words; also what stands before its first word
-
-
-def words_of(text: bytes | None) -> list[bytes]:
-    """Words between ASCII white space, A-Z lower-cased."""
-    return (text or b"").lower().split()
-
+# Bytes of text read at once.
+BLOCK = 1 << 22
+# Bits of a filter of runs, in words of 64; and runs whose values each task gets. 16 MB and 24 MB.
+FILTER_WORDS, FREQUENT = 1 << 21, 1 << 20
+# Rare runs are looked up in so many shares, one after another, to need less disk at once.
+SHARES = 2
 
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
-        return number
+END_HASH = np.int64(-1)  # the end of a text, among the words; also what stands before its first word
 
 
-END_HASH = _Hashes()[END]
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ x >> np.uint64(32)
+
+
+# A number for each byte, the same for A-Z and a-z, and 0 for white space.
+LETTERS = _mixed(np.frombuffer(bytes(range(1, 256)).lower().rjust(256, b"\0"), np.uint8).astype(np.uint64) + np.uint64(1 << 40))
+LETTERS[[32, *range(9, 14)]] = 0
+BASE = 0x9E3779B97F4A7C15
+
+
+@cache
+def _powers(base: int, size: int) -> np.ndarray:
+    out = np.full(size, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+def _word_hashes(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the texts in ``data`` begins, and its hash. ``begins`` has the first place of each text."""
+    fresh = np.zeros(len(data) + 1, bool)
+    fresh[begins] = True
+    places, hashes, low = [], [], 0
+    while low < len(data):
+        high = min(low + BLOCK, len(data))
+        while high < len(data) and LETTERS[data[high]] and not fresh[high]:  # not within a word
+            high += 1
+        letters = LETTERS[data[low:high]]
+        solid = letters != 0
+        first = solid.copy()
+        first[1:] &= ~solid[:-1] | fresh[low + 1:high]
+        at = np.flatnonzero(first)
+        if len(at):
+            size = 1 << int(high - low - 1).bit_length()
+            # Each letter counts by its place in the word: the power at its place less that of the word's first.
+            sums = np.add.reduceat(letters * _powers(BASE, size)[:high - low], at) * _powers(pow(BASE, -1, 1 << 64), size)[at]
+            places.append(at + low)
+            hashes.append(_mixed(sums).view(np.int64))
+        low = high
+    return (np.concatenate(places), np.concatenate(hashes)) if places else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
 def _joined(run: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Hashes of runs with one more word."""
-    x = (run.view(np.uint64) ^ run.view(np.uint64) >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)
-    x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    return (x ^ x >> np.uint64(32)).view(np.int64)
+    x = (run.view(np.uint64) ^ run.view(np.uint64) >> np.uint64(32)) * np.uint64(BASE) + word.view(np.uint64)
+    return _mixed(x).view(np.int64)
 
 
-def _tokens(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[np.ndarray, list]]:
-    """Word hashes of texts, an end before the first and after each, and (batch, row in it, words) of each text."""
-    hashes = _Hashes()
-    parts, texts, size = [np.array([END_HASH])], [], 0
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]:
+    """Word hashes of the texts in column ``text``, an end before the first and after each; tokens of each text; its rows."""
     for batch in batches:
-        for i, text in enumerate(batch.column(column)):
-            words = [*words_of(text.as_py()), END]
-            parts.append(np.fromiter(map(hashes.__getitem__, words), np.int64, len(words)))
-            texts.append((batch, i, len(words)))
-            size += len(words)
-            if len(hashes) > REMEMBERED:
-                hashes.clear()
-            if size > TOKENS:
-                yield np.concatenate(parts), texts
-                parts, texts, size = [np.array([END_HASH])], [], 0
-    if texts:
-        yield np.concatenate(parts), texts
+        column = pc.fill_null(batch.column("text"), b"").cast(pa.large_binary())
+        ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+        low = 0
+        while low < len(column):
+            high = max(low + 1, int(np.searchsorted(ends, ends[low] + BLOCK, "right")) - 1)
+            data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[low]:ends[high]]
+            begins = ends[low:high] - ends[low]
+            places, hashes = _word_hashes(data, begins)
+            text = np.searchsorted(begins, places, "right") - 1
+            sizes = np.bincount(text, minlength=high - low) + 1
+            words = np.full(1 + sizes.sum(), END_HASH)
+            words[1 + np.arange(len(text)) + text] = hashes
+            yield words, sizes, batch.slice(low, high - low)
+            low = high
 
 
 def _runs(words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -94,67 +132,124 @@ def _runs(words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
         run = longer
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words, _ in _tokens(batches, 0):
-        for length, _, run, before, shorter in _runs(words):
-            run, first, n = np.unique(run, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (run, before[first], shorter[first], np.full(len(run), length), n)],
-                ["run", "before", "shorter", "length", "n"])
-
-
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64())])
-    for words, texts in _tokens(batches, 3):
-        row, doc, held = ([batch.column(c)[i].as_py() for batch, i, _ in texts] for c in range(3))
-        sizes = [n for _, _, n in texts]
-        of = np.r_[0, np.repeat(np.array(row, np.int64), sizes)]
-        for length, at, run, _, _ in _runs(words):
-            about = pa.nulls(len(at), kind)
-            if length == 1:
-                # Each text has one end, which carries what is known of the text.
-                ends = np.cumsum(sizes) - 1
-                index = np.zeros(len(at), np.int64)
-                index[ends] = np.arange(len(ends))
-                missing = np.ones(len(at), bool)
-                missing[ends] = False
-                each = pa.StructArray.from_arrays([pa.array(x, f.type) for x, f in zip((doc, held, sizes), kind)], fields=list(kind))
-                about = each.take(pa.array(index, mask=missing))
-            yield pa.RecordBatch.from_arrays([pa.array(of[at]), pa.array(run), about], ["row", "run", "about"])
-
-
-def grow(counts: DataFrame, words: DataFrame) -> DataFrame:
-    """(run, value): what each run of words adds to the log10 probability of a text, beside its last word's own.
-
-    ``counts`` has the runs of two words and more that occur ``LEAST_PAIR`` times: run, before (without the
-    last word), shorter (without the first), length and n. ``words`` has run, n and chance of single words.
-    """
-    known, values = words, []
-    for length in range(2, DEPTH + 2):
-        # A run is no more frequent than its parts, so both are known.
-        pairs = counts.where(F.col("length") == length).join(
-            known.select(F.col("run").alias("shorter"), F.col("chance").alias("lower")), "shorter")
-        pairs = cut_lineage(pairs.select("run", "before", "n", "lower"))
-        followed = pairs.groupBy("before").agg(F.sum("n").alias("kept"), F.count(F.lit(1)).alias("words"))
-        contexts = followed.join(known.select(F.col("run").alias("before"), F.col("n").alias("total")), "before").select(
-            "before", "total", "kept", (1 - (F.col("kept") - DISCOUNT * F.col("words")) / F.col("total")).alias("rest"))
-        chances = pairs.join(contexts, "before").withColumn(
-            "own", (F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.col("lower"))
-        gain = F.sum(F.col("n") * F.log(F.col("own") / F.col("lower"))) + F.max((F.col("total") - F.col("kept")) * F.log("rest"))
-        states = cut_lineage(chances.groupBy("before").agg(gain.alias("gain"), F.max("total").alias("total"), F.max("rest").alias("rest"))
-                             .where(F.col("gain") >= LEAST_GAIN).select("before", "total", "rest"))
-        own = (F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.col("lower")
-        known = cut_lineage(pairs.join(states, "before", "left").select(
-            "run", "n", F.coalesce(own, "lower").alias("chance"),
-            F.log10(own / F.col("rest") / F.col("lower")).alias("value")))
-        values += [known.where("value is not null").select("run", "value"),
-                   states.select(F.col("before").alias("run"), F.log10("rest").alias("value"))]
-    out = values[0]
-    for more in values[1:]:
-        out = out.unionAll(more)
+def _places(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word and bit of runs in a filter."""
+    bits = runs.view(np.uint64)
+    return (bits >> np.uint64(6) & np.uint64(FILTER_WORDS - 1)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63))
+
+
+def _among(runs: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where the filter ``known`` may have the runs; never false for one that it has."""
+    word, bit = _places(runs)
+    return known[word] & bit != 0
+
+
+def filter_of(runs: DataFrame) -> np.ndarray:
+    """The filter of all values in column ``run``; its size doesn't depend on their number."""
+    word = F.shiftrightunsigned("run", 6).bitwiseAND(F.lit(FILTER_WORDS - 1))
+    found = runs.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(run & 63 as int))")).alias("bits")).toArrow()
+    out = np.zeros(FILTER_WORDS, np.uint64)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return out
 
 
+def _count(length: int, repeated: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts runs of one length whose parts may be among the ``repeated`` ones."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, _, _ in _tokens(batches):
+            for of, _, run, before, shorter in _runs(words):
+                if of != length:
+                    continue
+                if repeated is not None:
+                    keep = _among(before, repeated.value) & _among(shorter, repeated.value)
+                    run, before, shorter = run[keep], before[keep], shorter[keep]
+                run, first, n = np.unique(run, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (run, before[first], shorter[first], n)],
+                                                 ["run", "before", "shorter", "n"])
+    return count
+
+
+def frequent_runs(texts: DataFrame, length: int, repeated: Broadcast | None) -> DataFrame:
+    """``(run, before, shorter, n)``: all words, or the longer runs that occur ``LEAST_PAIR`` times.
+
+    ``before`` is the run without its last word, ``shorter`` the one without its first.
+    """
+    found = (texts.mapInArrow(_count(length, repeated), "run bigint, before bigint, shorter bigint, n bigint").groupBy("run")
+             .agg(F.max("before").alias("before"), F.max("shorter").alias("shorter"), F.sum("n").alias("n")))
+    return found if length == 1 else found.where(F.col("n") >= LEAST_PAIR)
+
+
+def frequent_and_rare(values: DataFrame) -> tuple[pa.Table, DataFrame]:
+    """``values`` in two parts by column ``times``: the most frequent runs, at most ``FREQUENT``, and all others."""
+    scale = F.floor(F.log2("times") * 16).cast("int")
+    sizes = sorted(values.groupBy(scale.alias("s")).agg(F.count(F.lit(1)).alias("n")).collect(), reverse=True)  # at most 1024 rows
+    least, total = 1 << 11, 0
+    for size in sizes:
+        total += size.n
+        if total > FREQUENT:
+            break
+        least = size.s
+    merged = values.where(scale >= least).groupBy("run").agg(F.sum("value").alias("value"), F.sum("n").alias("n"))
+    return merged.orderBy("run").toArrow(), values.where(scale < least)
+
+
+def _look_up(frequent: Broadcast, rare: Broadcast, share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each text with what its frequent runs add (``share`` 0), and one for each rare run of this share."""
+    kind = pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                      ("base", pa.float64()), ("value", pa.float64())])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, values, counts = frequent.value
+        known = np.zeros(FILTER_WORDS, np.uint64)
+        np.bitwise_or.at(known, *_places(runs))
+        for words, sizes, rows in _tokens(batches):
+            of = np.r_[0, np.repeat(np.arange(len(sizes)), sizes)]
+            row, sums, joined = rows.column("row").to_numpy(), np.zeros((3, len(sizes))), []
+            for _, at, run, _, _ in _runs(words):
+                if share == 0 and len(runs):
+                    maybe = np.flatnonzero(_among(run, known))
+                    place = np.minimum(np.searchsorted(runs, run[maybe]), len(runs) - 1)
+                    hit = runs[place] == run[maybe]
+                    text, place = of[at[maybe[hit]]], place[hit]
+                    for total, part in zip(sums, (counts[place] > 0, np.log10(counts[place] + 1), values[place])):
+                        total += np.bincount(text, part, len(sizes))
+                other = _among(run, rare.value) & (run % SHARES == share)
+                joined.append((row[of[at[other]]], run[other]))
+            of_row, found = (np.concatenate(x) for x in zip(*joined))
+            yield pa.RecordBatch.from_arrays([pa.array(of_row), pa.array(found), pa.nulls(len(found), kind)], ["row", "run", "about"])
+            if share:
+                continue
+            known_of = [rows.column("doc_id"), rows.column("held_out"), pa.array(sizes), pa.array(sums[0].astype(int)), *map(pa.array, sums[1:])]
+            about = pa.StructArray.from_arrays(known_of, fields=list(kind))
+            # A text's own row needs a key too; its number spreads them.
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(row), about], ["row", "run", "about"])
+    return look_up
+
+
+def grow(scratch: Scratch, length: int, counts: DataFrame, known: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The runs of ``length`` words as ``(run, n, chance)``, and what this length adds to the values of runs.
+
+    ``counts`` is from :func:`frequent_runs`, ``known`` are the runs of one word less. Values are rows ``(run, value,
+    times, n)``: what a run adds to the log10 probability of a text, beside its last word's own, and how often it
+    occurs. A run may have several.
+    """
+    # A run is no more frequent than its parts, so both are known.
+    pairs = counts.join(known.select(F.col("run").alias("shorter"), F.col("chance").alias("lower")), "shorter").select("run", "before", "n", "lower")
+    followed = counts.groupBy("before").agg(F.sum("n").alias("kept"), F.count(F.lit(1)).alias("words"))
+    contexts = followed.join(known.select(F.col("run").alias("before"), F.col("n").alias("total")), "before").select(
+        "before", "total", "kept", (1 - (F.col("kept") - DISCOUNT * F.col("words")) / F.col("total")).alias("rest"))
+    own = (F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.col("lower")
+    gain = F.sum(F.col("n") * F.log(own / F.col("lower"))) + F.max((F.col("total") - F.col("kept")) * F.log("rest"))
+    states = scratch.keep(f"states-{length}", pairs.join(contexts, "before").groupBy("before").agg(
+        gain.alias("gain"), F.max("total").alias("total"), F.max("rest").alias("rest"))
+        .where(F.col("gain") >= LEAST_GAIN).select("before", "total", "rest"))
+    runs = scratch.keep(f"runs-{length}", pairs.join(states, "before", "left").select(
+        "run", "n", F.coalesce(own, "lower").alias("chance"), F.log10(own / F.col("rest") / F.col("lower")).alias("value")))
+    none = F.lit(0).cast("bigint").alias("n")
+    return runs, [runs.where("value is not null").select("run", "value", F.col("n").alias("times"), none),
+                  states.select(F.col("before").alias("run"), F.log10("rest").alias("value"), F.col("total").alias("times"), none)]
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every row's whole text with a model of the rows where ``held_out`` isn't true.
 
@@ -168,28 +263,38 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
-    counted = rows.where("not held_out").select("text").mapInArrow(
-        _count, "run bigint, before bigint, shorter bigint, length bigint, n bigint")
-    counts = cut_lineage(counted.groupBy("run").agg(
-        F.max("before").alias("before"), F.max("shorter").alias("shorter"), F.max("length").alias("length"), F.sum("n").alias("n"))
-        .where((F.col("length") == 1) | (F.col("n") >= LEAST_PAIR)))
-    words = counts.where("length = 1").select("run", "n")
-    tokens, distinct, once = (x or 0 for x in words.agg(
-        F.sum("n"), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1))).first())
-    unknown = (once + 1) / (tokens + 2)
-    words = words.withColumn("chance", F.col("n") * ((1 - unknown) / max(tokens, 1)))
-
-    # The end is always there, so that no text is lost in the join.
-    end = docs.sparkSession.range(1).select(F.lit(END_HASH).alias("run"), F.lit(0.0).alias("value"), F.lit(0).cast("bigint").alias("n"))
-    values = cut_lineage(
-        grow(counts, words).withColumn("n", F.lit(0).cast("bigint"))
-        .unionAll(words.select("run", F.log10("chance").alias("value"), "n")).unionAll(end)
-        .groupBy("run").agg(F.sum("value").alias("value"), F.sum("n").alias("n")))
-    looked_up = rows.mapInArrow(_look_up, "row bigint, run bigint, about struct<doc_id:bigint,held_out:boolean,n_tokens:bigint>")
-    each = looked_up.join(values, "run").groupBy("row").agg(
-        F.max("about").alias("about"), F.count(F.when(F.col("n") > 0, 1)).alias("n_known"),
-        F.sum(F.log10(F.col("n") + 1)).alias("base"), F.sum("value").alias("value"))
-    return each.select("about.*", "n_known", "base", "value").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
-        (F.col("value") + (F.col("n_tokens") - F.col("n_known")) * float(np.log10(unknown))).alias("score"))
+    spark = docs.sparkSession
+    scratch, share = Scratch(spark, "suffix-tree"), spark.sparkContext.broadcast
+    training = rows.where("not held_out").select("text")
+    with shuffles_removed(spark):
+        counts = scratch.keep("counts-1", frequent_runs(training, 1, None).select("run", "n"))
+        tokens, distinct, once = (x or 0 for x in counts.agg(
+            F.sum("n"), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1))).first())
+        unknown = (once + 1) / (tokens + 2)
+        known = counts.withColumn("chance", F.col("n") * ((1 - unknown) / max(tokens, 1)))
+        values = [known.select("run", F.log10("chance").alias("value"), F.col("n").alias("times"), "n")]
+        for length in range(2, DEPTH + 2):
+            repeated = share(filter_of(counts.where(F.col("n") >= LEAST_PAIR)))
+            counts = scratch.keep(f"counts-{length}", frequent_runs(training, length, repeated))
+            known, more = grow(scratch, length, counts, known)
+            values += more
+            if length > 2:
+                scratch.remove(f"counts-{length - 1}")
+        frequent, rare = frequent_and_rare(reduce(DataFrame.unionAll, values))
+        tables = share(tuple(frequent[c].to_numpy() for c in ("run", "value", "n"))), share(filter_of(rare))
+        about = "struct<doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,base:double,value:double>"
+        parts = []
+        for k in range(SHARES):
+            looked_up = rows.mapInArrow(_look_up(*tables, k), f"row bigint, run bigint, about {about}")
+            other = F.col("about").isNull()
+            parts.append(scratch.keep(f"scores-{k}", looked_up.join(rare.where(F.pmod("run", F.lit(SHARES)) == k), "run", "left").groupBy("row").agg(
+                F.max("about").alias("about"), F.count(F.when(other & (F.col("n") > 0), 1)).alias("n_known"),
+                F.sum(F.when(other, F.log10(F.col("n") + 1))).alias("base"), F.sum(F.when(other, F.col("value"))).alias("value"))))
+        scratch.remove("counts-1", f"counts-{DEPTH + 1}", *[f"{t}-{n}" for t in ("states", "runs") for n in range(2, DEPTH + 2)])
+    each = reduce(DataFrame.unionAll, parts).groupBy("row").agg(
+        F.max("about").alias("about"), *[F.sum(c).alias(c) for c in ("n_known", "base", "value")])
+    n_known, base, value = (F.col(f"about.{c}") + F.coalesce(c, F.lit(0)) for c in ("n_known", "base", "value"))
+    return each.select(
+        "about.doc_id", "about.held_out", "about.n_tokens", n_known.alias("n_known"), F.lit(tokens).cast("bigint").alias("train_tokens"),
+        (base - F.col("about.n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
+        (value + (F.col("about.n_tokens") - n_known) * float(np.log10(unknown))).alias("score"))

@@ -97,7 +97,9 @@ def test_rare_contexts_count_in_large_corpora(spark):
     assert found[100].score > found[101].score + 2
 
 
-def test_scores_match_the_longest_state(spark):
+@pytest.mark.parametrize("frequent", [suffix_tree.FREQUENT, 12, 0])
+def test_scores_match_the_longest_state(spark, monkeypatch, frequent):
+    monkeypatch.setattr(suffix_tree, "FREQUENT", frequent)
     rng = random.Random(9)
     rows = [(i, " ".join(rng.choices(WORDS[:5], [8, 4, 2, 1, 1], k=20)) + " beta alpha gamma") for i in range(40)]
     rows += [(100, "beta alpha gamma"), (101, "alpha unseen beta alpha"), (102, ""), (103, "delta beta alpha beta gamma")]
@@ -118,7 +120,10 @@ def test_scores_match_the_longest_state(spark):
         gain = sum(c * np.log(own[w] / chance(before[1:], w)) for w, c in after.items()) + (total - sum(after.values())) * np.log(rest)
         return chance(before[1:], word) if gain < suffix_tree.LEAST_GAIN else own.get(word, rest * chance(before[1:], word))
 
+    kinds = sum(len(run) == 1 for run in n)
     for r in suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") >= 100).collect():
+        assert r.n_known == sum((w,) in n for w in split[r.doc_id][1:])
+        assert r.base_score == pytest.approx(sum(np.log10((n[w,] + 1) / (tokens + kinds + 1)) for w in split[r.doc_id][1:]))
         if r.held_out:
             words = split[r.doc_id]
             assert r.score == pytest.approx(sum(np.log10(chance(tuple(words[max(0, i - 3):i]), words[i])) for i in range(1, len(words))))
