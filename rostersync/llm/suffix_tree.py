@@ -44,7 +44,7 @@ BLOCK = 1 << 22
 # Bits of a filter of runs, in words of 64; and runs whose values each task gets. 16 MB and 24 MB.
 FILTER_WORDS, FREQUENT = 1 << 21, 1 << 20
 # Rare runs are looked up in so many shares, one after another, to need less disk at once.
-SHARES = 2
+SHARES = 4
 
 END_HASH = np.int64(-1)  # the end of a text, among the words; also what stands before its first word
 
