@@ -4,8 +4,9 @@ A rule names a host and the start of a path, and decides the URLs it fits. Every
 trusted seed by the share of its pages that a rule allows, and a blocked seed by the share
 that one blocks. Trust follows the links from host to host, as a random surfer who starts
 over at trusted seeds; distrust follows them backwards from blocked seeds, since a
-host answers for what it links to. A host is blocked if distrust makes up more of its scores
-than a limit, the one that best repeats what the rules decided.
+host answers for what it links to, and is shared among all that link there. A host is blocked if
+distrust outweighs its trust and a neutral amount by more than a limit. That limit is the one that best
+repeats what the rules decided about hosts that were no seeds.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com
 DAMPING = 0.85
 # Scores are done when they change by less than this in total; each round shrinks the change by DAMPING.
 SETTLED = 1e-3
+# What every host has beside its trust: as much as a seed with a tenth of its pages decided starts with.
+NEUTRAL = (1 - DAMPING) / 10
+# One host of so many is no seed while the limit is chosen.
+FOLDS = 5
 # Limits tried for the part that distrust makes up.
 STEPS = 1000
 
@@ -60,22 +65,28 @@ def host_links(pages: DataFrame) -> DataFrame:
     parents = pages.select(F.col("host").alias("source"), F.regexp_replace("host", r"^[^.]*\.?", "").alias("target")).distinct()
     counted = (links.unionAll(parents).where("source != target and source != '' and target != ''")
                .groupBy("source", "target").agg(F.count(F.lit(1)).alias("n")))
-    total = counted.groupBy("source").agg(F.sum("n").alias("all"))
-    return counted.join(total, "source").select("source", "target", (F.col("n") / F.col("all")).alias("share"))
+    return counted
+
+
+def shares(links: DataFrame) -> DataFrame:
+    """(source, target, share): each link's part of all that leave its source."""
+    total = links.groupBy("source").agg(F.sum("n").alias("all"))
+    return links.join(total, "source").select("source", "target", (F.col("n") / F.col("all")).alias("share"))
 
 
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """(host, score): personalised PageRank from ``seeds`` (host, weight) over (source, target, share).
 
-    A seed's score starts over at the seeds; what a host without links would pass on is lost.
+    A seed's score starts over at the seeds; what a host without links would pass on is lost. Scores add up to
+    all weights at most, so a host's score tells how much reaches it, however many others there are.
     """
     total = seeds.agg(F.sum("weight")).first()[0]
     if not total:
         return seeds.select("host", F.lit(0.0).alias("score")).limit(0)
-    start = cut_lineage(seeds.select("host", (F.col("weight") * (1 - DAMPING) / total).alias("score")))
+    start = cut_lineage(seeds.select("host", (F.col("weight") * (1 - DAMPING)).alias("score")))
     scores, added = start, start
-    left = 1 - DAMPING
-    while left > SETTLED:
+    left = total
+    while left > SETTLED * total:
         # Only what arrived in the last round goes on.
         added = cut_lineage(added.join(links, added.host == links.source)
                             .groupBy(F.col("target").alias("host"))
@@ -100,6 +111,18 @@ def best_limit(hosts: DataFrame) -> int:
     return min(best)[2]
 
 
+def scored(hosts: DataFrame, links: DataFrame, seeds: Column) -> DataFrame:
+    """``hosts`` with ``trust``, ``distrust`` and ``part``, from the decided pages of those that are ``seeds``."""
+    found = hosts
+    swapped = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "n")
+    for name, decided, ways in (("trust", "allowed", links), ("distrust", "blocked", swapped)):
+        weights = hosts.where(seeds & (F.col(decided) > 0)).select("host", (F.col(decided) / F.col("n")).alias("weight"))
+        found = found.join(spread(weights, cut_lineage(shares(ways))).withColumnRenamed("score", name), "host", "left")
+    found = found.withColumns({c: F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust")})
+    return cut_lineage(found.withColumn(
+        "part", F.ceil(STEPS * F.col("distrust") / (F.col("trust") + F.col("distrust") + NEUTRAL))))
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """Every row of ``pages`` (page_id, url, html): host, path, rule, verdict, and the host's trust and distrust.
 
@@ -115,17 +138,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("decided") == "allow", 1)).alias("allowed"),
         F.count(F.when(F.col("decided") == "block", 1)).alias("blocked")))
     links = cut_lineage(host_links(pages.select(host.alias("host"), "html")))
-    trust = spread(hosts.where("allowed > 0").select("host", (F.col("allowed") / F.col("n")).alias("weight")), links)
-    reversed_links = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
-    distrust = spread(hosts.where("blocked > 0").select("host", (F.col("blocked") / F.col("n")).alias("weight")), reversed_links)
+    left_out = F.pmod(F.xxhash64("host"), F.lit(FOLDS)) == 0
+    limit = best_limit(scored(hosts, links, ~left_out).where(left_out))
     # Kept, so that the join below may split a host with very many pages.
-    scores = cut_lineage(hosts.join(trust.withColumnRenamed("score", "trust"), "host", "left")
-              .join(distrust.withColumnRenamed("score", "distrust"), "host", "left")
-              .select("host", "allowed", "blocked", F.coalesce("trust", F.lit(0.0)).alias("trust"),
-                      F.coalesce("distrust", F.lit(0.0)).alias("distrust"))
-              .withColumn("part", F.when(F.col("distrust") > 0, F.ceil(
-                  STEPS * F.col("distrust") / (F.col("trust") + F.col("distrust")))).otherwise(0)))
-    limit = best_limit(scores)
+    scores = scored(hosts, links, F.lit(True)).select("host", "trust", "distrust", "part")
     return ruled.join(scores, "host", "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce("decided", F.when(F.col("part") > limit, "block").otherwise("allow")).alias("verdict"),

@@ -20,10 +20,11 @@ from rostersync.session import cut_lineage
 
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
 # Names that credentials are commonly assigned to.
-NAME = r"(?i:token|secret|passw(?:or)?d|pwd|api_?key|access_?key|auth|credential|private_?key)[\w\-]*"
-NAMES = NAME + "$"
+NAME = "(?i:token|secret|passw(?:or)?d|pwd|api_?key|access_?key|auth|credential|private_?key)"
+NAMES = NAME + r"[\w\-]*$"
 # What assigns a value to such a name, and the value: up to the closing quote, or else to white space.
-ASSIGNS = rf"""(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]*{NAME}["']?[ \t]*[=:][ \t]*["']?"""
+# Possessive parts read a run of such characters once, however often it contains a name.
+ASSIGNS = rf"""(?<![A-Za-z0-9+/_\-])(?:[A-Za-z0-9+/_\-]*[+/])?+(?=[\w\-]*?{NAME})[\w\-]++["']?[ \t]*+[=:][ \t]*+["']?"""
 VALUE = r"""(?<=")[^"\r\n]+(?=")|(?<=')[^'\r\n]+(?=')|[^\s"']+(?<![,;.)\]}])"""
 FOUND = f"({ASSIGNS})({VALUE})|({CANDIDATE})"
 # Shorter credentials are masked only where they are assigned, for other words may contain them.
@@ -93,24 +94,28 @@ def plain_cases(found: DataFrame) -> DataFrame:
 
     All others are left out.
     """
+    return found.withColumn("label", plain_label()).where("label is not null")
+
+
+def plain_label() -> Column:
+    """The label of :func:`plain_cases`, NULL for findings that need judgement."""
     random = (F.col("covered") < 0.3) & (F.col("digits") > 0) & (F.col("digits") < 1) & (F.col("variety") >= 8)
     given = (F.col("named") > 0) & (F.col("assigned") > 0)
-    label = (F.when(random & given, 1.0)
-             .when((F.col("covered") >= 0.6) | ~given & F.col("digits").isin(0.0, 1.0), 0.0))
-    return found.withColumn("label", label).where("label is not null")
+    return (F.when(random & given, 1.0)
+            .when((F.col("covered") >= 0.6) | ~given & F.col("digits").isin(0.0, 1.0), 0.0))
 
 
 def judged(found: DataFrame, labelled: DataFrame) -> DataFrame:
     """``found`` with ``chance``, the forest's probability that a finding is a credential.
 
     ``labelled`` has ``label`` (0 or 1) beside the features. With labels of one class only there is
-    nothing to learn, and every finding gets that class; without any, 0.
+    nothing to learn: then only findings that :func:`plain_cases` labels 1 get 1, and all others 0.
     """
     parts = [labelled.where(F.col("label") == k).orderBy(F.xxhash64("value", "before")).limit(SAMPLE) for k in (0.0, 1.0)]
     sample = cut_lineage(parts[0].unionAll(parts[1]).select(*FEATURES, "label"))
     classes = sorted(r[0] for r in sample.select("label").distinct().collect())
     if len(classes) < 2:
-        return found.withColumn("chance", F.lit(classes[0] if classes else 0.0))
+        return found.withColumn("chance", F.coalesce(plain_label(), F.lit(0.0)))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=7, featureSubsetStrategy="sqrt").fit(assemble.transform(sample))
     return forest.transform(assemble.transform(found)).select(
@@ -135,7 +140,10 @@ def scan_secrets(docs: DataFrame, path: str | None = None, labelled: DataFrame |
 
 
 def redact_secrets(docs: DataFrame, path: str | None = None, mark: str = "[secret]") -> DataFrame:
-    """All rows of ``docs`` with credentials in ``text`` replaced by ``mark``; ``n_chars``, if there, follows the text."""
+    """All rows of ``docs`` with credentials in ``text`` replaced by ``mark``; ``n_chars``, if there, follows the text.
+
+    NULL and empty texts stay as they are. Repeated rows stay and are masked alike.
+    """
     sign = F.when(F.length("value") < SHORT, F.regexp_extract("before", r"""([\w\-]*["']?[ \t]*[=:][ \t]*["']?)$""", 1)).otherwise("")
     secrets = scan_secrets(docs, path).where("is_secret").select("text_key", "value", sign.alias("sign")).distinct()
     # Longer values first, for one may contain another.

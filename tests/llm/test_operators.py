@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 import string
+import time
 from collections import Counter
 
 import numpy as np
@@ -172,6 +173,27 @@ def test_few_decided_pages_judge_a_host(spark):
     assert {(r.host, r.verdict) for r in rows if r.rule is None} == {("bad.example.com", "block"), ("good.example.org", "allow")}
 
 
+def test_one_blocked_page_does_not_block_a_large_host(spark):
+    pages = [f"http://example.com/{'de' if i == 0 else 'en'}/{i}" for i in range(100)] + [f"http://s{i}.example.com/en/" for i in range(50)]
+    rows = host_trust.judge_urls(spark.createDataFrame([(i, p, "") for i, p in enumerate(pages)], "page_id bigint, url string, html string")).collect()
+    assert [r.page_id for r in rows if r.verdict == "block"] == [0]
+
+
+def test_scores_match_a_dense_page_rank(spark):
+    rng = random.Random(4)
+    names = [f"h{i}" for i in range(12)]
+    links = {(a, b): rng.randint(1, 4) for a in names[:10] for b in rng.sample(names, 3) if a != b}
+    seeds = {"h1": 1.0, "h5": 0.25, "h11": 0.5}
+    move = np.zeros((12, 12))
+    for (a, b), n in links.items():
+        move[names.index(b), names.index(a)] = n / sum(m for (c, _), m in links.items() if c == a)
+    start = np.array([seeds.get(n, 0) for n in names]) * (1 - host_trust.DAMPING)
+    want = np.linalg.solve(np.eye(12) - host_trust.DAMPING * move, start)
+    frame = spark.createDataFrame([(*k, n) for k, n in links.items()], "source string, target string, n bigint")
+    got = {r.host: r.score for r in host_trust.spread(spark.createDataFrame(list(seeds.items()), "host string, weight double"), host_trust.shares(frame)).collect()}
+    assert [got.get(n, 0) for n in names] == pytest.approx(list(want), abs=0.01)
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     weight, move = rng.normal(0, 2, 8), rng.normal(0, 1, (2, 2))
@@ -190,6 +212,32 @@ def test_secrets_are_masked(spark):
     assert len(out) == 31 and all('token = "[secret]" beta 1234567812345678' in r.text for r in out if r.text)
 
 
+def test_labels_of_one_class_judge_nothing(spark):
+    rng = random.Random(8)
+    # Made-up commit ids in plain text and credentials; every plain case is a credential.
+    ids = [(i, f"fixed in {rng.getrandbits(160):040x} and later") for i in range(20)]
+    named = [(i + 20, f'token = "{rng.getrandbits(160):040x}"') for i in range(5)]
+    out = {r.doc_id: r.text for r in secret_scan.redact_secrets(spark.createDataFrame([*ids, *named], "doc_id bigint, text string")).collect()}
+    assert all(out[i] == text for i, text in ids) and all(out[i] == 'token = "[secret]"' for i, _ in named)
+
+
+def test_given_labels_train_the_forest(spark):
+    rng = random.Random(9)
+    # Made-up values: long ones are labelled as credentials here, short ones not, whatever the plain rule says.
+    texts = [(i, f"id {rng.getrandbits(160):040x}" if i % 2 else f"id {rng.getrandbits(64) | 1 << 63:016x}") for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    labelled = secret_scan.scan_secrets(docs).withColumn("label", (F.col("size") > 20).cast("double"))
+    found = secret_scan.scan_secrets(docs, labelled=labelled).collect()
+    assert len(found) == 60 and all(r.is_secret == (r.size > 20) for r in found)
+
+
+def test_long_runs_of_names_take_linear_time(spark):
+    began = time.time()
+    docs = spark.createDataFrame([(1, "auth" * 250_000), (2, "auth" * 250_000 + "/"), (3, "auth/" * 200_000 + "=")], "doc_id bigint, text string")
+    assert secret_scan.candidates(docs).count() == 3
+    assert time.time() - began < 30
+
+
 def test_copied_and_reused_secrets_are_no_words(spark):
     rng = random.Random(6)
     # Made-up credentials: one in ten copies of a text, one in ten different texts.
