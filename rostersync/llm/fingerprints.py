@@ -11,17 +11,14 @@ all of them. Everything is made of built-in functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostersync.operators.ranking import global_positions
 from rostersync.session import cut_lineage
 
 BITS = 128
 # Longer words say more about a text than short ones, which most texts share.
 SHORT, LONG_WEIGHT = 4, 8
-# Consecutive ids that are put in order together.
-IDS = 256
 _LANES = (1 << 32) + 1
 
 
@@ -83,47 +80,18 @@ def count_within(queries: DataFrame, known: DataFrame, radius: int = 3) -> DataF
     return found.where(close & first).groupBy("high", "low").agg(F.sum("copies").alias("near"))
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, text, next_row, next_text): each document with the one of the next higher id; the last with the first.
+def compare_copies(pairs: DataFrame, asks: Column, radius: int = 3) -> DataFrame:
+    """Fingerprint every text and a changed copy of it, and tell how alike it is to that copy and to another document.
 
-    Texts move once, into groups of ``IDS`` neighbouring ids. Only the last document of each group
-    needs another look-up, for the first of the next group. A row without an id has no next one.
-    """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # The same filters as the joins below ask for, so that all three uses share one exchange.
-    known = rows.withColumn("part", F.floor(F.col("doc_id") / IDS)).where("doc_id is not null and part is not null")
-    near = Window.partitionBy("part").orderBy("doc_id", "row")
-    ordered = known.select("*", F.lead("row").over(near).alias("next_row"), F.lead("text").over(near).alias("next_text"),
-                           F.lag("row").over(near).alias("last_row"))
-    parts = global_positions(docs.where("doc_id is not null").select(F.floor(F.col("doc_id") / IDS).alias("part")).distinct(),
-                             [F.col("part")])
-    parts = cut_lineage(parts)
-    follows = parts.select("part", (F.col("position") % F.lit(parts.count()) + 1).alias("position")).join(
-        parts.select("position", F.col("part").alias("next_part")), "position").select("part", "next_part")
-    first = ordered.where("last_row is null").select(
-        F.col("part").alias("next_part"), F.col("row").alias("next_row"), F.col("text").alias("next_text"))
-    last = (ordered.where("next_row is null").select("row", "doc_id", "text", "part").join(follows, "part")
-            .join(first, "next_part"))
-    columns = ["row", "doc_id", "text", "next_row", "next_text"]
-    alone = rows.where("doc_id is null").withColumns(
-        {"next_row": F.lit(None).cast("bigint"), "next_text": F.lit("")})
-    return ordered.where("next_row is not null").select(columns).unionAll(last.select(columns)).unionAll(alone.select(columns))
-
-
-def compare_edited(docs: DataFrame, asks: Column, radius: int = 3) -> DataFrame:
-    """Fingerprint every text and an edited copy, whose second half is the beginning of the next document.
-
-    Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, the share of
-    equal bits with the edited copy (``near_edited``) and with the next document (``near_next``), and, where
-    ``asks`` (a test of doc_id) holds, how many other documents lie within ``radius`` bits (``near_documents``).
-
-    A null text counts as empty. A row without a doc_id has an empty next text. Repeated rows stay, and the next
-    of one may be its copy; other columns are ignored.
+    ``pairs`` has ``row`` (a number of its own for each), ``doc_id``, ``text``, ``edited`` (the copy) and ``next_row``,
+    the ``row`` of the other document. Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
+    ``edited_fingerprint``, the share of equal bits with the copy (``near_edited``) and with the other document
+    (``near_next``), and, where ``asks`` (a test of doc_id) holds, how many other documents lie within ``radius``
+    bits (``near_documents``).
+
+    Texts must not be NULL. Without another document, ``near_next`` compares with an empty fingerprint. Repeated rows stay.
     """
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    pairs = with_next_text(docs).select("row", "doc_id", "next_row", F.length("text").cast("bigint").alias("n_chars"),
-                                        "text", edited.alias("edited"))
+    pairs = pairs.withColumn("n_chars", F.length("text").cast("bigint"))
     both = pairs.select("row", "doc_id", "next_row", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                         F.posexplode(F.array("text", "edited")).alias("copy", "text"))
     keys = ["row", "doc_id", "next_row", "n_chars", "edited_sha256"]

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.llm import (bpe, chat_format, collocations, fingerprints, host_trust, packing, rotated_centroids, secret_scan, shards,
+from rostersync.llm import (bpe, chat_format, collocations, host_trust, packing, rotated_centroids, secret_scan, shards,
                             simhash_groups, suffix_tree, top_k, toxic_spans)
 from rostersync.session import new_folder
 from rostersync.sources.tables import table_path
@@ -45,11 +45,6 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     return suffix_tree.score_texts(_table(spark, source, "documents"), id_fold(7) == 2)
 
 
-def edited_fingerprints(spark: SparkSession, source: str) -> DataFrame:
-    """How alike each document's fingerprint is to that of a half-changed copy and of the next document."""
-    return fingerprints.compare_edited(_table(spark, source, "documents"), F.col("doc_id") % 100 == 0)
-
-
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     """Where each document's tokens go in training sequences of 2048."""
     return packing.pack_documents(_table(spark, source, "documents"), vocabulary_file(),

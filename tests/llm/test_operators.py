@@ -130,14 +130,13 @@ def test_scores_match_the_longest_state(spark, monkeypatch, frequent):
             assert r.score == pytest.approx(sum(np.log10(chance(tuple(words[max(0, i - 3):i]), words[i])) for i in range(1, len(words))))
 
 
-def test_edited_copy_takes_the_next_text(docs):
-    rows = {r.doc_id: r for r in fingerprints.compare_edited(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), F.col("doc_id") % 10 == 0).collect()}
-    all_texts = [t or "" for t in texts()]
-    for i, text in enumerate(all_texts):
-        half = len(text) // 2
-        edited = text[:len(text) - half] + all_texts[(i + 1) % len(all_texts)][:half]
-        assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-    assert rows[0].fingerprint == rows[40].fingerprint and rows[0].near_documents >= 1
+def test_copies_are_compared_by_fingerprint(spark):
+    rows = [(0, 10, "alpha beta gamma delta " * 9, "alpha beta gamma delta " * 9, 1), (1, 11, "zeta eta theta iota " * 9, "kappa lambda mu " * 9, 0),
+            (2, 12, "", "", None)]
+    found = {r.doc_id: r for r in fingerprints.compare_copies(
+        spark.createDataFrame(rows, "row bigint, doc_id bigint, text string, edited string, next_row bigint"), F.col("doc_id") == 10).collect()}
+    assert found[10].near_edited == 1 and found[10].near_documents == 0 and found[11].near_edited < 0.9
+    assert found[10].near_next == found[11].near_next < 0.9 and found[12].n_chars == 0
 
 
 def test_shards_number_their_rows(docs, tmp_folder):
@@ -277,7 +276,7 @@ def test_empty_tables(spark, vocabulary, tmp_folder):
     none = spark.createDataFrame([], SCHEMA)
     tagger = toxic_spans.fit(none, spark.createDataFrame([], "doc_id bigint, toxic int"), F.lit(True))
     for out in (simhash_groups.simhash_groups(none), simhash_groups.one_per_group(none), secret_scan.scan_secrets(none),
-                suffix_tree.score_texts(none, F.lit(False)), fingerprints.compare_edited(none, F.lit(True)),
+                suffix_tree.score_texts(none, F.lit(False)),
                 packing.pack_documents(none, vocabulary), bpe.encode_documents(none, vocabulary),
                 shards.shard_records(none, f"{tmp_folder}/empty"), toxic_spans.score_documents(none, tagger),
                 top_k.top_k(spark.createDataFrame([], "vec_id bigint, embedding array<float>"), F.lit(True)),
