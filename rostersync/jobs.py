@@ -11,13 +11,12 @@ audit files, whole runs) write under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
-import zlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.config import CONF_LINKS, config_from_spark
+from rostersync.config import config_from_spark
 from rostersync.functions import ldif as lf
 from rostersync.operators import directory, hr
 from rostersync.plans import accounts, forecast, history
@@ -25,9 +24,9 @@ from rostersync.plans import groups as gp
 from rostersync.plans import sync as sp
 from rostersync.plans import users as up
 from rostersync.plans.context import RunContext
-from rostersync.session import cut_lineage, new_folder, work_root
+from rostersync.session import cut_lineage, new_folder
 from rostersync.sources import ldif, sinks
-from rostersync.sources.links import LinkStore, all_links, as_links
+from rostersync.sources.links import LinkStore, all_links, as_links, open_store
 from rostersync.sources.tables import Inputs, table_path
 from rostersync.sources.tables import load_directory_export as _load_directory
 from rostersync.sources.tables import load_hr_export as _load_hr
@@ -43,14 +42,8 @@ def _view(spark: SparkSession, source: str, *attrs: str) -> tuple[RunContext, Da
     return c, directory.entry_table(c.inputs.dir_entries, attrs)
 
 
-def link_store(spark: SparkSession, source: str) -> LinkStore:
-    """Where jobs append links: the folder that ``spark.rostersync.links`` names, else one for each export folder."""
-    folder = spark.conf.get(CONF_LINKS, None)
-    return LinkStore(spark, folder or f"{work_root(spark)}/links-{zlib.crc32(source.rstrip('/').encode()):08x}")
-
-
 def _append_links(c: RunContext, source: str, *links: DataFrame) -> None:
-    store = link_store(c.spark, source)
+    store = open_store(c.spark, source)
     if not store.parts():
         store.append(all_links(c.inputs))
     fresh = links[0]

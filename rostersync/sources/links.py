@@ -7,12 +7,14 @@ that stays unread, so a stopped append leaves the links as they were and can be
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.session import cut_lineage
+from rostersync.config import CONF_LINKS
+from rostersync.session import cut_lineage, work_root
 
 LINK = ("kind", "san", "source_id")
 # Link table and its code column, by kind of link.
@@ -76,3 +78,9 @@ class LinkStore:
         staged = self.stage(links)
         if staged:
             self.publish(*staged)
+
+
+def open_store(spark: SparkSession, source: str) -> LinkStore:
+    """Where jobs append links: the folder that ``spark.rostersync.links`` names, else one for each export folder."""
+    folder = spark.conf.get(CONF_LINKS, None)
+    return LinkStore(spark, folder or f"{work_root(spark)}/links-{zlib.crc32(source.rstrip('/').encode()):08x}")

@@ -12,7 +12,7 @@ from rostersync import jobs, schemas
 from rostersync.config import CONF_LINKS
 from rostersync.plans import accounts, history
 from rostersync.sources import ldif, sinks
-from rostersync.sources.links import LinkStore
+from rostersync.sources.links import LinkStore, open_store
 
 ODD_VALUES = ["", " lead", "trail ", ":colon", "<less", "é", "a\nb", "a\r\nb", "x" * 200, "ж" * 90, "a: b", "tab\tin", "#no comment", "\x00", "-", "y" * 70, "\\,"]
 
@@ -189,7 +189,7 @@ def test_links_are_appended_for_the_next_run(spark, tmp_folder):
         assert jobs.person_links_to_append(spark, folder).count() == 1
         assert jobs.group_links_to_append(spark, folder).count() == 2
         assert jobs.person_links_to_append(spark, folder).count() == jobs.group_links_to_append(spark, folder).count() == 0
-        assert len(jobs.link_store(spark, folder).parts()) == 3
+        assert len(open_store(spark, folder).parts()) == 3
         assert jobs.eligible_persons(spark, folder).count() == 0
     finally:
         spark.conf.unset(CONF_LINKS)

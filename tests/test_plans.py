@@ -21,7 +21,7 @@ SKIP = {"stream_eligible_persons", "stream_snapshot_users", "sync_run", "resume_
         "quarantine_employments"}
 # Jobs that number rows in a total order: their only single-partition step is a
 # window over one row per partition.
-ORDERED = {"order_accounts", "order_memberships", "plan_new_users_unique"}
+ORDERED = {"order_accounts", "order_memberships", "plan_new_users_unique", "plan_mailboxes"}
 # Whole-table counts: the single partition receives one partial aggregate per partition.
 GLOBAL_COUNTS = {"load_hr_export"}
 
