@@ -15,7 +15,7 @@ before it, and what is given to shorter states after it. One join thus scores al
 Most runs occur once and tell nothing. Runs are counted length by length, and only those whose two parts of one
 word less occur again go on. A bit filter of fixed size knows these parts; once it fills up, more runs go on than
 need to, but no result changes. Likewise, the values of the most frequent runs go to the tasks that read the texts,
-as many as fit a fixed size, and only rarer runs are looked up by the join.
+as many as fit a fixed size. These tasks write down the rarer runs, which a join then looks up.
 """
 
 from __future__ import annotations
@@ -46,6 +46,10 @@ FILTER_WORDS, FREQUENT = 1 << 21, 1 << 20
 # Rare runs are looked up in so many shares, one after another, to need less disk at once.
 SHARES = 4
 
+# What is found in texts: a row for each text, without ``run``, and one for each rare run.
+FOUND = pa.schema([("row", pa.int64()), ("run", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
+                   ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("value", pa.float64())])
+
 END_HASH = np.int64(-1)  # the end of a text, among the words; also what stands before its first word
 
 
@@ -116,13 +120,13 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
             low = high
 
 
-def _runs(words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length: the places where a run of one text ends, its hash, and those without its last and first word."""
+def _runs(words: np.ndarray, longest: int = DEPTH + 1) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length up to ``longest``: the places where a run of one text ends, its hash, and those without its last and first word."""
     place = np.arange(len(words))
     last_end = np.maximum.accumulate(np.where(words == END_HASH, place, 0))
     run = words
     yield 1, place[1:], run[1:], run[1:], run[1:]
-    for length in range(2, DEPTH + 2):
+    for length in range(2, longest + 1):
         longer = np.zeros_like(words)
         longer[1:] = _joined(run[:-1], words[1:])
         at = place[length - 1:]
@@ -157,15 +161,13 @@ def _count(length: int, repeated: Broadcast | None) -> Callable[[Iterator[pa.Rec
     """Counts runs of one length whose parts may be among the ``repeated`` ones."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _, _ in _tokens(batches):
-            for of, _, run, before, shorter in _runs(words):
-                if of != length:
-                    continue
-                if repeated is not None:
-                    keep = _among(before, repeated.value) & _among(shorter, repeated.value)
-                    run, before, shorter = run[keep], before[keep], shorter[keep]
-                run, first, n = np.unique(run, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (run, before[first], shorter[first], n)],
-                                                 ["run", "before", "shorter", "n"])
+            *_, (_, _, run, before, shorter) = _runs(words, length)
+            if repeated is not None:
+                keep = _among(before, repeated.value) & _among(shorter, repeated.value)
+                run, before, shorter = run[keep], before[keep], shorter[keep]
+            run, first, n = np.unique(run, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (run, before[first], shorter[first], n)],
+                                             ["run", "before", "shorter", "n"])
     return count
 
 
@@ -189,40 +191,32 @@ def frequent_and_rare(values: DataFrame) -> tuple[pa.Table, DataFrame]:
         if total > FREQUENT:
             break
         least = size.s
-    merged = values.where(scale >= least).groupBy("run").agg(F.sum("value").alias("value"), F.sum("n").alias("n"))
-    return merged.orderBy("run").toArrow(), values.where(scale < least)
-
+    return values.where(scale >= least).select("run", "value", "n").toArrow().sort_by("run"), values.where(scale < least)
 
-def _look_up(frequent: Broadcast, rare: Broadcast, share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A row for each text with what its frequent runs add (``share`` 0), and one for each rare run of this share."""
-    kind = pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                      ("base", pa.float64()), ("value", pa.float64())])
 
+def _look_up(frequent: Broadcast, rare: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each text with what its frequent runs add, and one with only ``row`` and ``run`` for each rare run in it."""
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, values, counts = frequent.value
         known = np.zeros(FILTER_WORDS, np.uint64)
         np.bitwise_or.at(known, *_places(runs))
         for words, sizes, rows in _tokens(batches):
             of = np.r_[0, np.repeat(np.arange(len(sizes)), sizes)]
-            row, sums, joined = rows.column("row").to_numpy(), np.zeros((3, len(sizes))), []
+            row, sums = rows.column("row").to_numpy(), np.zeros((3, len(sizes)))
             for _, at, run, _, _ in _runs(words):
-                if share == 0 and len(runs):
+                if len(runs):
                     maybe = np.flatnonzero(_among(run, known))
                     place = np.minimum(np.searchsorted(runs, run[maybe]), len(runs) - 1)
                     hit = runs[place] == run[maybe]
                     text, place = of[at[maybe[hit]]], place[hit]
                     for total, part in zip(sums, (counts[place] > 0, np.log10(counts[place] + 1), values[place])):
                         total += np.bincount(text, part, len(sizes))
-                other = _among(run, rare.value) & (run % SHARES == share)
-                joined.append((row[of[at[other]]], run[other]))
-            of_row, found = (np.concatenate(x) for x in zip(*joined))
-            yield pa.RecordBatch.from_arrays([pa.array(of_row), pa.array(found), pa.nulls(len(found), kind)], ["row", "run", "about"])
-            if share:
-                continue
-            known_of = [rows.column("doc_id"), rows.column("held_out"), pa.array(sizes), pa.array(sums[0].astype(int)), *map(pa.array, sums[1:])]
-            about = pa.StructArray.from_arrays(known_of, fields=list(kind))
-            # A text's own row needs a key too; its number spreads them.
-            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(row), about], ["row", "run", "about"])
+                other = _among(run, rare.value)
+                none = [pa.nulls(int(other.sum()), kind) for kind in FOUND.types[2:]]
+                yield pa.RecordBatch.from_arrays([pa.array(row[of[at[other]]]), pa.array(run[other]), *none], schema=FOUND)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("row"), pa.nulls(len(row), pa.int64()), rows.column("doc_id"), rows.column("held_out"), pa.array(sizes),
+                 pa.array(sums[0].astype(int)), *map(pa.array, sums[1:])], schema=FOUND)
     return look_up
 
 
@@ -280,21 +274,23 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             values += more
             if length > 2:
                 scratch.remove(f"counts-{length - 1}")
-        frequent, rare = frequent_and_rare(reduce(DataFrame.unionAll, values))
+        # A run may have several values; they add up.
+        merged = scratch.keep("values", reduce(DataFrame.unionAll, values).groupBy("run").agg(
+            F.sum("value").alias("value"), F.max("times").alias("times"), F.sum("n").alias("n")))
+        scratch.remove("counts-1", f"counts-{DEPTH + 1}", *[f"{t}-{n}" for t in ("states", "runs") for n in range(2, DEPTH + 2)])
+        frequent, rare = frequent_and_rare(merged)
         tables = share(tuple(frequent[c].to_numpy() for c in ("run", "value", "n"))), share(filter_of(rare))
-        about = "struct<doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,base:double,value:double>"
-        parts = []
+        found = scratch.keep("found", rows.mapInArrow(
+            _look_up(*tables), "row bigint, run bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, value double"))
+        parts = [scratch.keep("texts", found.where("run is null").drop("run"))]
         for k in range(SHARES):
-            looked_up = rows.mapInArrow(_look_up(*tables, k), f"row bigint, run bigint, about {about}")
-            other = F.col("about").isNull()
-            parts.append(scratch.keep(f"scores-{k}", looked_up.join(rare.where(F.pmod("run", F.lit(SHARES)) == k), "run", "left").groupBy("row").agg(
-                F.max("about").alias("about"), F.count(F.when(other & (F.col("n") > 0), 1)).alias("n_known"),
-                F.sum(F.when(other, F.log10(F.col("n") + 1))).alias("base"), F.sum(F.when(other, F.col("value"))).alias("value"))))
-        scratch.remove("counts-1", f"counts-{DEPTH + 1}", *[f"{t}-{n}" for t in ("states", "runs") for n in range(2, DEPTH + 2)])
-    each = reduce(DataFrame.unionAll, parts).groupBy("row").agg(
-        F.max("about").alias("about"), *[F.sum(c).alias(c) for c in ("n_known", "base", "value")])
-    n_known, base, value = (F.col(f"about.{c}") + F.coalesce(c, F.lit(0)) for c in ("n_known", "base", "value"))
+            of_share = F.pmod("run", F.lit(SHARES)) == k
+            parts.append(scratch.keep(f"rare-{k}", found.select("row", "run").where(of_share).join(rare.where(of_share), "run").groupBy("row").agg(
+                F.count(F.when(F.col("n") > 0, 1)).alias("n_known"), F.sum(F.log10(F.col("n") + 1)).alias("base"), F.sum("value").alias("value"))))
+        scratch.remove("values", "found")
+    each = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("row").agg(
+        *[F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens")], *[F.sum(c).alias(c) for c in ("n_known", "base", "value")])
     return each.select(
-        "about.doc_id", "about.held_out", "about.n_tokens", n_known.alias("n_known"), F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (base - F.col("about.n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
-        (value + (F.col("about.n_tokens") - n_known) * float(np.log10(unknown))).alias("score"))
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
+        (F.col("value") + (F.col("n_tokens") - F.col("n_known")) * float(np.log10(unknown))).alias("score"))
