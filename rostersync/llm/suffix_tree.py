@@ -95,9 +95,9 @@ def _word_hashes(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.n
     return (np.concatenate(places), np.concatenate(hashes)) if places else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
-def _joined(run: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Hashes of runs with one more word."""
-    x = (run.view(np.uint64) ^ run.view(np.uint64) >> np.uint64(32)) * np.uint64(BASE) + word.view(np.uint64)
+def _joined(before: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Hashes of runs, from those without their last word and those without their first."""
+    x = (before.view(np.uint64) ^ before.view(np.uint64) >> np.uint64(32)) * np.uint64(BASE) + shorter.view(np.uint64)
     return _mixed(x).view(np.int64)
 
 
@@ -128,7 +128,7 @@ def _runs(words: np.ndarray, longest: int = DEPTH + 1) -> Iterator[tuple[int, np
     yield 1, place[1:], run[1:], run[1:], run[1:]
     for length in range(2, longest + 1):
         longer = np.zeros_like(words)
-        longer[1:] = _joined(run[:-1], words[1:])
+        longer[1:] = _joined(run[:-1], run[1:])
         at = place[length - 1:]
         # An end may only stand first or last.
         at = at[(last_end[at - 1] <= at - length + 1)]
@@ -165,20 +165,29 @@ def _count(length: int, repeated: Broadcast | None) -> Callable[[Iterator[pa.Rec
             if repeated is not None:
                 keep = _among(before, repeated.value) & _among(shorter, repeated.value)
                 run, before, shorter = run[keep], before[keep], shorter[keep]
-            run, first, n = np.unique(run, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (run, before[first], shorter[first], n)],
-                                             ["run", "before", "shorter", "n"])
+            _, first, n = np.unique(run, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first], shorter[first], n)], ["before", "shorter", "n"])
     return count
 
 
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds each run's own hash."""
+    for batch in batches:
+        run = _joined(*(batch.column(c).to_numpy() for c in ("before", "shorter")))
+        yield pa.RecordBatch.from_arrays([pa.array(run), *batch.columns], ["run", *batch.schema.names])
+
+
 def frequent_runs(texts: DataFrame, length: int, repeated: Broadcast | None) -> DataFrame:
-    """``(run, before, shorter, n)``: all words, or the longer runs that occur ``LEAST_PAIR`` times.
+    """``(run, n)`` of all words, or ``(run, before, shorter, n)`` of the longer runs that occur ``LEAST_PAIR`` times.
 
     ``before`` is the run without its last word, ``shorter`` the one without its first.
     """
-    found = (texts.mapInArrow(_count(length, repeated), "run bigint, before bigint, shorter bigint, n bigint").groupBy("run")
-             .agg(F.max("before").alias("before"), F.max("shorter").alias("shorter"), F.sum("n").alias("n")))
-    return found if length == 1 else found.where(F.col("n") >= LEAST_PAIR)
+    found = texts.mapInArrow(_count(length, repeated), "before bigint, shorter bigint, n bigint")
+    if length == 1:
+        return found.groupBy(F.col("before").alias("run")).agg(F.sum("n").alias("n"))
+    # Its two parts make out a run, so its own hash needn't be shuffled.
+    return (found.groupBy("before", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIR)
+            .mapInArrow(_named, "run bigint, before bigint, shorter bigint, n bigint"))
 
 
 def frequent_and_rare(values: DataFrame) -> tuple[pa.Table, DataFrame]:
@@ -220,16 +229,20 @@ def _look_up(frequent: Broadcast, rare: Broadcast) -> Callable[[Iterator[pa.Reco
     return look_up
 
 
-def grow(scratch: Scratch, length: int, counts: DataFrame, known: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def grow(scratch: Scratch, length: int, training: DataFrame, known: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The runs of ``length`` words as ``(run, n, chance)``, and what this length adds to the values of runs.
 
-    ``counts`` is from :func:`frequent_runs`, ``known`` are the runs of one word less. Values are rows ``(run, value,
+    ``training`` has the texts, ``known`` the runs of one word less. Values are rows ``(run, value,
     times, n)``: what a run adds to the log10 probability of a text, beside its last word's own, and how often it
     occurs. A run may have several.
     """
+    repeated = training.sparkSession.sparkContext.broadcast(filter_of(known.where(F.col("n") >= LEAST_PAIR)))
+    counts = scratch.keep(f"counts-{length}", frequent_runs(training, length, repeated))
     # A run is no more frequent than its parts, so both are known.
-    pairs = counts.join(known.select(F.col("run").alias("shorter"), F.col("chance").alias("lower")), "shorter").select("run", "before", "n", "lower")
-    followed = counts.groupBy("before").agg(F.sum("n").alias("kept"), F.count(F.lit(1)).alias("words"))
+    pairs = scratch.keep(f"pairs-{length}", counts.join(
+        known.select(F.col("run").alias("shorter"), F.col("chance").alias("lower")), "shorter").select("run", "before", "n", "lower"))
+    scratch.remove(f"counts-{length}")
+    followed = pairs.groupBy("before").agg(F.sum("n").alias("kept"), F.count(F.lit(1)).alias("words"))
     contexts = followed.join(known.select(F.col("run").alias("before"), F.col("n").alias("total")), "before").select(
         "before", "total", "kept", (1 - (F.col("kept") - DISCOUNT * F.col("words")) / F.col("total")).alias("rest"))
     own = (F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.col("lower")
@@ -238,7 +251,9 @@ def grow(scratch: Scratch, length: int, counts: DataFrame, known: DataFrame) ->
         gain.alias("gain"), F.max("total").alias("total"), F.max("rest").alias("rest"))
         .where(F.col("gain") >= LEAST_GAIN).select("before", "total", "rest"))
     runs = scratch.keep(f"runs-{length}", pairs.join(states, "before", "left").select(
-        "run", "n", F.coalesce(own, "lower").alias("chance"), F.log10(own / F.col("rest") / F.col("lower")).alias("value")))
+        "run", "n", F.coalesce(own, "lower").cast("float").alias("chance"),
+        F.log10(own / F.col("rest") / F.col("lower")).cast("float").alias("value")))
+    scratch.remove(f"pairs-{length}")
     none = F.lit(0).cast("bigint").alias("n")
     return runs, [runs.where("value is not null").select("run", "value", F.col("n").alias("times"), none),
                   states.select(F.col("before").alias("run"), F.log10("rest").alias("value"), F.col("total").alias("times"), none)]
@@ -261,33 +276,29 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     scratch, share = Scratch(spark, "suffix-tree"), spark.sparkContext.broadcast
     training = rows.where("not held_out").select("text")
     with shuffles_removed(spark):
-        counts = scratch.keep("counts-1", frequent_runs(training, 1, None).select("run", "n"))
+        counts = scratch.keep("counts-1", frequent_runs(training, 1, None))
         tokens, distinct, once = (x or 0 for x in counts.agg(
             F.sum("n"), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1))).first())
         unknown = (once + 1) / (tokens + 2)
         known = counts.withColumn("chance", F.col("n") * ((1 - unknown) / max(tokens, 1)))
         values = [known.select("run", F.log10("chance").alias("value"), F.col("n").alias("times"), "n")]
         for length in range(2, DEPTH + 2):
-            repeated = share(filter_of(counts.where(F.col("n") >= LEAST_PAIR)))
-            counts = scratch.keep(f"counts-{length}", frequent_runs(training, length, repeated))
-            known, more = grow(scratch, length, counts, known)
+            known, more = grow(scratch, length, training, known)
             values += more
-            if length > 2:
-                scratch.remove(f"counts-{length - 1}")
         # A run may have several values; they add up.
-        merged = scratch.keep("values", reduce(DataFrame.unionAll, values).groupBy("run").agg(
-            F.sum("value").alias("value"), F.max("times").alias("times"), F.sum("n").alias("n")))
-        scratch.remove("counts-1", f"counts-{DEPTH + 1}", *[f"{t}-{n}" for t in ("states", "runs") for n in range(2, DEPTH + 2)])
+        shares = [F.pmod("run", F.lit(SHARES)) == k for k in range(SHARES)]
+        merged = reduce(DataFrame.unionAll, [scratch.keep(f"values-{k}", reduce(DataFrame.unionAll, values).where(of_share).groupBy("run").agg(
+            F.sum("value").cast("float").alias("value"), F.max("times").alias("times"), F.sum("n").alias("n"))) for k, of_share in enumerate(shares)])
+        scratch.remove("counts-1", *[f"{t}-{n}" for t in ("states", "runs") for n in range(2, DEPTH + 2)])
         frequent, rare = frequent_and_rare(merged)
         tables = share(tuple(frequent[c].to_numpy() for c in ("run", "value", "n"))), share(filter_of(rare))
         found = scratch.keep("found", rows.mapInArrow(
             _look_up(*tables), "row bigint, run bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, value double"))
         parts = [scratch.keep("texts", found.where("run is null").drop("run"))]
-        for k in range(SHARES):
-            of_share = F.pmod("run", F.lit(SHARES)) == k
+        for k, of_share in enumerate(shares):
             parts.append(scratch.keep(f"rare-{k}", found.select("row", "run").where(of_share).join(rare.where(of_share), "run").groupBy("row").agg(
                 F.count(F.when(F.col("n") > 0, 1)).alias("n_known"), F.sum(F.log10(F.col("n") + 1)).alias("base"), F.sum("value").alias("value"))))
-        scratch.remove("values", "found")
+        scratch.remove("found", *[f"values-{k}" for k in range(SHARES)])
     each = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("row").agg(
         *[F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens")], *[F.sum(c).alias(c) for c in ("n_known", "base", "value")])
     return each.select(
