@@ -44,7 +44,7 @@ BLOCK = 1 << 22
 # Bits of a filter of runs, in words of 64; and runs whose values each task gets. 16 MB and 24 MB.
 FILTER_WORDS, FREQUENT = 1 << 21, 1 << 20
 # Rare runs are looked up in so many shares, one after another, to need less disk at once.
-SHARES = 4
+SHARES = 2
 
 # What is found in texts: a row for each text, without ``run``, and one for each rare run.
 FOUND = pa.schema([("row", pa.int64()), ("run", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
@@ -238,6 +238,7 @@ def grow(scratch: Scratch, length: int, training: DataFrame, known: DataFrame) -
     """
     repeated = training.sparkSession.sparkContext.broadcast(filter_of(known.where(F.col("n") >= LEAST_PAIR)))
     counts = scratch.keep(f"counts-{length}", frequent_runs(training, length, repeated))
+    repeated.destroy()  # each executor holds a copy on disk
     # A run is no more frequent than its parts, so both are known.
     pairs = scratch.keep(f"pairs-{length}", counts.join(
         known.select(F.col("run").alias("shorter"), F.col("chance").alias("lower")), "shorter").select("run", "before", "n", "lower"))
@@ -294,6 +295,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         tables = share(tuple(frequent[c].to_numpy() for c in ("run", "value", "n"))), share(filter_of(rare))
         found = scratch.keep("found", rows.mapInArrow(
             _look_up(*tables), "row bigint, run bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, value double"))
+        for table in tables:
+            table.destroy()
         parts = [scratch.keep("texts", found.where("run is null").drop("run"))]
         for k, of_share in enumerate(shares):
             parts.append(scratch.keep(f"rare-{k}", found.select("row", "run").where(of_share).join(rare.where(of_share), "run").groupBy("row").agg(
