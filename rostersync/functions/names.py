@@ -7,8 +7,12 @@ other whitespace survive trimming.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # ASCII whitespace: space, tab, LF, VT, FF, CR (Java's \s without UNICODE_CHARACTER_CLASS).
 _WS = r"[ \t\n\x0B\f\r]"
@@ -68,6 +72,17 @@ def name_key(full_name) -> Column:
     return F.lower(F.regexp_replace(display_name(full_name), r"^([^ 0-9]*)[ 0-9]", "$1"))
 
 
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Text in Unicode form NFC, for which Spark has no function of its own."""
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+
+def spelling(full_name) -> Column:
+    """A name for comparing how it is spelled: lower case, composed letters, single spaces and none at the ends."""
+    return F.trim(F.regexp_replace(composed(F.lower(_col(full_name))), f"{_WS}+", " "))
+
+
 def collision_suffix(count) -> Column:
     """'' for no clash, the count plus one for 1 to 8 clashes, '#' beyond."""
     n = _col(count)

@@ -478,6 +478,15 @@ def relink_accounts(spark: SparkSession, source: str) -> DataFrame:
     return found
 
 
+def find_existing_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Hand-made accounts that probably belong to persons who are about to get one, however their names are spelled."""
+    c = _ctx(spark, source)
+    i = c.inputs
+    named = hr.eligible_names(i.persons, hr.eligible_persons(i.persons, i.employees, i.allowed_posts, i.person_san, c.cfg.as_of))
+    entries = directory.entry_table(i.dir_entries, ("samaccountname", "displayname"))
+    return accounts.probable_owners(named, accounts.hand_made_accounts(entries, i.person_san, c.cfg))
+
+
 # ---------------------------------------------------------------- streams
 def stream_eligible_persons(spark: SparkSession, source: str) -> DataFrame:
     """Eligible persons maintained while employment rows arrive as a file stream."""

@@ -7,10 +7,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostersync.config import ACCOUNT_FLAGS
+from rostersync.config import ACCOUNT_FLAGS, SyncConfig
+from rostersync.functions import dn as dnf
+from rostersync.functions.names import spelling
 from rostersync.operators import hr
-from rostersync.operators.directory import entry_values
+from rostersync.operators.directory import entry_values, has_class
+from rostersync.operators.similar_names import similar_names
 from rostersync.plans.users import numbered, taken_ordinals
+from rostersync.session import cut_lineage
 
 # Latin letters for the Cyrillic ones, one each and several each.
 LATIN = {"абвгдеёзийклмнопрстуфыэіїєґўђјљњћџ": "abvgdeeziiklmnoprstufyeiiegudjlncd"}
@@ -73,6 +77,28 @@ def relinked_accounts(unlinked: DataFrame, persons: DataFrame, person_san: DataF
                         F.when(outcome == "linked", F.col("id")).alias("person_id"))
 
 
+def hand_made_accounts(entries: DataFrame, person_san: DataFrame, cfg: SyncConfig) -> DataFrame:
+    """``(dn, display_name)`` of people's accounts outside the synchronised OU that no person link names."""
+    made_by_runs = dnf.at_or_below("dn", cfg.user_ou) & (F.lower("dn") != cfg.user_ou.lower())
+    users = entries.where(has_class("user") & ~has_class("computer") & ~made_by_runs)
+    linked = person_san.select(F.col("san").alias("samaccountname")).distinct()
+    return users.join(linked, "samaccountname", "left_anti").select("dn", F.col("displayname").alias("display_name"))
+
+
+def probable_owners(named: DataFrame, made: DataFrame) -> DataFrame:
+    """``(id, dn, distance)``: persons and the accounts that probably are theirs, by names that differ in few letters.
+
+    ``named`` has ``id`` and ``description``, and a person listed with several names may match by any; ``made`` has
+    ``dn`` and ``display_name``. Of several matching names the nearest counts. All namesakes appear.
+    """
+    persons = cut_lineage(named.select("id", spelling("description").alias("name")).distinct())
+    accounts = cut_lineage(made.select("dn", spelling("display_name").alias("name")).distinct())
+    return (similar_names(persons, accounts)
+            .join(persons.withColumnRenamed("name", "left_name"), "left_name")
+            .join(accounts.withColumnRenamed("name", "right_name"), "right_name")
+            .groupBy("id", "dn").agg(F.min("distance").alias("distance")))
+
+
 def address_stem(login: Column) -> Column:
     """Letters and digits for an address, from a login in any alphabet; ``user`` if it has none that are known."""
     text = F.lower(login)
