@@ -27,7 +27,7 @@ def split_words(docs: DataFrame) -> DataFrame:
     # In plain ASCII this is what lower() does, many times faster.
     lowered = F.when(F.length("piece") == F.octet_length("piece"), F.lower("piece")).otherwise(
         F.translate("piece", string.ascii_uppercase, string.ascii_lowercase))
-    words = F.filter(F.split(lowered, "[ \t]"), lambda w: w != "")
+    words = F.array_remove(F.split(F.replace(lowered, F.lit("\t"), F.lit(" ")), " "), "")
     return pieces.select("lang", words.alias("words")).where(F.size("words") > 0)
 
 
@@ -44,7 +44,8 @@ def _counted(found: DataFrame, least: int) -> DataFrame:
     # A rarer window is no phrase of its own, but counts for its shorter prefixes.
     longest = longest.withColumn("w3", F.when(F.col("n") >= least, F.col("w3")).otherwise(""))
     # Prefixes that end in padding repeat the shorter prefix before it.
-    sums = (longest.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
+    sums = (found.sparkSession.sql("""select lang, w1, w2, w3, sum(n) as n, grouping_id() as level
+                                      from {longest} group by lang, rollup (w1, w2, w3)""", longest=longest)
             .where(F.coalesce("w3", F.lit("-")) != "").where(F.coalesce("w2", F.lit("-")) != ""))
     return sums.where("level = 7 or level < 7 and n >= " + str(int(least))).drop("level")
 
