@@ -26,6 +26,20 @@ def entry_values(dir_entries: DataFrame) -> DataFrame:
     return dir_entries.where(F.col("dn").isNotNull())
 
 
+# A group's members are dealt out in so many parts.
+MEMBER_PARTS = 512
+
+
+def dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` of a long-form directory, dealt by ``dn`` and the new column ``part``.
+
+    Equal values of an entry meet in one task, and so do all of its rows but members, which are spread. What is grouped
+    by ``dn``, ``part`` and more afterwards moves no more rows, and no task has to hold what one input file has.
+    """
+    part = F.when(F.col("attr") == "member", F.pmod(F.hash("val"), F.lit(MEMBER_PARTS))).otherwise(F.lit(-1))
+    return rows.withColumn("part", part).repartition("dn", "part")
+
+
 def first_value(attr: str) -> Column:
     """Aggregate: the value with the smallest ``pos`` of one attribute (ties: smallest value)."""
     return F.min(F.when(F.col("attr") == attr, F.struct("pos", "val"))).getField("val")
@@ -138,7 +152,7 @@ def managed_group_filter(cfg: SyncConfig) -> Column:
 def member_rows(dir_entries: DataFrame) -> DataFrame:
     """Distinct ``(dn, member)`` pairs of every entry."""
     return (entry_values(dir_entries).where(F.col("attr") == "member")
-            .select("dn", F.col("val").alias("member")).distinct())
+            .select("dn", F.col("val").alias("member")).repartition("dn", "member").distinct())
 
 
 def current_group_members(dir_entries: DataFrame, entries: DataFrame, cfg: SyncConfig) -> DataFrame:
@@ -158,6 +172,12 @@ def distinct_dns(dir_entries: DataFrame) -> DataFrame:
     return entry_values(dir_entries).select("dn").distinct()
 
 
+def dns_below(dir_entries: DataFrame, base: str) -> DataFrame:
+    """Distinct DNs that end with ``base``, lower-cased, as ``key``: all that a new entry there can clash with."""
+    key = F.lower("dn")
+    return entry_values(dir_entries).where(key.endswith(F.lower(F.lit("," + base)))).select(key.alias("key")).distinct()
+
+
 def dn_parents(dir_entries: DataFrame) -> DataFrame:
     """Leaf component, parent DN and depth of every DN as spelled."""
     return distinct_dns(dir_entries).select(
