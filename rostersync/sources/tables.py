@@ -7,11 +7,12 @@ the job instead of silently turning into NULLs or a coerced value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rostersync import schemas
+from rostersync.operators.directory import dealt, entry_values
 
 
 class SchemaMismatch(ValueError):
@@ -96,4 +97,7 @@ def load_hr_export(inputs: Inputs) -> DataFrame:
 
 def load_directory_export(dir_entries: DataFrame) -> DataFrame:
     """Directory rows with a DN, exact repeats removed, nothing else changed."""
-    return dir_entries.where(F.col("dn").isNotNull()).dropDuplicates()
+    # Sorted, exact repeats stand side by side, so nothing but the sort has to hold a task's rows.
+    same = Window.partitionBy("dn", "part", "attr", "val", "pos").orderBy("pos")
+    rows = dealt(entry_values(dir_entries)).withColumn("copy", F.row_number().over(same))
+    return rows.where(F.col("copy") == 1).select(*dir_entries.columns)

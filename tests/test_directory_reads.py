@@ -5,6 +5,7 @@ import pytest
 from rostersync import schemas
 from rostersync.operators import directory
 from rostersync.plans import sync
+from rostersync.sources.tables import load_directory_export
 
 ROWS = [("CN=g", "objectclass", 0, "group"), ("CN=g", "member", 0, "a"), ("CN=g", "member", 1, "b"), ("CN=g", "member", 1, "b"), (None, "ref", 0, "x")]
 EDITS = [("CN=g", "member", "add", "c"), ("CN=g", "member", "delete", "a"), ("CN=none", "member", "add", "x")]
@@ -20,6 +21,12 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_export_without_repeats_builds_no_hash_table(entries):
+    out = load_directory_export(entries)
+    assert "HashAggregate" not in plan(out)
+    assert sorted(map(tuple, out.collect())) == sorted({r for r in ROWS if r[0]})
+
+
 def test_members_are_spread_before_repeats_go(entries):
     out = directory.member_rows(entries)
     text = plan(out)
