@@ -6,7 +6,7 @@ sorted rows, one line or record each, so that no entry has to fit into one row o
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostersync.functions import ldif
@@ -27,13 +27,15 @@ def write_entries(dir_entries: DataFrame, folder: str) -> None:
     There is one record per ``dn`` as spelled, its values ordered by attribute, position and value. Rows without a
     DN are left out, exact repeats written once. A record goes to one file, whose lines are sorted there, not gathered.
     """
-    values = dir_entries.where(F.col("dn").isNotNull()).select("dn", "attr", "pos", "val").distinct()
-    heads = values.select("dn").distinct().select(
-        "dn", F.lit(None).cast("string").alias("attr"), F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("val"))
-    rows = heads.unionByName(values).repartition("dn").sortWithinPartitions(
-        "dn", F.col("attr").asc_nulls_first(), F.col("pos").asc_nulls_first(), "val")
-    head = F.concat(F.lit("\n"), ldif.fold(ldif.line("dn", F.col("dn"))))
-    _write(rows.select(F.when(F.col("attr").isNull(), head).otherwise(ldif.fold(ldif.line(F.col("attr"), F.col("val")))).alias("text")), folder)
+    # Sorted, exact repeats stand side by side, so nothing but the sort has to hold a task's rows.
+    record = Window.partitionBy("dn").orderBy("attr", "pos", "val")
+    value = F.struct("attr", "pos", "val")
+    rows = (dir_entries.where(F.col("dn").isNotNull()).select("dn", "attr", "pos", "val").repartition("dn")
+            .withColumn("place", F.row_number().over(record)).withColumn("before", F.lag(value).over(record))
+            .where((F.col("place") == 1) | ~F.col("before").eqNullSafe(value)))
+    head = F.concat(F.lit("\n"), ldif.fold(ldif.line("dn", F.col("dn"))), F.lit("\n"))
+    text = ldif.fold(ldif.line(F.col("attr"), F.col("val")))
+    _write(rows.select(F.when(F.col("place") == 1, F.concat(head, text)).otherwise(text).alias("text")), folder)
 
 
 def write_records(records: DataFrame, order: list[Column], folder: str) -> None:

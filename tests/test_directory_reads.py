@@ -5,6 +5,7 @@ import pytest
 from rostersync import schemas
 from rostersync.operators import directory
 from rostersync.plans import sync
+from rostersync.sources import ldif
 from rostersync.sources.tables import load_directory_export
 
 ROWS = [("CN=g", "objectclass", 0, "group"), ("CN=g", "member", 0, "a"), ("CN=g", "member", 1, "b"), ("CN=g", "member", 1, "b"), (None, "ref", 0, "x")]
@@ -27,6 +28,13 @@ def test_export_without_repeats_builds_no_hash_table(entries):
     assert sorted(map(tuple, out.collect())) == sorted({r for r in ROWS if r[0]})
 
 
+def test_dump_builds_no_hash_table(entries, tmp_folder, monkeypatch):
+    seen = []
+    monkeypatch.setattr(ldif, "_write", lambda rows, folder: seen.append(plan(rows)))
+    ldif.write_entries(entries, tmp_folder)
+    assert "HashAggregate" not in seen[0] and seen[0].count("FileScan") == 1
+
+
 def test_members_are_spread_before_repeats_go(entries):
     out = directory.member_rows(entries)
     text = plan(out)
