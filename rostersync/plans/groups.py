@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rostersync.config import GROUP_CLASSES, SyncConfig
 from rostersync.functions import dn as dnf
 from rostersync.operators import hr
-from rostersync.operators.directory import entry_values, lookup_entries, member_rows
+from rostersync.operators.directory import dns_below, entry_values, lookup_entries, member_rows
 from rostersync.operators.ranking import global_positions
 from rostersync.session import cut_lineage
 from rostersync.sources.tables import Inputs
@@ -109,9 +109,8 @@ def relabel_changes(dir_entries: DataFrame, relabels: DataFrame) -> DataFrame:
     return attribute_changes(dir_entries, targets, attrs)
 
 
-def _known_keys(dir_entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    dns = (entry_values(dir_entries).select(F.lower("dn").alias("__dk")).distinct()
-           .withColumn("__dn_hit", F.lit(True)))
+def _known_keys(dir_entries: DataFrame, ou: str) -> tuple[DataFrame, DataFrame]:
+    dns = dns_below(dir_entries, ou).select(F.col("key").alias("__dk"), F.lit(True).alias("__dn_hit"))
     logins = (dir_entries.where(F.col("attr") == "samaccountname")
               .select(F.lower("val").alias("__sk")).distinct().withColumn("__login_hit", F.lit(True)))
     return dns, logins
@@ -126,7 +125,7 @@ def plan_unit_groups(inp: Inputs, spec: UnitSpec) -> DataFrame:
     san = F.concat(F.lit(spec.prefix), F.col("id"))
     planned = units.select("id", san.alias("san"), dnf.make_dn(san, spec.ou).alias("dn"),
                            label.alias("label"))
-    dns, logins = _known_keys(inp.dir_entries)
+    dns, logins = _known_keys(inp.dir_entries, spec.ou)
     x = (planned.withColumn("__dk", F.lower("dn")).withColumn("__sk", F.lower("san"))
          .join(dns, "__dk", "left").join(logins, "__sk", "left"))
     outcome = (F.when(F.col("__dn_hit"), F.lit("dn_exists"))
@@ -229,13 +228,17 @@ def membership_changes(dir_entries: DataFrame, desired: DataFrame) -> DataFrame:
     Groups whose only desired row has a NULL member lose all their members;
     groups absent from ``desired`` are untouched. Members compare exactly.
     """
-    groups = desired.select("dn").distinct()
-    current = member_rows(dir_entries).join(groups, "dn", "left_semi")
-    want = desired.where(F.col("member").isNotNull()).select("dn", "member").distinct()
-    adds = want.join(current, ["dn", "member"], "left_anti").withColumn("op", F.lit("add"))
-    deletes = current.join(want, ["dn", "member"], "left_anti").withColumn("op", F.lit("delete"))
-    return adds.unionByName(deletes).select(
-        "dn", F.lit("member").alias("attr"), "op", F.col("member").alias("val"))
+    # There are about as many groups as departments and posts, so their names fit into every task.
+    groups = F.broadcast(desired.select("dn").distinct())
+    current = (entry_values(dir_entries).where(F.col("attr") == "member").join(groups, "dn", "left_semi")
+               .select("dn", F.col("val").alias("member"), F.lit(False).alias("wanted")))
+    want = desired.where(F.col("member").isNotNull()).select("dn", "member", F.lit(True).alias("wanted"))
+    # A pair on one side only is an edit.
+    pairs = current.unionByName(want).repartition("dn", "member").groupBy("dn", "member").agg(
+        F.max("wanted").alias("wanted"), F.min("wanted").alias("new"))
+    return pairs.where(F.col("wanted") == F.col("new")).select(
+        "dn", F.lit("member").alias("attr"), F.when(F.col("new"), F.lit("add")).otherwise(F.lit("delete")).alias("op"),
+        F.col("member").alias("val"))
 
 
 def member_lists(desired: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from rostersync import schemas
 from rostersync.operators import directory
-from rostersync.plans import sync
+from rostersync.plans import groups, sync
 from rostersync.sources import ldif
 from rostersync.sources.tables import load_directory_export
 
@@ -40,3 +40,10 @@ def test_members_are_spread_before_repeats_go(entries):
     text = plan(out)
     assert text.rindex("HashAggregate") < text.index("Exchange")
     assert sorted(map(tuple, out.collect())) == [("CN=g", "a"), ("CN=g", "b")]
+
+
+def test_member_edits_read_members_once(spark, entries):
+    desired = spark.createDataFrame([("CN=g", "b"), ("CN=g", "c"), ("CN=h", None)], "dn string, member string")
+    out = groups.membership_changes(entries, desired)
+    assert plan(out).count("FileScan") == 1
+    assert sorted(map(tuple, out.collect())) == [("CN=g", "member", "add", "c"), ("CN=g", "member", "delete", "a")]
