@@ -1,5 +1,7 @@
 """Steps over the whole directory read it, and move its rows, no more often than they must."""
 
+import re
+
 import pytest
 
 from rostersync import schemas
@@ -47,3 +49,10 @@ def test_member_edits_read_members_once(spark, entries):
     out = groups.membership_changes(entries, desired)
     assert plan(out).count("FileScan") == 1
     assert sorted(map(tuple, out.collect())) == [("CN=g", "member", "add", "c"), ("CN=g", "member", "delete", "a")]
+
+
+def test_changed_values_move_the_directory_once(spark, entries):
+    out = sync.directory_after_changes(entries, spark.createDataFrame(EDITS, schemas.CHANGES))
+    # Besides DNs alone, which are looked up.
+    assert len(re.findall(r"Exchange hashpartitioning\(dn#\d+, [a-z]+#", plan(out))) == 1
+    assert sorted(map(tuple, out.collect())) == [("CN=g", "member", "b"), ("CN=g", "member", "c"), ("CN=g", "objectclass", "group")]
