@@ -51,6 +51,13 @@ def test_member_edits_read_members_once(spark, entries):
     assert sorted(map(tuple, out.collect())) == [("CN=g", "member", "add", "c"), ("CN=g", "member", "delete", "a")]
 
 
+def test_added_entries_move_the_directory_once(spark, entries):
+    new = spark.createDataFrame([("CN=n", "cn", 0, "n"), ("CN=n", "cn", 0, "n")], schemas.DIR_ENTRIES)
+    out = sync.directory_after_adds(entries, new)
+    assert plan(out).count("Exchange") == 1
+    assert out.count() == 4
+
+
 def test_changed_values_move_the_directory_once(spark, entries):
     out = sync.directory_after_changes(entries, spark.createDataFrame(EDITS, schemas.CHANGES))
     # Besides DNs alone, which are looked up.
