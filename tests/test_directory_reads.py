@@ -6,7 +6,7 @@ import pytest
 
 from rostersync import schemas
 from rostersync.operators import directory
-from rostersync.plans import groups, sync
+from rostersync.plans import groups, history, sync
 from rostersync.sources import ldif
 from rostersync.sources.tables import load_directory_export
 
@@ -63,3 +63,10 @@ def test_changed_values_move_the_directory_once(spark, entries):
     # Besides DNs alone, which are looked up.
     assert len(re.findall(r"Exchange hashpartitioning\(dn#\d+, [a-z]+#", plan(out))) == 1
     assert sorted(map(tuple, out.collect())) == [("CN=g", "member", "b"), ("CN=g", "member", "c"), ("CN=g", "objectclass", "group")]
+
+
+def test_state_looks_up_deleted_values_only(spark, entries, tmp_folder):
+    log = history.EditLog(spark, f"{tmp_folder}/log", entries)
+    log.write(history.value_edits(entries, spark.createDataFrame(EDITS, schemas.CHANGES)))
+    assert "EqualTo(op,delete)" in plan(log.state())
+    assert {(r.attr, r.val) for r in log.state().collect()} == {("member", "b"), ("member", "c"), ("objectclass", "group")}
