@@ -65,6 +65,12 @@ def test_changed_values_move_the_directory_once(spark, entries):
     assert sorted(map(tuple, out.collect())) == [("CN=g", "member", "b"), ("CN=g", "member", "c"), ("CN=g", "objectclass", "group")]
 
 
+def test_run_edits_read_the_directory_once_more(spark, entries):
+    out = sync.apply_changes(entries, spark.createDataFrame(EDITS, schemas.CHANGES))
+    assert plan(out).count("FileScan") == 1
+    assert sorted(map(tuple, out.collect())) == [("CN=g", "member", 1, "b"), ("CN=g", "member", 2, "c"), ("CN=g", "objectclass", 0, "group")]
+
+
 def test_state_looks_up_deleted_values_only(spark, entries, tmp_folder):
     log = history.EditLog(spark, f"{tmp_folder}/log", entries)
     log.write(history.value_edits(entries, spark.createDataFrame(EDITS, schemas.CHANGES)))
