@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostersync.llm.disk import shuffles_removed
+from rostersync.session import shuffles_removed
 from rostersync.session import new_folder
 
 BREAKS = r"[.,;:!?\n\x0B\f\r]"

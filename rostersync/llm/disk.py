@@ -1,33 +1,11 @@
-"""Keeping the disk that a job's shuffles take within bounds."""
+"""Keeping the disk that a job's own tables take within bounds."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rostersync.session import new_folder
 
-_REMOVE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Within this block, each query's shuffle files go as soon as it has ended.
-
-    For jobs that count in several passes, each written before the next one starts: their peak is one pass.
-    """
-    before = spark.conf.get(_REMOVE, None)
-    spark.conf.set(_REMOVE, "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_REMOVE)
-        else:
-            spark.conf.set(_REMOVE, before)
-
 
 class Scratch:
     """Tables that a job writes for itself in the shared folder and removes as soon as it is done with them."""

@@ -30,7 +30,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostersync.llm.disk import Scratch, shuffles_removed
+from rostersync.llm.disk import Scratch
+from rostersync.session import shuffles_removed
 
 DEPTH = 3
 # A next word is kept with a context if it follows it at least so often.
