@@ -230,13 +230,13 @@ def membership_changes(dir_entries: DataFrame, desired: DataFrame) -> DataFrame:
     """
     # There are about as many groups as departments and posts, so their names fit into every task.
     groups = F.broadcast(desired.select("dn").distinct())
-    current = (entry_values(dir_entries).where(F.col("attr") == "member").join(groups, "dn", "left_semi")
+    current = (entry_values(dir_entries).where(F.col("attr") == "member")
                .select("dn", F.col("val").alias("member"), F.lit(False).alias("wanted")))
     want = desired.where(F.col("member").isNotNull()).select("dn", "member", F.lit(True).alias("wanted"))
     # A pair on one side only is an edit.
     pairs = current.unionByName(want).repartition("dn", "member").groupBy("dn", "member").agg(
         F.max("wanted").alias("wanted"), F.min("wanted").alias("new"))
-    return pairs.where(F.col("wanted") == F.col("new")).select(
+    return pairs.where(F.col("wanted") == F.col("new")).join(groups, "dn", "left_semi").select(
         "dn", F.lit("member").alias("attr"), F.when(F.col("new"), F.lit("add")).otherwise(F.lit("delete")).alias("op"),
         F.col("member").alias("val"))
 
