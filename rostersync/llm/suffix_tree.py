@@ -15,7 +15,8 @@ before it, and what is given to shorter states after it. One join thus scores al
 Most runs occur once and tell nothing. Runs are counted length by length, and only those whose two parts of one
 word less occur again go on. A bit filter of fixed size knows these parts; once it fills up, more runs go on than
 need to, but no result changes. Likewise, the values of the most frequent runs go to the tasks that read the texts,
-as many as fit a fixed size. These tasks write down the rarer runs, which a join then looks up.
+as many as fit a fixed size. These tasks list the rarer runs, which a join then looks up. Texts are scored in slices,
+so the lists of only one slice take disk at a time.
 """
 
 from __future__ import annotations
@@ -40,16 +41,17 @@ LEAST_PAIR = 2
 LEAST_GAIN = 2.0
 # Taken off each count of a next word and given to the shorter state.
 DISCOUNT = 0.6
-# Bytes of text read at once.
-BLOCK = 1 << 22
+# Bytes of text read at once; and of those, letters whose words are hashed at once, few enough for a processor's cache.
+BLOCK, LETTERS_AT_ONCE = 1 << 22, 1 << 18
 # Bits of a filter of runs, in words of 64; and runs whose values each task gets. 16 MB and 24 MB.
 FILTER_WORDS, FREQUENT = 1 << 21, 1 << 20
-# Rare runs are looked up in so many shares, one after another, to need less disk at once.
-SHARES = 2
+# Values of runs are merged in so many shares and texts scored in so many slices, one after another, to need less disk at once.
+SHARES, SLICES = 2, 4
 
-# What is found in texts: a row for each text, without ``run``, and one for each rare run.
-FOUND = pa.schema([("row", pa.int64()), ("run", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
-                   ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("value", pa.float64())])
+# What is found in texts: a row for each text, with ``found``, and one for each rare run, without it.
+TEXT = pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                  ("base", pa.float64()), ("value", pa.float64())])
+FOUND = pa.schema([("row", pa.int64()), ("run", pa.int64()), ("found", TEXT)])
 
 END_HASH = np.int64(-1)  # the end of a text, among the words; also what stands before its first word
 
@@ -78,7 +80,7 @@ def _word_hashes(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.n
     fresh[begins] = True
     places, hashes, low = [], [], 0
     while low < len(data):
-        high = min(low + BLOCK, len(data))
+        high = min(low + LETTERS_AT_ONCE, len(data))
         while high < len(data) and LETTERS[data[high]] and not fresh[high]:  # not within a word
             high += 1
         letters = LETTERS[data[low:high]]
@@ -205,7 +207,10 @@ def frequent_and_rare(values: DataFrame) -> tuple[pa.Table, DataFrame]:
 
 
 def _look_up(frequent: Broadcast, rare: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A row for each text with what its frequent runs add, and one with only ``row`` and ``run`` for each rare run in it."""
+    """A row for each text with what its frequent runs add, and one with only ``row`` and ``run`` for each rare run in it.
+
+    The row of a text has its number as ``run``, so that a join spreads these rows too.
+    """
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, values, counts = frequent.value
         known = np.zeros(FILTER_WORDS, np.uint64)
@@ -222,14 +227,26 @@ def _look_up(frequent: Broadcast, rare: Broadcast) -> Callable[[Iterator[pa.Reco
                     for total, part in zip(sums, (counts[place] > 0, np.log10(counts[place] + 1), values[place])):
                         total += np.bincount(text, part, len(sizes))
                 other = _among(run, rare.value)
-                none = [pa.nulls(int(other.sum()), kind) for kind in FOUND.types[2:]]
-                yield pa.RecordBatch.from_arrays([pa.array(row[of[at[other]]]), pa.array(run[other]), *none], schema=FOUND)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row[of[at[other]]]), pa.array(run[other]), pa.nulls(int(other.sum()), TEXT)], schema=FOUND)
+            text = [rows.column("doc_id"), rows.column("held_out"), pa.array(sizes), pa.array(sums[0].astype(int)), *map(pa.array, sums[1:])]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("row"), pa.nulls(len(row), pa.int64()), rows.column("doc_id"), rows.column("held_out"), pa.array(sizes),
-                 pa.array(sums[0].astype(int)), *map(pa.array, sums[1:])], schema=FOUND)
+                [rows.column("row"), rows.column("row"), pa.StructArray.from_arrays(text, fields=list(TEXT))], schema=FOUND)
     return look_up
 
 
+def score_slice(texts: DataFrame, frequent: Broadcast, known: Broadcast, rare: DataFrame) -> DataFrame:
+    """What all runs of each text add up to, one row for each of ``texts``. ``known`` is the filter of the ``rare`` runs."""
+    found = texts.mapInArrow(_look_up(frequent, known), "row bigint, run bigint, found struct<"
+                             "doc_id: bigint, held_out: boolean, n_tokens: bigint, n_known: bigint, base: double, value: double>")
+    # A text's own row has its sums already, whatever run its number may happen to be.
+    return found.join(rare.select("run", "n", "value"), "run", "left").groupBy("row").agg(
+        *[F.max(f"found.{c}").alias(c) for c in ("doc_id", "held_out", "n_tokens")],
+        F.sum(F.coalesce("found.n_known", F.when(F.col("n") > 0, 1))).alias("n_known"),
+        F.sum(F.coalesce("found.base", F.log10(F.col("n") + 1))).alias("base"),
+        F.sum(F.coalesce("found.value", "value")).alias("value"))
+
+
 def grow(scratch: Scratch, length: int, training: DataFrame, known: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The runs of ``length`` words as ``(run, n, chance)``, and what this length adds to the values of runs.
 
@@ -294,17 +311,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         scratch.remove("counts-1", *[f"{t}-{n}" for t in ("states", "runs") for n in range(2, DEPTH + 2)])
         frequent, rare = frequent_and_rare(merged)
         tables = share(tuple(frequent[c].to_numpy() for c in ("run", "value", "n"))), share(filter_of(rare))
-        found = scratch.keep("found", rows.mapInArrow(
-            _look_up(*tables), "row bigint, run bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, value double"))
+        # Equal rows share a slice, so a row is scored once even if ``docs`` comes in another order each time.
+        of_slice = F.pmod(F.xxhash64("doc_id", "text"), F.lit(SLICES))
+        each = reduce(DataFrame.unionAll, [scratch.keep(f"texts-{k}", score_slice(rows.where(of_slice == k), *tables, rare)) for k in range(SLICES)])
         for table in tables:
             table.destroy()
-        parts = [scratch.keep("texts", found.where("run is null").drop("run"))]
-        for k, of_share in enumerate(shares):
-            parts.append(scratch.keep(f"rare-{k}", found.select("row", "run").where(of_share).join(rare.where(of_share), "run").groupBy("row").agg(
-                F.count(F.when(F.col("n") > 0, 1)).alias("n_known"), F.sum(F.log10(F.col("n") + 1)).alias("base"), F.sum("value").alias("value"))))
-        scratch.remove("found", *[f"values-{k}" for k in range(SHARES)])
-    each = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("row").agg(
-        *[F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens")], *[F.sum(c).alias(c) for c in ("n_known", "base", "value")])
+        scratch.remove(*[f"values-{k}" for k in range(SHARES)])
     return each.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),

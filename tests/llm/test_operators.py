@@ -282,3 +282,15 @@ def test_empty_tables(spark, vocabulary, tmp_folder):
                 top_k.top_k(spark.createDataFrame([], "vec_id bigint, embedding array<float>"), F.lit(True)),
                 host_trust.judge_urls(spark.createDataFrame([], "page_id bigint, url string, html string"))):
         assert out.count() == 0
+
+
+def test_tables_kept_hold_each_run_once(spark, monkeypatch):
+    """Disk for scores doesn't grow with how often runs occur."""
+    kept, keep = [], suffix_tree.Scratch.keep
+    monkeypatch.setattr(suffix_tree.Scratch, "keep", lambda *a: kept.append(keep(*a)) or kept[-1])
+    monkeypatch.setattr(suffix_tree.Scratch, "remove", lambda *_: None)
+    monkeypatch.setattr(suffix_tree, "FREQUENT", 0)
+    text = " ".join(WORDS[:5] * 8)
+    docs = spark.createDataFrame([(i, text) for i in range(40)], "doc_id bigint, text string")
+    assert suffix_tree.score_texts(docs, F.col("doc_id") % 7 == 2).count() == 40
+    assert max(df.count() for df in kept) <= 40
