@@ -2,7 +2,7 @@
 
 Texts are cut into chunks where a rolling hash of the last bytes hits a fixed
 pattern, so documents that share a passage share its chunks wherever the passage
-stands. A task encodes each chunk once and reuses the ids. Tokens may span the
+stands. A task encodes each chunk once and reuses the ids; they go when it ends. Tokens may span the
 join of two chunks, so the ids near a join are not taken from the chunks: the text
 from the last sure token border before the join to the first one after it is encoded
 again, and where a chunk has no sure border, on through the chunks that follow.
@@ -19,7 +19,7 @@ import re
 import sys
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ KEPT_CHUNKS = 50_000
 # One place in so many bytes ends a chunk, on average.
 CHUNK_BYTES = 256
 # Bytes of ids or text in one record batch of results.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 _SURE = re.compile(rb"[!-~](?= )")
 _GAP = re.compile(r"\s ")
@@ -62,16 +62,29 @@ class Vocabulary:
         read = json.loads(spec)
         byte = _byte_of_character()
         special = {t["content"]: t["id"] for t in read["added_tokens"]}
-        ranks = {bytes(byte[c] for c in token): i
-                 for token, i in read["model"]["vocab"].items() if token not in special}
-        self._special = tuple(special)
-        self._bpe = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
-        self._bytes = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
-        self._starts = np.array([self._bytes.get(i, b"").startswith(b" ") for i in range(max(self._bytes) + 1)])
+        known = {i: bytes(byte[c] for c in token) for token, i in read["model"]["vocab"].items() if token not in special}
+        known |= {i: t.encode() for t, i in special.items()}
+        self._special = special
+        self._tokens = pa.array([known.get(i) for i in range(max(known) + 1)], pa.large_binary())
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the ids of words and chunks seen so far."""
         self._words: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._chunks: dict[bytes, tuple | None] = {}
 
+    @cached_property
+    def _bpe(self) -> tiktoken.Encoding:
+        """Only made where texts are encoded."""
+        special = set(self._special.values())
+        ranks = {t: i for i, t in enumerate(self._tokens.to_pylist()) if t is not None and i not in special}
+        return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=self._special)
+
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        return np.array([(t or b"").startswith(b" ") for t in self._tokens.to_pylist()])
+
     def _learn(self, words: set[str]) -> None:
         """Encode words, each after a space, in one call; only the first token of each starts with one."""
         again = words & self._older.keys()
@@ -131,7 +144,11 @@ class Vocabulary:
         return b"".join([*ids, self.encode(join.decode())])
 
     def decode(self, ids: bytes) -> str:
-        return b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
+        tokens = self._tokens.take(pa.array(np.frombuffer(ids, "<u4")))
+        if tokens.null_count:
+            raise KeyError("an id that the vocabulary lacks")
+        _, ends, data = tokens.buffers()  # the tokens' bytes stand one after another
+        return data.to_pybytes()[:np.frombuffer(ends, np.int64)[len(tokens)]].decode(errors="replace") if len(tokens) else ""
 
 
 def chunk_ends(text: bytes) -> list[int]:
@@ -159,12 +176,12 @@ def shared_vocabulary(df: DataFrame, path: str):
 
 
 def in_batches(rows: Iterator[tuple], names: list[str], types: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
-    """Record batches of bounded size from rows whose last value is text or bytes."""
+    """Record batches of bounded size from rows of numbers, texts and bytes."""
     held: list[tuple] = []
     size = 0
     for row in rows:
         held.append(row)
-        size += len(row[-1]) + 64
+        size += sum(len(x) for x in row if isinstance(x, (str, bytes))) + 64
         if size >= BATCH_BYTES:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
             held, size = [], 0
@@ -185,7 +202,10 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
         bpe = vocabulary(spec.value)
         rows = ((i, bpe.encode_chunked(t.as_py() or b""))
                 for b in batches for i, t in zip(b.column(0).to_pylist(), b.column(1)))
-        return in_batches(rows, ["doc_id", "ids"], [pa.int64(), pa.binary()])
+        try:
+            yield from in_batches(rows, ["doc_id", "ids"], [pa.int64(), pa.binary()])
+        finally:  # the process may decode next
+            bpe.forget()
 
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, "doc_id bigint, ids binary")
 

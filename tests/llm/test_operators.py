@@ -284,6 +284,19 @@ def test_empty_tables(spark, vocabulary, tmp_folder):
         assert out.count() == 0
 
 
+def test_encoder_memory(vocabulary):
+    """A process that only decodes builds no encoder, and no ids of words or chunks outlive the task that learned them."""
+    with open(vocabulary, "rb") as file:
+        known = bpe.Vocabulary(file.read())
+    assert known.decode(b"") == "" and "_bpe" not in vars(known)
+    text = " ".join(f"word{i} here" for i in range(5000))
+    ids = known.encode_chunked(text.encode())
+    assert known.decode(ids) == text and known._words and known._chunks
+    known.forget()
+    assert not known._words and not known._older and not known._chunks
+    assert known.encode_chunked(text.encode()) == ids
+
+
 def test_tables_kept_hold_each_run_once(spark, monkeypatch):
     """Disk for scores doesn't grow with how often runs occur."""
     kept, keep = [], suffix_tree.Scratch.keep
