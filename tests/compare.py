@@ -5,13 +5,23 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import decimal
+import os
 
 import duckdb
+import pytest
 
 TABLES = ("persons", "employees", "departments", "posts", "allowed_posts", "person_san",
           "department_san", "post_san", "dir_entries")
 
 
+def data_root() -> str:
+    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root.rstrip("/")
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every input table of ``folder`` as a view."""
     con = duckdb.connect()

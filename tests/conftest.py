@@ -8,14 +8,6 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(__file__))
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root.rstrip("/")
-
-
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="rostersync-tests-")

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from rostersync import jobs
 from rostersync.plans.context import RunContext
 from rostersync.plans.sync import provision_users

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from rostersync import jobs
 from rostersync.config import SyncConfig
 from rostersync.operators import directory, hr

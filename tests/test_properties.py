@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from rostersync import jobs, schemas
 from rostersync.config import SyncConfig
 from rostersync.operators.directory import entry_table

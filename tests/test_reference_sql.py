@@ -4,8 +4,7 @@ import inspect
 
 import pytest
 
-from compare import differences, duck
-from conftest import data_root
+from compare import data_root, differences, duck
 from rostersync import jobs
 from rostersync.operators import reference_sql as operators_sql
 from rostersync.plans import reference_sql as plans_sql
