@@ -90,8 +90,9 @@ def comma_suffixes(dn) -> Column:
 
 def under_key(dn) -> Column:
     """Lower-cased DN and all its comma suffixes: the keys of the bases that contain it."""
-    d = _col(dn)
-    return F.concat(F.array(F.lower(d)), F.transform(comma_suffixes(d), F.lower))
+    # Put together from the last piece on, so that the DN is lower-cased and split once, not once for each suffix.
+    return F.aggregate(F.reverse(F.split(F.lower(_col(dn)), ",", -1)), F.array().cast("array<string>"), lambda longer, piece: F.concat(
+        F.array(F.concat_ws(",", piece, F.try_element_at(longer, F.lit(1)))), longer))
 
 
 def at_or_below(dn, base: str) -> Column:

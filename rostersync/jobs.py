@@ -294,9 +294,9 @@ def plan_new_users_unique(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _admitted(spark, source) -> tuple[RunContext, DataFrame]:
-    c = _ctx(spark, source)
+    c = RunContext.open(spark, source, attrs=directory.RUN_ATTRS)
     plan = up.plan_users(c.inputs, c.cfg, c.users, c.entries)
-    return c, up.admit_new_users(plan, c.inputs.dir_entries, c.cfg)
+    return c, up.admit_new_users(plan, c.inputs.dir_entries, c.cfg, dns=c.dns)
 
 
 def admit_new_users(spark: SparkSession, source: str) -> DataFrame:
@@ -513,7 +513,7 @@ def run_rejects(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_changes(spark: SparkSession, source: str) -> DataFrame:
-    return _ctx(spark, source).changes
+    return RunContext.open(spark, source, attrs=directory.RUN_ATTRS).changes
 
 
 def directory_after_adds(spark: SparkSession, source: str) -> DataFrame:
@@ -525,7 +525,7 @@ def directory_after_adds(spark: SparkSession, source: str) -> DataFrame:
 
 
 def directory_after_changes(spark: SparkSession, source: str) -> DataFrame:
-    c = _ctx(spark, source)
+    c = RunContext.open(spark, source, attrs=directory.RUN_ATTRS)
     return sp.directory_after_changes(c.inputs.dir_entries, c.changes)
 
 

@@ -33,25 +33,29 @@ class RunContext:
     into the session's shared folder; a whole run passes a ``keep`` that writes
     into its run folder, so a resumed run reads the very same opening state.
     ``snapshots`` holds opening views that the run before has already written.
+    ``attrs`` are the attributes in the per-entry table and the snapshots.
     """
 
-    def __init__(self, inputs: Inputs, cfg: SyncConfig, keep: Keep | None = None, snapshots: dict[str, DataFrame] | None = None):
+    def __init__(self, inputs: Inputs, cfg: SyncConfig, keep: Keep | None = None, snapshots: dict[str, DataFrame] | None = None,
+                 attrs: tuple[str, ...] = directory.ENTRY_ATTRS):
         self.inputs = inputs
         self.cfg = cfg
         self.keep = keep or checkpoint_keep
         self.snapshots = snapshots or {}
+        self.attrs = attrs
 
     def _opening(self, name: str, view: Callable[[], DataFrame]) -> DataFrame:
         return self.snapshots[name] if name in self.snapshots else self.keep(name, view())
 
     @classmethod
-    def open(cls, spark: SparkSession, source: str, cfg: SyncConfig | None = None) -> "RunContext":
+    def open(cls, spark: SparkSession, source: str, cfg: SyncConfig | None = None,
+             attrs: tuple[str, ...] = directory.ENTRY_ATTRS) -> "RunContext":
         inputs = Inputs(spark, source)
         folder = spark.conf.get(CONF_LINKS, None)
         store = LinkStore(spark, folder) if folder else None
         if store and store.parts():
             inputs = inputs.replace(**{table: store.table(kind) for kind, (table, _) in TABLES.items()})
-        return cls(inputs, cfg or config_from_spark(spark))
+        return cls(inputs, cfg or config_from_spark(spark), attrs=attrs)
 
     @property
     def spark(self) -> SparkSession:
@@ -59,7 +63,12 @@ class RunContext:
 
     @cached_property
     def entries(self) -> DataFrame:
-        return self._opening("entries", lambda: directory.entry_table(self.inputs.dir_entries))
+        return self._opening("entries", lambda: directory.entry_table(self.inputs.dir_entries, self.attrs))
+
+    @cached_property
+    def dns(self) -> DataFrame:
+        """Every DN once. New entries are checked against it several times, and lower-casing the DN of each value would take long."""
+        return self.keep("dns", directory.distinct_dns(self.inputs.dir_entries))
 
     @cached_property
     def users(self) -> DataFrame:
@@ -81,7 +90,7 @@ class RunContext:
     @cached_property
     def admitted(self) -> DataFrame:
         return self.keep("admitted", up.admit_new_users(self.plan, self.inputs.dir_entries, self.cfg,
-                                                        keep=self.keep))
+                                                        keep=self.keep, dns=self.dns))
 
     # groups
     @cached_property
@@ -98,7 +107,7 @@ class RunContext:
 
     @cached_property
     def planned_groups(self) -> dict[str, DataFrame]:
-        return {spec.kind: gp.plan_unit_groups(self.inputs, spec) for spec in gp.unit_specs(self.cfg)}
+        return {spec.kind: gp.plan_unit_groups(self.inputs, spec, self.dns) for spec in gp.unit_specs(self.cfg)}
 
     def membership(self, kind: str) -> DataFrame:
         spec = {s.kind: s for s in gp.unit_specs(self.cfg)}[kind]

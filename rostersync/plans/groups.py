@@ -109,15 +109,18 @@ def relabel_changes(dir_entries: DataFrame, relabels: DataFrame) -> DataFrame:
     return attribute_changes(dir_entries, targets, attrs)
 
 
-def _known_keys(dir_entries: DataFrame, ou: str) -> tuple[DataFrame, DataFrame]:
-    dns = dns_below(dir_entries, ou).select(F.col("key").alias("__dk"), F.lit(True).alias("__dn_hit"))
+def _known_keys(dir_entries: DataFrame, dns: DataFrame, ou: str) -> tuple[DataFrame, DataFrame]:
+    dns = dns_below(dns, ou).select(F.col("key").alias("__dk"), F.lit(True).alias("__dn_hit"))
     logins = (dir_entries.where(F.col("attr") == "samaccountname")
               .select(F.lower("val").alias("__sk")).distinct().withColumn("__login_hit", F.lit(True)))
     return dns, logins
 
 
-def plan_unit_groups(inp: Inputs, spec: UnitSpec) -> DataFrame:
-    """A group for every unit without a link (less excluded codes), and whether it can be created."""
+def plan_unit_groups(inp: Inputs, spec: UnitSpec, dns: DataFrame | None = None) -> DataFrame:
+    """A group for every unit without a link (less excluded codes), and whether it can be created.
+
+    ``dns`` may give the DNs of the directory without repeats, which are quicker to compare.
+    """
     units = hr.unlinked(getattr(inp, spec.units), "id", getattr(inp, spec.links), spec.link_key)
     if spec.excluded:
         units = hr.drop_listed(units, "id", spec.excluded)
@@ -125,7 +128,7 @@ def plan_unit_groups(inp: Inputs, spec: UnitSpec) -> DataFrame:
     san = F.concat(F.lit(spec.prefix), F.col("id"))
     planned = units.select("id", san.alias("san"), dnf.make_dn(san, spec.ou).alias("dn"),
                            label.alias("label"))
-    dns, logins = _known_keys(inp.dir_entries, spec.ou)
+    dns, logins = _known_keys(inp.dir_entries, inp.dir_entries if dns is None else dns, spec.ou)
     x = (planned.withColumn("__dk", F.lower("dn")).withColumn("__sk", F.lower("san"))
          .join(dns, "__dk", "left").join(logins, "__sk", "left"))
     outcome = (F.when(F.col("__dn_hit"), F.lit("dn_exists"))

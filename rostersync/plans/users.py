@@ -110,7 +110,7 @@ def plan_new_users_unique(named: DataFrame, dir_entries: DataFrame, entries: Dat
 
 
 def admit_new_users(plan: DataFrame, dir_entries: DataFrame, cfg: SyncConfig,
-                    keep=None) -> DataFrame:
+                    keep=None, dns: DataFrame | None = None) -> DataFrame:
     """Decide per planned user: accepted, or the first of null_name, dn_exists,
     login_exists, duplicate_in_batch.
 
@@ -120,8 +120,9 @@ def admit_new_users(plan: DataFrame, dir_entries: DataFrame, cfg: SyncConfig,
     result keeps the planned columns for the steps that create the account.
     The checked candidates are read three times (rows and two minimums), so
     they are materialised once through ``keep`` (default: a checkpoint).
+    ``dns`` may give the DNs of ``dir_entries`` without repeats, which are quicker to compare.
     """
-    known_dn = dns_below(dir_entries, cfg.user_ou).select(F.col("key").alias("__dk"), F.lit(True).alias("__dn_hit"))
+    known_dn = dns_below(dir_entries if dns is None else dns, cfg.user_ou).select(F.col("key").alias("__dk"), F.lit(True).alias("__dn_hit"))
     known_login = (dir_entries.where(F.col("attr") == "samaccountname")
                    .select(F.lower("val").alias("__sk")).distinct().withColumn("__login_hit", F.lit(True)))
     x = (plan.distinct().withColumn("dn", dnf.make_dn("cn", cfg.user_ou))

@@ -169,6 +169,19 @@ def test_one_account_for_a_name_listed_twice(spark, tmp_folder):
     assert sorted(r.id for r in made.collect()) == ["1", "2", "3"]
 
 
+def test_new_entries_are_checked_without_reading_each_value_again(spark, tmp_folder):
+    """A run reads the attributes it decides by, and lists DNs once for all its checks."""
+    taken = [("cn=ORLOVA Anna,ou=syncusers,DC=example,DC=org", "whencreated", 0, "2020"),
+             ("CN=dept-d1,OU=Departments,OU=SyncGroups,OU=SecurityGroups,DC=example,DC=org", "member", 0, "x")] * 2
+    folder = export(spark, tmp_folder, [("1", "Orlova Anna"), ("2", "Belov Petr")], DOMAIN + taken)
+    c, admitted = jobs._admitted(spark, folder)
+    assert {r.id: r.outcome for r in admitted.collect()} == {"1": "dn_exists", "2": "accepted"}
+    assert c.entries.columns == ["dn", "classes", "name", "samaccountname", "displayname"]
+    assert sorted(r.dn for r in c.dns.collect()) == sorted({r[0] for r in DOMAIN + taken})
+    for planned in c.planned_groups.values():
+        assert "FileScan parquet [dn#" not in planned._jdf.queryExecution().executedPlan().toString()
+
+
 def test_audit_lines_with_line_breaks_are_appended_once(spark, tmp_folder):
     lines = spark.createDataFrame([("m", '"a\r\nb"'), ("m", '"c"')], "month string, line string")
     for _ in range(2):

@@ -85,6 +85,13 @@ def test_ancestors_honour_escaped_commas(spark):
     assert got == [["OU=Staff,DC=example,DC=org", "DC=example,DC=org", "DC=org"], []]
 
 
+def test_keys_of_containing_bases(spark):
+    dns = ["CN=Smith\\, J,OU=Staff,DC=org", "DC=ORG", "", "A,,B,"]
+    got = [set(r[0]) for r in spark.createDataFrame([(d,) for d in dns], "dn string").select(dnf.under_key("dn")).collect()]
+    assert got == [{"cn=smith\\, j,ou=staff,dc=org", " j,ou=staff,dc=org", "ou=staff,dc=org", "dc=org"}, {"dc=org"}, {""},
+                   {"a,,b,", ",b,", "b,", ""}]
+
+
 @pytest.mark.parametrize("value,escaped", [
     ("Smith, John", "Smith\\, John"),
     ("#1 a+b", "\\#1 a\\+b"),
