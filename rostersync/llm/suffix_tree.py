@@ -15,8 +15,12 @@ before it, and what is given to shorter states after it. One join thus scores al
 Most runs occur once and tell nothing. Runs are counted length by length, and only those whose two parts of one
 word less occur again go on. A bit filter of fixed size knows these parts; once it fills up, more runs go on than
 need to, but no result changes. Likewise, the values of the most frequent runs go to the tasks that read the texts,
-as many as fit a fixed size. These tasks list the rarer runs, which a join then looks up. Texts are scored in slices,
+as many as fit a fixed size. These tasks list the rarer runs, which are then looked up. Texts are scored in slices,
 so the lists of only one slice take disk at a time.
+
+A text has more runs than words, and a row for each would cost more than counting it. So runs are dealt by their hash
+into parts, whose number grows with the training texts, and a row of a table holds many runs of one part, packed as binary
+numbers. What is to be known of a run's own parts of one word less is found by dealing the runs by those.
 """
 
 from __future__ import annotations
@@ -42,16 +46,23 @@ LEAST_GAIN = 2.0
 # Taken off each count of a next word and given to the shorter state.
 DISCOUNT = 0.6
 # Bytes of text read at once; and of those, letters whose words are hashed at once, few enough for a processor's cache.
-BLOCK, LETTERS_AT_ONCE = 1 << 22, 1 << 18
+BLOCK, LETTERS_AT_ONCE = 1 << 21, 1 << 18
 # Bits of a filter of runs, in words of 64; and runs whose values each task gets. 16 MB and 24 MB.
-FILTER_WORDS, FREQUENT = 1 << 21, 1 << 20
-# Values of runs are merged in so many shares and texts scored in so many slices, one after another, to need less disk at once.
-SHARES, SLICES = 2, 4
-
-# What is found in texts: a row for each text, with ``found``, and one for each rare run, without it.
-TEXT = pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                  ("base", pa.float64()), ("value", pa.float64())])
-FOUND = pa.schema([("row", pa.int64()), ("run", pa.int64()), ("found", TEXT)])
+FILTER_WORDS, FREQUENT = 1 << 64 - 37 - 6, 1 << 20
+# Texts are scored in so many slices, one after another, to need less disk at once.
+SLICES = 4
+# Runs are dealt into one part for so many bytes of training texts, so that a task can hold a part whatever the number of texts.
+PART_BYTES = 6 << 20
+# Numbers that tables of runs hold, packed.
+KINDS = {"run": np.int64, "before": np.int64, "shorter": np.int64, "n": np.int64, "times": np.int64, "text": np.int32,
+         "chance": np.float64, "value": np.float32, **dict.fromkeys(("n_known", "base", "gain"), np.float64)}
+
+# Sums over runs of a text: how many are known words, log10 of their counts and one, and what all runs add to the score.
+SUMS = ("n_known", "base", "gain")
+TEXT = pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), *[(c, pa.float64()) for c in SUMS]])
+# A row for each block of texts and part: rare runs and the places of their texts in the block. One row of a block has its texts.
+FOUND = "block bigint, part int, run binary, text binary, texts array<struct<doc_id: bigint, held_out: boolean, n_tokens: bigint, " \
+        "n_known: double, base: double, gain: double>>"
 
 END_HASH = np.int64(-1)  # the end of a text, among the words; also what stands before its first word
 
@@ -140,9 +151,9 @@ def _runs(words: np.ndarray, longest: int = DEPTH + 1) -> Iterator[tuple[int, np
 
 
 def _places(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word and bit of runs in a filter."""
-    bits = runs.view(np.uint64)
-    return (bits >> np.uint64(6) & np.uint64(FILTER_WORDS - 1)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63))
+    """Word and bit of runs in a filter, in the order of parts."""
+    bits = runs.view(np.uint64) >> np.uint64(37)
+    return (bits >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63))
 
 
 def _among(runs: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -151,131 +162,262 @@ def _among(runs: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[word] & bit != 0
 
 
-def filter_of(runs: DataFrame) -> np.ndarray:
-    """The filter of all values in column ``run``; its size doesn't depend on their number."""
-    word = F.shiftrightunsigned("run", 6).bitwiseAND(F.lit(FILTER_WORDS - 1))
-    found = runs.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(run & 63 as int))")).alias("bits")).toArrow()
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)])
+
+
+def _over(first: np.ndarray, values: np.ndarray, reduce_by: np.ufunc = np.add) -> np.ndarray:
+    """Sums, or the like, of the values from each ``first`` place to the next."""
+    return reduce_by.reduceat(values, first) if len(first) else values[:0]
+
+
+def _packed(name: str, values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """One binary value for the numbers between each two ``edges``."""
+    values = np.ascontiguousarray(values, KINDS[name])
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def _unpacked(table: pa.Table, *names: str) -> list[np.ndarray]:
+    """All numbers of packed columns."""
+    return [np.concatenate([np.zeros(0, KINDS[c]), *[np.frombuffer(x.as_buffer(), KINDS[c]) for x in table[c] if x.is_valid]]) for c in names]
+
+
+def _part(run: np.ndarray, parts: int) -> np.ndarray:
+    return ((run.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _dealt(by: np.ndarray, parts: int, **columns: np.ndarray) -> pa.Table:
+    """A row for each part that has some of the runs ``by``, with what ``columns`` say of them."""
+    part = _part(by, parts)
+    order, sizes = np.argsort(part), np.bincount(part, minlength=parts)
+    some = np.flatnonzero(sizes)
+    edges = np.r_[0, np.cumsum(sizes[some])]
+    return pa.table({"part": some.astype(np.int32), **{c: _packed(c, x[order], edges) for c, x in columns.items()}})
+
+
+def _schema(*names: str) -> str:
+    return ", ".join(["part int", *[f"{c} binary" for c in names]])
+
+
+def _by_run(table: pa.Table, *names: str) -> list[np.ndarray]:
+    """Packed columns in the order of column ``run``, which comes first."""
+    columns = _unpacked(table, "run", *names)
+    order = np.argsort(columns[0])
+    return [x[order] for x in columns]
+
+
+def _found(runs: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``run`` are among the sorted ``runs``, and where there."""
+    order, place = np.argsort(run), np.zeros(len(run), np.int64)
+    place[order] = np.searchsorted(runs, run[order])  # several times faster in order
+    hit = np.flatnonzero(runs[np.minimum(place, len(runs) - 1)] == run) if len(runs) else np.zeros(0, np.int64)
+    return hit, place[hit]
+
+
+def filter_of(runs: DataFrame, least: int = 1) -> np.ndarray:
+    """The filter of all runs that occur ``least`` times; its size doesn't depend on their number."""
+    def piece(part: pa.Table) -> pa.Table:
+        run, times = _unpacked(part, "run", "times")
+        word, bit = _places(np.sort(run[times >= least].view(np.uint64)))
+        first = _firsts(word)
+        low, high = (word[0], word[-1] + 1) if len(word) else (0, 0)
+        bits = np.zeros(high - low, np.uint64)
+        bits[word[first] - low] = _over(first, bit, np.bitwise_or)
+        return pa.table({"low": [int(low)], "bits": [bits.tobytes()]})
+
     out = np.zeros(FILTER_WORDS, np.uint64)
-    out[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    # Each part has its own stretch of the filter.
+    for row in runs.select("part", "run", "times").groupBy("part").applyInArrow(piece, "low bigint, bits binary").toArrow().to_pylist():
+        bits = np.frombuffer(row["bits"], np.uint64)
+        out[row["low"]:row["low"] + len(bits)] |= bits
     return out
 
 
-def _count(length: int, repeated: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts runs of one length whose parts may be among the ``repeated`` ones."""
+def _count(length: int, repeated: Broadcast | None, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts runs of one length whose parts may be among the ``repeated`` ones, in each block of text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _, _ in _tokens(batches):
             *_, (_, _, run, before, shorter) = _runs(words, length)
             if repeated is not None:
-                keep = _among(before, repeated.value) & _among(shorter, repeated.value)
+                keep = np.flatnonzero(_among(before, repeated.value) & _among(shorter, repeated.value))
                 run, before, shorter = run[keep], before[keep], shorter[keep]
-            _, first, n = np.unique(run, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first], shorter[first], n)], ["before", "shorter", "n"])
+            order = np.argsort(run)
+            first = _firsts(run[order])
+            at = order[first]
+            yield from _dealt(run[at], parts, before=before[at], shorter=shorter[at], n=np.diff(np.r_[first, len(run)])).to_batches()
     return count
 
 
-def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds each run's own hash."""
-    for batch in batches:
-        run = _joined(*(batch.column(c).to_numpy() for c in ("before", "shorter")))
-        yield pa.RecordBatch.from_arrays([pa.array(run), *batch.columns], ["run", *batch.schema.names])
+def word_counts(texts: DataFrame, parts: int) -> DataFrame:
+    """All words by part, with how many tokens, words, and words seen once these are."""
+    def add_up(part: pa.Table) -> pa.Table:
+        run, n = _unpacked(part, "before", "n")
+        order = np.argsort(run)
+        first = _firsts(run[order])
+        times = _over(first, n[order])
+        return pa.table([part["part"][:1], *[_packed(c, x, np.array([0, len(x)])) for c, x in (("run", run[order][first]), ("times", times))],
+                         [int(times.sum())], [len(times)], [int((times == 1).sum())]], ["part", "run", "times", "tokens", "words", "once"])
 
+    return (texts.mapInArrow(_count(1, None, parts), _schema("before", "shorter", "n")).select("part", "before", "n")
+            .groupBy("part").applyInArrow(add_up, _schema("run", "times") + ", tokens bigint, words bigint, once bigint"))
 
-def frequent_runs(texts: DataFrame, length: int, repeated: Broadcast | None) -> DataFrame:
-    """``(run, n)`` of all words, or ``(run, before, shorter, n)`` of the longer runs that occur ``LEAST_PAIR`` times.
+
+def frequent_runs(texts: DataFrame, length: int, repeated: Broadcast, parts: int) -> DataFrame:
+    """The runs of two words or more that occur ``LEAST_PAIR`` times, as ``(before, shorter, n)`` by the part of ``shorter``.
 
     ``before`` is the run without its last word, ``shorter`` the one without its first.
     """
-    found = texts.mapInArrow(_count(length, repeated), "before bigint, shorter bigint, n bigint")
-    if length == 1:
-        return found.groupBy(F.col("before").alias("run")).agg(F.sum("n").alias("n"))
-    # Its two parts make out a run, so its own hash needn't be shuffled.
-    return (found.groupBy("before", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIR)
-            .mapInArrow(_named, "run bigint, before bigint, shorter bigint, n bigint"))
+    def add_up(part: pa.Table) -> pa.Table:
+        before, shorter, n = _unpacked(part, "before", "shorter", "n")
+        run = _joined(before, shorter)
+        order = np.argsort(run)
+        first = _firsts(run[order])
+        total = _over(first, n[order])
+        often = total >= LEAST_PAIR
+        at = order[first[often]]
+        return _dealt(shorter[at], parts, before=before[at], shorter=shorter[at], n=total[often])
+
+    columns = _schema("before", "shorter", "n")
+    return texts.mapInArrow(_count(length, repeated, parts), columns).groupBy("part").applyInArrow(add_up, columns)
+
+
+def values_of(runs: DataFrame) -> DataFrame:
+    """What each run adds to a text, once each, by part and by ``scale``, the size of its count. ``size`` is their number."""
+    def add_up(part: pa.Table) -> pa.Table:
+        run, times, gain = _unpacked(part, "run", "times", "gain")
+        n = times * np.repeat(part["word"].to_numpy(), pc.binary_length(part["run"]).to_numpy() // 8)
+        order = np.flatnonzero(~np.isnan(gain))
+        order = order[np.argsort(run[order])]
+        first = _firsts(run[order])
+        run, times = run[order][first], _over(first, times[order], np.maximum)
+        value, n = _over(first, gain[order]), _over(first, n[order])
+        scale = np.floor(np.log2(times) * 16).astype(np.int32)
+        order = np.argsort(scale, kind="stable")
+        first = _firsts(scale[order])
+        edges = np.r_[first, len(order)] if len(first) else np.zeros(1, int)
+        return pa.table({"part": np.full(len(first), part["part"][0].as_py(), np.int32), "scale": scale[order][first], "size": np.diff(edges),
+                         **{c: _packed(c, x[order], edges) for c, x in (("run", run), ("times", times), ("value", value), ("n", n))}})
+
+    return runs.select("part", "run", "times", "gain", "word").groupBy("part").applyInArrow(
+        add_up, "part int, scale int, size bigint, run binary, times binary, value binary, n binary")
 
 
 def frequent_and_rare(values: DataFrame) -> tuple[pa.Table, DataFrame]:
-    """``values`` in two parts by column ``times``: the most frequent runs, at most ``FREQUENT``, and all others."""
-    scale = F.floor(F.log2("times") * 16).cast("int")
-    sizes = sorted(values.groupBy(scale.alias("s")).agg(F.count(F.lit(1)).alias("n")).collect(), reverse=True)  # at most 1024 rows
+    """``values`` in two by column ``scale``: those of the most frequent runs, at most ``FREQUENT``, and all others."""
+    sizes = sorted(values.groupBy("scale").agg(F.sum("size").alias("n")).collect(), reverse=True)  # at most 1024 rows
     least, total = 1 << 11, 0
     for size in sizes:
         total += size.n
         if total > FREQUENT:
             break
-        least = size.s
-    return values.where(scale >= least).select("run", "value", "n").toArrow().sort_by("run"), values.where(scale < least)
-
+        least = size.scale
+    return values.where(F.col("scale") >= least).select("run", "value", "n").toArrow(), values.where(F.col("scale") < least)
 
-def _look_up(frequent: Broadcast, rare: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A row for each text with what its frequent runs add, and one with only ``row`` and ``run`` for each rare run in it.
 
-    The row of a text has its number as ``run``, so that a join spreads these rows too.
-    """
+def _look_up(frequent: Broadcast, rare: Broadcast, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows as in ``FOUND``. Its texts have what their frequent runs add up to."""
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, values, counts = frequent.value
+        gains = (counts > 0).astype(float), np.log10(counts + 1), values
         known = np.zeros(FILTER_WORDS, np.uint64)
         np.bitwise_or.at(known, *_places(runs))
         for words, sizes, rows in _tokens(batches):
             of = np.r_[0, np.repeat(np.arange(len(sizes)), sizes)]
-            row, sums = rows.column("row").to_numpy(), np.zeros((3, len(sizes)))
+            sums, others = np.zeros((3, len(sizes))), []
             for _, at, run, _, _ in _runs(words):
-                if len(runs):
-                    maybe = np.flatnonzero(_among(run, known))
-                    place = np.minimum(np.searchsorted(runs, run[maybe]), len(runs) - 1)
-                    hit = runs[place] == run[maybe]
-                    text, place = of[at[maybe[hit]]], place[hit]
-                    for total, part in zip(sums, (counts[place] > 0, np.log10(counts[place] + 1), values[place])):
-                        total += np.bincount(text, part, len(sizes))
-                other = _among(run, rare.value)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row[of[at[other]]]), pa.array(run[other]), pa.nulls(int(other.sum()), TEXT)], schema=FOUND)
-            text = [rows.column("doc_id"), rows.column("held_out"), pa.array(sizes), pa.array(sums[0].astype(int)), *map(pa.array, sums[1:])]
+                maybe = np.flatnonzero(_among(run, known))
+                hit, place = _found(runs, run[maybe])
+                text = of[at[maybe[hit]]]
+                for total, gain in zip(sums, gains):
+                    total += np.bincount(text, gain[place], len(sizes))
+                other = np.flatnonzero(_among(run, rare.value))
+                others.append((run[other], of[at[other]]))
+            run, text = map(np.concatenate, zip(*others))
+            part = _part(run, parts)
+            order = np.argsort(part * len(sizes) + text)  # so that each text's runs of a part are together
+            edges = np.r_[0, np.cumsum(np.bincount(part, minlength=parts))]
+            texts = pa.StructArray.from_arrays([rows.column("doc_id"), rows.column("held_out"), pa.array(sizes), *map(pa.array, sums)], fields=list(TEXT))
+            block = rows.column("row")[0].as_py()
+            holder = block % parts  # another part for each block
             yield pa.RecordBatch.from_arrays(
-                [rows.column("row"), rows.column("row"), pa.StructArray.from_arrays(text, fields=list(TEXT))], schema=FOUND)
+                [pa.array(np.full(parts, block)), pa.array(np.arange(parts, dtype=np.int32)), _packed("run", run[order], edges),
+                 _packed("text", text[order], edges),
+                 pa.concat_arrays([pa.nulls(holder, pa.list_(TEXT)), pa.ListArray.from_arrays([0, len(texts)], texts), pa.nulls(parts - holder - 1, pa.list_(TEXT))])],
+                ["block", "part", "run", "text", "texts"])
     return look_up
 
 
-def score_slice(texts: DataFrame, frequent: Broadcast, known: Broadcast, rare: DataFrame) -> DataFrame:
-    """What all runs of each text add up to, one row for each of ``texts``. ``known`` is the filter of the ``rare`` runs."""
-    found = texts.mapInArrow(_look_up(frequent, known), "row bigint, run bigint, found struct<"
-                             "doc_id: bigint, held_out: boolean, n_tokens: bigint, n_known: bigint, base: double, value: double>")
-    # A text's own row has its sums already, whatever run its number may happen to be.
-    return found.join(rare.select("run", "n", "value"), "run", "left").groupBy("row").agg(
-        *[F.max(f"found.{c}").alias(c) for c in ("doc_id", "held_out", "n_tokens")],
-        F.sum(F.coalesce("found.n_known", F.when(F.col("n") > 0, 1))).alias("n_known"),
-        F.sum(F.coalesce("found.base", F.log10(F.col("n") + 1))).alias("base"),
-        F.sum(F.coalesce("found.value", "value")).alias("value"))
+def _answer(found: pa.Table, values: pa.Table) -> pa.Table:
+    """What the runs of one part add to each text that has some; a row for each of ``found``."""
+    runs, value, counts = _by_run(values, "value", "n")
+    run, text = _unpacked(found, "run", "text")
+    ends = np.cumsum(pc.binary_length(found["run"]).to_numpy() // 8)
+    hit, place = _found(runs, run)
+    block, text = np.searchsorted(ends, hit, "right"), text[hit].astype(np.int64)
+    first = _firsts(block << 32 | text)
+    edges = np.searchsorted(block[first], np.arange(len(found) + 1))
+    gains = (counts[place] > 0).astype(float), np.log10(counts[place] + 1), value[place].astype(float)
+    return pa.table([found["block"], found["texts"], _packed("text", text[first], edges),
+                     *[_packed(c, _over(first, x), edges) for c, x in zip(SUMS, gains)]], ["block", "texts", "text", *SUMS])
+
+
+def _whole(answers: pa.Table) -> pa.Table:
+    """The texts of a block, with the sums over all parts."""
+    texts = pa.Table.from_struct_array(pc.list_flatten(answers["texts"]))
+    text, *parts = _unpacked(answers, "text", *SUMS)
+    sums = [texts[c].to_numpy() + np.bincount(text, part, len(texts)) for c, part in zip(SUMS, parts)]
+    return pa.table([*[texts[c] for c in ("doc_id", "held_out", "n_tokens")], sums[0].round().astype(int), *sums[1:]], ["doc_id", "held_out", "n_tokens", *SUMS])
+
 
+def score_slice(texts: DataFrame, frequent: Broadcast, known: Broadcast, rare: DataFrame, parts: int) -> DataFrame:
+    """What all runs of each text add up to, one row for each of ``texts``. ``known`` is the filter of the ``rare`` runs, packed by part."""
+    found = texts.mapInArrow(_look_up(frequent, known, parts), FOUND)
+    answers = found.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(
+        _answer, FOUND.replace("part int, run binary, ", "") + "".join(f", {c} binary" for c in SUMS))
+    return answers.groupBy("block").applyInArrow(
+        _whole, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, gain double")
 
-def grow(scratch: Scratch, length: int, training: DataFrame, known: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The runs of ``length`` words as ``(run, n, chance)``, and what this length adds to the values of runs.
 
-    ``training`` has the texts, ``known`` the runs of one word less. Values are rows ``(run, value,
-    times, n)``: what a run adds to the log10 probability of a text, beside its last word's own, and how often it
-    occurs. A run may have several.
+def grow(scratch: Scratch, length: int, training: DataFrame, known: DataFrame, parts: int) -> DataFrame:
+    """The runs of ``length`` words by part: how many ``times`` each occurs, its last word's ``chance`` after the others, its ``gain``.
+
+    ``training`` has the texts, ``known`` the same table for runs of one word less. The gain is what a run adds to the
+    log10 probability of a text, if its words but the last are a state. These states are rows without ``chance``, with what they add.
     """
-    repeated = training.sparkSession.sparkContext.broadcast(filter_of(known.where(F.col("n") >= LEAST_PAIR)))
-    counts = scratch.keep(f"counts-{length}", frequent_runs(training, length, repeated))
+    def with_lower(pairs: pa.Table, known: pa.Table) -> pa.Table:
+        before, shorter, n = _unpacked(pairs, "before", "shorter", "n")
+        runs, chance = _by_run(known, "chance")
+        hit, place = _found(runs, shorter)  # a run is no more frequent than its parts, so both are known
+        return _dealt(before[hit], parts, before=before[hit], shorter=shorter[hit], n=n[hit], chance=chance[place])
+
+    def states(pairs: pa.Table, known: pa.Table) -> pa.Table:
+        before, shorter, n, lower = _unpacked(pairs, "before", "shorter", "n", "chance")
+        order = np.argsort(before)
+        before, shorter, n, lower = before[order], shorter[order], n[order], lower[order]
+        first = _firsts(before)
+        context, words, kept = before[first], np.diff(np.r_[first, len(before)])[:len(first)], _over(first, n)
+        runs, times = _by_run(known, "times")
+        total = times[_found(runs, context)[1]]
+        rest = 1 - (kept - DISCOUNT * words) / total
+        of = np.repeat(np.arange(len(first)), words)
+        own = (n - DISCOUNT) / total[of] + rest[of] * lower
+        state = _over(first, n * np.log(own / lower)) + (total - kept) * np.log(rest) >= LEAST_GAIN
+        run = _joined(before, shorter)
+        return pa.concat_tables([
+            _dealt(run, parts, run=run, times=n, chance=np.where(state[of], own, lower).astype(np.float32),
+                   gain=np.where(state[of], np.log10(own / rest[of] / lower), np.nan).astype(np.float32)),
+            _dealt(context[state], parts, run=context[state], times=total[state], gain=np.log10(rest[state]))], promote_options="default").select(
+                ["part", "run", "times", "chance", "gain"])
+
+    repeated = training.sparkSession.sparkContext.broadcast(filter_of(known, LEAST_PAIR))
+    counts = scratch.keep(f"counts-{length}", frequent_runs(training, length, repeated, parts))
     repeated.destroy()  # each executor holds a copy on disk
-    # A run is no more frequent than its parts, so both are known.
-    pairs = scratch.keep(f"pairs-{length}", counts.join(
-        known.select(F.col("run").alias("shorter"), F.col("chance").alias("lower")), "shorter").select("run", "before", "n", "lower"))
+    of_part = known.groupBy("part")
+    pairs = counts.groupBy("part").cogroup(of_part).applyInArrow(with_lower, _schema("before", "shorter", "n", "chance"))
+    runs = scratch.keep(f"runs-{length}", pairs.groupBy("part").cogroup(of_part).applyInArrow(states, _schema("run", "times", "chance", "gain")))
     scratch.remove(f"counts-{length}")
-    followed = pairs.groupBy("before").agg(F.sum("n").alias("kept"), F.count(F.lit(1)).alias("words"))
-    contexts = followed.join(known.select(F.col("run").alias("before"), F.col("n").alias("total")), "before").select(
-        "before", "total", "kept", (1 - (F.col("kept") - DISCOUNT * F.col("words")) / F.col("total")).alias("rest"))
-    own = (F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.col("lower")
-    gain = F.sum(F.col("n") * F.log(own / F.col("lower"))) + F.max((F.col("total") - F.col("kept")) * F.log("rest"))
-    states = scratch.keep(f"states-{length}", pairs.join(contexts, "before").groupBy("before").agg(
-        gain.alias("gain"), F.max("total").alias("total"), F.max("rest").alias("rest"))
-        .where(F.col("gain") >= LEAST_GAIN).select("before", "total", "rest"))
-    runs = scratch.keep(f"runs-{length}", pairs.join(states, "before", "left").select(
-        "run", "n", F.coalesce(own, "lower").cast("float").alias("chance"),
-        F.log10(own / F.col("rest") / F.col("lower")).cast("float").alias("value")))
-    scratch.remove(f"pairs-{length}")
-    none = F.lit(0).cast("bigint").alias("n")
-    return runs, [runs.where("value is not null").select("run", "value", F.col("n").alias("times"), none),
-                  states.select(F.col("before").alias("run"), F.log10("rest").alias("value"), F.col("total").alias("times"), none)]
+    return runs
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -295,29 +437,33 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     scratch, share = Scratch(spark, "suffix-tree"), spark.sparkContext.broadcast
     training = rows.where("not held_out").select("text")
     with shuffles_removed(spark):
-        counts = scratch.keep("counts-1", frequent_runs(training, 1, None))
-        tokens, distinct, once = (x or 0 for x in counts.agg(
-            F.sum("n"), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1))).first())
+        parts = 1 + (training.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+        counts = scratch.keep("counts-1", word_counts(training, parts))
+        tokens, distinct, once = (x or 0 for x in counts.agg(F.sum("tokens"), F.sum("words"), F.sum("once")).first())
         unknown = (once + 1) / (tokens + 2)
-        known = counts.withColumn("chance", F.col("n") * ((1 - unknown) / max(tokens, 1)))
-        values = [known.select("run", F.log10("chance").alias("value"), F.col("n").alias("times"), "n")]
+
+        def with_chance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in pa.Table.from_batches([batch]).to_batches(max_chunksize=1):
+                    chance = _unpacked(pa.Table.from_batches([row]), "times")[0] * ((1 - unknown) / tokens)
+                    edges = np.array([0, len(chance)])
+                    yield pa.RecordBatch.from_arrays([*row.columns, _packed("chance", chance, edges), _packed("gain", np.log10(chance), edges)],
+                                                     ["part", "run", "times", "chance", "gain"])
+
+        runs = [counts.select("part", "run", "times").mapInArrow(with_chance, _schema("run", "times", "chance", "gain"))]
         for length in range(2, DEPTH + 2):
-            known, more = grow(scratch, length, training, known)
-            values += more
-        # A run may have several values; they add up.
-        shares = [F.pmod("run", F.lit(SHARES)) == k for k in range(SHARES)]
-        merged = reduce(DataFrame.unionAll, [scratch.keep(f"values-{k}", reduce(DataFrame.unionAll, values).where(of_share).groupBy("run").agg(
-            F.sum("value").cast("float").alias("value"), F.max("times").alias("times"), F.sum("n").alias("n"))) for k, of_share in enumerate(shares)])
-        scratch.remove("counts-1", *[f"{t}-{n}" for t in ("states", "runs") for n in range(2, DEPTH + 2)])
-        frequent, rare = frequent_and_rare(merged)
-        tables = share(tuple(frequent[c].to_numpy() for c in ("run", "value", "n"))), share(filter_of(rare))
+            runs.append(grow(scratch, length, training, runs[-1].where("chance is not null"), parts))
+        values = scratch.keep("values", values_of(reduce(DataFrame.unionAll, [r.withColumn("word", F.lit(int(k == 0))) for k, r in enumerate(runs)])))
+        scratch.remove("counts-1", *[f"runs-{n}" for n in range(2, DEPTH + 2)])
+        frequent, rare = frequent_and_rare(values)
+        tables = share(tuple(_by_run(frequent, "value", "n"))), share(filter_of(rare))
         # Equal rows share a slice, so a row is scored once even if ``docs`` comes in another order each time.
         of_slice = F.pmod(F.xxhash64("doc_id", "text"), F.lit(SLICES))
-        each = reduce(DataFrame.unionAll, [scratch.keep(f"texts-{k}", score_slice(rows.where(of_slice == k), *tables, rare)) for k in range(SLICES)])
+        each = reduce(DataFrame.unionAll, [scratch.keep(f"texts-{k}", score_slice(rows.where(of_slice == k), *tables, rare, parts)) for k in range(SLICES)])
         for table in tables:
             table.destroy()
-        scratch.remove(*[f"values-{k}" for k in range(SHARES)])
+        scratch.remove("values")
     return each.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
-        (F.col("value") + (F.col("n_tokens") - F.col("n_known")) * float(np.log10(unknown))).alias("score"))
+        (F.col("gain") + (F.col("n_tokens") - F.col("n_known")) * float(np.log10(unknown))).alias("score"))

@@ -307,3 +307,13 @@ def test_tables_kept_hold_each_run_once(spark, monkeypatch):
     docs = spark.createDataFrame([(i, text) for i in range(40)], "doc_id bigint, text string")
     assert suffix_tree.score_texts(docs, F.col("doc_id") % 7 == 2).count() == 40
     assert max(df.count() for df in kept) <= 40
+
+
+def test_tables_of_runs_hold_many_in_a_row(spark, monkeypatch):
+    """The rows that scoring moves and keeps don't grow with the number of different runs."""
+    kept, keep = [], suffix_tree.Scratch.keep
+    monkeypatch.setattr(suffix_tree.Scratch, "keep", lambda *a: kept.append(keep(*a)) or kept[-1])
+    monkeypatch.setattr(suffix_tree.Scratch, "remove", lambda *_: None)
+    docs = spark.createDataFrame([(i, " ".join(f"w{i // 2}-{k}" for k in range(200))) for i in range(40)], "doc_id bigint, text string")
+    assert suffix_tree.score_texts(docs, F.col("doc_id") % 7 == 2).count() == 40
+    assert max(df.count() for df in kept) <= 100
